@@ -7,6 +7,8 @@ the same ones the streaming jobs write as stages.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables and checkpoints of one job run.
+
+    It lies in the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
+    never on one machine's local disk.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables and checkpoints")
+    return f"{base.rstrip('/')}/vitrine-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a table that several later steps read.
 
