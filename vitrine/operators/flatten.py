@@ -3,7 +3,7 @@
 An impression counts once for every item it displays (a repeated item counts
 twice); a click counts only for its first item, and later click items are
 never inspected.  A counted item needs a business day, a seller and a product;
-items missing one of them are reported by :func:`invalid_items` and left out
+items missing one of them are reported by :func:`invalid_records` and left out
 of every total, so one bad producer cannot stop the counters.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from vitrine.sources.decode import payload_status, with_parsed_events, typed_event_columns
 
-KIND_ORDER = F.when(F.col("kind") == "impression", F.lit(0)).otherwise(F.lit(1))
 
 FLAT_COLUMNS = [
     "kafka_offset",

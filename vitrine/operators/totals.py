@@ -17,7 +17,9 @@ CHANNEL_KEY = ["display_date", "seller_id", "product_id", "channel"]
 PRODUCT_KEY = ["display_date", "product_id"]
 SELLER_KEY = ["display_date", "seller_id"]
 
-COUNTS = [F.sum("impression_count").alias("impression_count"), F.sum("click_count").alias("click_count")]
+def counts() -> list:
+    """Sums of both counters, named as the counters."""
+    return [F.sum("impression_count").alias("impression_count"), F.sum("click_count").alias("click_count")]
 
 
 def first_in_arrival(col: str):
@@ -26,11 +28,11 @@ def first_in_arrival(col: str):
 
 
 def channel_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CHANNEL_KEY).agg(*COUNTS)
+    return rows.groupBy(*CHANNEL_KEY).agg(*counts())
 
 
 def seller_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SELLER_KEY).agg(*COUNTS)
+    return rows.groupBy(*SELLER_KEY).agg(*counts())
 
 
 def product_totals(clocked: DataFrame) -> DataFrame:
@@ -38,14 +40,14 @@ def product_totals(clocked: DataFrame) -> DataFrame:
 
     ``clocked`` needs the arrival key columns (see :mod:`vitrine.operators.order`).
     """
-    return clocked.groupBy(*PRODUCT_KEY).agg(first_in_arrival("seller_id").alias("seller_id"), *COUNTS).select(
+    return clocked.groupBy(*PRODUCT_KEY).agg(first_in_arrival("seller_id").alias("seller_id"), *counts()).select(
         "display_date", "product_id", "seller_id", "impression_count", "click_count"
     )
 
 
 def seller_totals_first_seen(products: DataFrame) -> DataFrame:
     """Seller totals crediting each product's whole day to its first-seen seller."""
-    return products.groupBy(*SELLER_KEY).agg(*COUNTS)
+    return products.groupBy(*SELLER_KEY).agg(*counts())
 
 
 def seller_alerts(sellers: DataFrame, threshold: int = 10) -> DataFrame:
@@ -62,7 +64,7 @@ def grain_totals(clocked: DataFrame) -> DataFrame:
     first_seller = first_in_arrival("seller_id")
     g = clocked.groupingSets(
         [CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY], *CHANNEL_KEY
-    ).agg(F.grouping_id().alias("_gid"), first_seller.alias("_first_seller"), *COUNTS)
+    ).agg(F.grouping_id().alias("_gid"), first_seller.alias("_first_seller"), *counts())
     # grouping_id bits follow CHANNEL_KEY order: a set bit means "not grouped".
     grain = F.when(F.col("_gid") == 0, F.lit("channel")).when(F.col("_gid") == 0b0101, F.lit("product")).otherwise(
         F.lit("seller")

@@ -103,11 +103,13 @@ STAGE_DECODE_SQL = with_ctes(STAGE_CTES, "SELECT * FROM stage_decoded")
 
 LATEST_PUBLISHED_SQL = with_ctes(
     STAGE_CTES,
-    """SELECT topic, record_key, max(kafka_offset) AS kafka_offset, arg_max(stage, kafka_offset) AS stage,
-  arg_max(display_date, kafka_offset) AS display_date, arg_max(seller_id, kafka_offset) AS seller_id,
-  arg_max(product_id, kafka_offset) AS product_id, arg_max(channel, kafka_offset) AS channel,
-  arg_max(impression_count, kafka_offset) AS impression_count, arg_max(click_count, kafka_offset) AS click_count
-FROM stage_decoded GROUP BY topic, record_key""",
+    """SELECT topic, record_key, kafka_offset, l.stage, l.display_date, l.seller_id, l.product_id, l.channel,
+  l.impression_count, l.click_count
+FROM (SELECT topic, record_key, max(kafka_offset) AS kafka_offset,
+        arg_max({'stage': stage, 'display_date': display_date, 'seller_id': seller_id, 'product_id': product_id,
+                 'channel': channel, 'impression_count': impression_count, 'click_count': click_count},
+                kafka_offset) AS l
+      FROM stage_decoded GROUP BY topic, record_key)""",
 )
 
 LATEST_PER_WINDOW_SQL = with_ctes(

@@ -110,3 +110,29 @@ ALERT_MESSAGES_SQL = with_ctes(
     || ', clickCount=' || sum(click_count)::BIGINT::VARCHAR || ')' AS message
 FROM flat GROUP BY display_date, seller_id HAVING sum(impression_count) > 10""",
 )
+
+LITERAL_FLATTEN_SQL = with_ctes(
+    FLAT_CTES,
+    """SELECT kafka_offset, item_pos, display_ms, channel, seller_id AS key_seller_id, product_id AS key_product_id,
+  items[len(items)].seller_id AS seller_id, items[len(items)].product_id AS product_id, impression_count, click_count
+FROM flat WHERE kind = 'impression'""",
+)
+
+LITERAL_CHANNEL_TOTALS_SQL = with_ctes(
+    RANKED_CTES
+    + [
+        """literal_rows AS (
+  SELECT *, CAST(display_ms AS VARCHAR) || seller_id::VARCHAR || product_id::VARCHAR || coalesce(channel, 'null')
+              AS aggregation_id,
+    CASE WHEN kind = 'impression' THEN items[len(items)].seller_id ELSE seller_id END AS carried_seller_id,
+    CASE WHEN kind = 'impression' THEN items[len(items)].product_id ELSE product_id END AS carried_product_id
+  FROM ranked
+)"""
+    ],
+    """SELECT aggregation_id, f.d AS display_ms, f.s AS seller_id, f.p AS product_id, f.c AS channel,
+  impression_count, click_count
+FROM (SELECT aggregation_id,
+        arg_min({'d': display_ms, 's': carried_seller_id, 'p': carried_product_id, 'c': channel}, arrival_rank) AS f,
+        CAST(sum(impression_count) AS BIGINT) AS impression_count, CAST(sum(click_count) AS BIGINT) AS click_count
+      FROM literal_rows GROUP BY aggregation_id)""",
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
 from vitrine.operators.flatten import flatten
-from vitrine.operators.totals import COUNTS, SELLER_KEY
+from vitrine.operators.totals import SELLER_KEY, counts
 from vitrine.params import DEFAULT, STANDARD_CHANNELS, Params
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
@@ -28,7 +28,7 @@ def product_ctr_daily(spark: SparkSession, data_dir: str, params: Params = DEFAU
 def channel_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks and CTR per business day and channel text."""
     rows = flatten(I.events(spark, data_dir))
-    return rows.groupBy("display_date", "channel").agg(*COUNTS).withColumn(
+    return rows.groupBy("display_date", "channel").agg(*counts()).withColumn(
         "ctr", C.ratio("click_count", "impression_count")
     )
 
@@ -40,7 +40,7 @@ def top_products_per_seller(spark: SparkSession, data_dir: str, k: int = 5) -> D
     so even the largest seller's partition is bounded by its catalogue.
     """
     rows = flatten(I.events(spark, data_dir))
-    per_product = rows.groupBy(*SELLER_KEY, "product_id").agg(*COUNTS)
+    per_product = rows.groupBy(*SELLER_KEY, "product_id").agg(*counts())
     w = Window.partitionBy(*SELLER_KEY).orderBy(F.col("impression_count").desc(), F.col("product_id").asc())
     return per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         *SELLER_KEY, "rank", "product_id", "impression_count", "click_count"
@@ -60,7 +60,7 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions and clicks per hour of record time and channel."""
     rows = flatten(I.events(spark, data_dir))
     hour = F.timestamp_millis(C.ts_to_ms("record_ts") - F.pmod(C.ts_to_ms("record_ts"), F.lit(3_600_000)))
-    return rows.groupBy(hour.alias("hour_start"), "channel").agg(*COUNTS)
+    return rows.groupBy(hour.alias("hour_start"), "channel").agg(*counts())
 
 
 def items_per_event_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
