@@ -50,27 +50,27 @@ def item_problem(display_date: Column, item: Column) -> Column:
     )
 
 
-def counted_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def counted_events(events: DataFrame, keep: list[str] | None = None, seq: str = "kafka_offset") -> DataFrame:
     """One row per event with at least one countable item; ``valid_items`` lists them.
 
     Event-level form of the flattened rows: the arrival clock is computed on
-    it before the items are exploded.
+    it before the items are exploded.  ``seq`` names the arrival-order column.
     """
     keep = keep or []
     valid = F.filter(counted_items(), lambda it: item_problem(F.col("display_date"), it).isNull())
     out = events.select(
-        "kind", "kafka_offset", "record_ts", "display_date", "channel", *keep, valid.alias("valid_items")
+        "kind", seq, "record_ts", "display_date", "channel", *keep, valid.alias("valid_items")
     )
     return out.where(F.size("valid_items") > 0)
 
 
-def explode_counted(counted: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def explode_counted(counted: DataFrame, extra: list[str] | None = None, seq: str = "kafka_offset") -> DataFrame:
     """Counted events to one row per countable item, with its counts."""
     extra = extra or []
     is_imp = F.col("kind") == "impression"
     return counted.select(
         "kind",
-        "kafka_offset",
+        seq,
         "record_ts",
         "display_date",
         "channel",
@@ -78,7 +78,7 @@ def explode_counted(counted: DataFrame, extra: list[str] | None = None) -> DataF
         F.posexplode("valid_items").alias("valid_idx", "it"),
     ).select(
         "kind",
-        "kafka_offset",
+        seq,
         F.col("it.item_pos").alias("item_pos"),
         "record_ts",
         "display_date",
@@ -92,9 +92,9 @@ def explode_counted(counted: DataFrame, extra: list[str] | None = None) -> DataF
     )
 
 
-def flatten(events: DataFrame) -> DataFrame:
+def flatten(events: DataFrame, seq: str = "kafka_offset") -> DataFrame:
     """Valid flattened rows of decoded events of either kind (no arrival order)."""
-    return explode_counted(counted_events(events)).drop("valid_idx")
+    return explode_counted(counted_events(events, seq=seq), seq=seq).drop("valid_idx")
 
 
 def flatten_impressions(impressions: DataFrame) -> DataFrame:
