@@ -8,6 +8,7 @@ _EVENT_COLS = "kafka_offset, kind, record_ts, event_id, event_ts, display_date,
 
 DECODED_IMPRESSIONS_SQL = with_ctes(EVENT_CTES, f"SELECT {_EVENT_COLS} FROM events WHERE kind = 'impression'")
 DECODED_CLICKS_SQL = with_ctes(EVENT_CTES, f"SELECT {_EVENT_COLS} FROM events WHERE kind = 'click'")
+DECODED_EVENTS_SQL = with_ctes(EVENT_CTES, f"SELECT {_EVENT_COLS} FROM events")
 
 QUARANTINE_SQL = with_ctes(
     EVENT_CTES
