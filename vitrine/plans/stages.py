@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions import columns as C
 from vitrine.params import DEFAULT, Params
@@ -11,6 +12,8 @@ from vitrine.plans import counting
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import decode_stage_records
 from vitrine.sources.encode import encode_channel_totals, encode_events, write_records
+from vitrine.streaming.jobs import stage_read_back_job
+from vitrine.streaming.topology import write_batch
 
 LATEST_COLUMNS = ["stage", "display_date", "seller_id", "product_id", "channel", "impression_count", "click_count"]
 
@@ -76,3 +79,47 @@ def control_totals(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
     )
     return joined.select("display_date", "product_id", "raw_impressions", "raw_clicks",
                          "published_impressions", "published_clicks", matches.alias("matches"))
+
+
+def _stage_schema(df: DataFrame):
+    """Declared read schema of a day-partitioned stage table: data columns, then the day."""
+    fields = [f for f in df.schema.fields if f.name != "display_date"]
+    return T.StructType(fields + [T.StructField("display_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+
+def stage_roundtrip(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Write the flattened stage and the three snapshot stages, then read each back as a stream.
+
+    Each stage table is written in two commits (the earlier half of its days,
+    then the rest) with a streaming read-back in between, so the reader stops
+    and resumes from its checkpoint.  Returns rows and counter sums read back
+    per stage; they equal those of the written results.
+    """
+    from vitrine.plans import windows
+
+    root = I.work_path(spark, "stage-roundtrip")
+    results = {
+        "flattened": counting.flattened_events(spark, data_dir, params),
+        "channel": windows.channel_snapshots(spark, data_dir, params),
+        "product": windows.product_snapshots(spark, data_dir, params),
+        "seller": windows.seller_snapshots(spark, data_dir, params),
+    }
+    out = None
+    for stage, df in results.items():
+        df = I.materialize(df)
+        days = sorted(r[0] for r in df.select("display_date").distinct().collect())
+        split = days[len(days) // 2] if days else None
+        table, copy, ckpt = f"{root}/{stage}", f"{root}/{stage}-read", f"{root}/{stage}-checkpoint"
+        schema = _stage_schema(df)
+        for part, cond in enumerate([F.col("display_date") < F.lit(split), F.col("display_date") >= F.lit(split)]):
+            write_batch(df.where(cond) if split is not None else df, table, part)
+            stage_read_back_job(spark, table, schema, copy, ckpt)
+            if split is None:
+                break
+        back = spark.read.parquet(copy).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("impression_count"), F.lit(0)).cast("long").alias("impressions"),
+            F.coalesce(F.sum("click_count"), F.lit(0)).cast("long").alias("clicks"),
+        ).select(F.lit(stage).alias("stage"), "rows", "impressions", "clicks")
+        out = back if out is None else out.unionByName(back)
+    return out

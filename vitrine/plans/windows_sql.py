@@ -101,3 +101,18 @@ SELLER_DAY_REPORT_SQL = with_ctes(
     AS first_alert_end
 FROM ranked r GROUP BY r.display_date, r.seller_id""",
 )
+
+STAGE_ROUNDTRIP_SQL = with_ctes(
+    RANKED_CTES
+    + snapshot_ctes(CHANNEL, name="ch")
+    + snapshot_ctes(PRODUCT, name="pr")
+    + snapshot_ctes(SELLER, name="se"),
+    """SELECT 'flattened' AS stage, count(*) AS rows, CAST(sum(impression_count) AS BIGINT) AS impressions,
+  CAST(sum(click_count) AS BIGINT) AS clicks FROM ranked
+UNION ALL SELECT 'channel', count(*), CAST(sum(impression_count) AS BIGINT), CAST(sum(click_count) AS BIGINT)
+  FROM ch WHERE NOT open
+UNION ALL SELECT 'product', count(*), CAST(sum(impression_count) AS BIGINT), CAST(sum(click_count) AS BIGINT)
+  FROM pr WHERE NOT open
+UNION ALL SELECT 'seller', count(*), CAST(sum(impression_count) AS BIGINT), CAST(sum(click_count) AS BIGINT)
+  FROM se WHERE NOT open""",
+)
