@@ -79,3 +79,8 @@ def assert_same_rows(df, con, sql, columns=None):
         f"{len(got)} Spark rows vs {len(want)} reference rows\nonly in Spark: {only_spark}\nonly in SQL: {only_sql}"
     )
     return len(got)
+
+
+def sorted_rows(rows):
+    """Sort canonical row tuples that may hold nulls."""
+    return sorted(rows, key=lambda t: tuple((x is None, repr(x)) for x in t))

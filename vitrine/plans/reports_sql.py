@@ -102,7 +102,7 @@ FROM events WHERE event_id IS NOT NULL GROUP BY ALL""",
 )
 EXACT_PRODUCT_SHARES_SQL = with_ctes(
     FLAT_CTES,
-    """SELECT display_date, product_id, sum(impression_count) AS c,
-  sum(sum(impression_count)) OVER (PARTITION BY display_date) AS n
-FROM flat WHERE kind = 'impression' GROUP BY ALL""",
+    """SELECT display_date, product_id, c, sum(c) OVER (PARTITION BY display_date) AS n
+FROM (SELECT display_date, product_id, sum(impression_count) AS c FROM flat WHERE kind = 'impression'
+      GROUP BY display_date, product_id)""",
 )
