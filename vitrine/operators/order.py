@@ -23,6 +23,8 @@ Everything here is distributed:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ from vitrine.params import DEFAULT, Params
 
 ARRIVAL_KEY = ["topic_time", "kind_order", "kafka_offset", "item_pos"]
 
+Reuse = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
 
 def block_of(c: Column, width: int) -> Column:
     """Floor division of a long column by ``width``."""
@@ -51,15 +59,19 @@ def with_topic_clock(counted: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def clocked_rows(events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None) -> DataFrame:
+def clocked_rows(
+    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is
+) -> DataFrame:
     """Valid flattened rows with ``topic_time``, ``kind_order`` and ``own_ordinal``.
 
     ``own_ordinal`` is the 1-based position of the row in its own topic.  The
     columns of :data:`ARRIVAL_KEY` order the rows exactly as ``arrival_rank``
-    does, which is enough for first-seen and running operators.
+    does, which is enough for first-seen and running operators.  ``reuse`` is
+    applied to the counted events, which the clock scan reads twice: pass a
+    checkpoint so the JSON payloads are decoded only once.
     """
     keep = keep or []
-    clocked = with_topic_clock(counted_events(events, keep=keep), params)
+    clocked = with_topic_clock(reuse(counted_events(events, keep=keep)), params)
     rows = explode_counted(clocked, extra=["topic_time", "items_upto", "_n_valid", *keep])
     return rows.select(
         "*",
@@ -90,6 +102,11 @@ def with_arrival_rank(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
     ).drop("_other_before")
 
 
-def arrival_rows(events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None) -> DataFrame:
-    """Valid flattened rows of both topics with clock and ``arrival_rank``."""
-    return with_arrival_rank(clocked_rows(events, params, keep=keep), params)
+def arrival_rows(
+    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is
+) -> DataFrame:
+    """Valid flattened rows of both topics with clock and ``arrival_rank``.
+
+    ``reuse`` is applied to the intermediate tables that are read twice.
+    """
+    return with_arrival_rank(reuse(clocked_rows(events, params, keep=keep, reuse=reuse)), params)

@@ -85,11 +85,15 @@ def events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def clocked(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """Valid flattened rows with the arrival key, without the global rank."""
-    return clocked_rows(events(spark, data_dir), params)
+    """Valid flattened rows with the arrival key, without the global rank (payloads decoded once)."""
+    return clocked_rows(events(spark, data_dir), params, reuse=materialize)
 
 
 def ranked(spark: SparkSession, data_dir: str, params: Params = DEFAULT, keep: list[str] | None = None) -> DataFrame:
-    """Valid flattened rows of both topics with ``topic_time`` and ``arrival_rank``, materialized."""
+    """Valid flattened rows of both topics with ``topic_time`` and ``arrival_rank``, materialized.
+
+    Payloads are decoded once: the compact counted events and clocked rows are
+    checkpointed before the scans that read them twice.
+    """
     decoded = events(spark, data_dir, keep_display_ms="display_ms" in (keep or []))
-    return materialize(arrival_rows(decoded, params, keep=keep))
+    return materialize(arrival_rows(decoded, params, keep=keep, reuse=materialize))

@@ -37,7 +37,7 @@ def literal_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def literal_ranked(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Ranked flattened rows of both topics with carried ids and string aggregation ids."""
     ev = L.with_last_item(I.events(spark, data_dir, keep_display_ms=True))
-    rows = arrival_rows(ev, params, keep=["display_ms", "last_item"])
+    rows = arrival_rows(ev, params, keep=["display_ms", "last_item"], reuse=I.materialize)
     return I.materialize(L.with_agg_id(L.carried_ids(rows)))
 
 
