@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.sources.decode import payload_status, with_parsed_events, typed_event_columns
+from vitrine.sources.decode import evaluated_once, payload_status, typed_event_columns, with_parsed_events
 
 
 FLAT_COLUMNS = [
@@ -58,9 +58,9 @@ def counted_events(events: DataFrame, keep: list[str] | None = None, seq: str =
     """
     keep = keep or []
     valid = F.filter(counted_items(), lambda it: item_problem(F.col("display_date"), it).isNull())
-    out = events.select(
-        "kind", seq, "record_ts", "display_date", "channel", *keep, valid.alias("valid_items")
-    )
+    out = evaluated_once(
+        events.select("kind", seq, "record_ts", "display_date", "channel", "items", *keep), valid.alias("valid_items")
+    ).drop("items")
     return out.where(F.size("valid_items") > 0)
 
 

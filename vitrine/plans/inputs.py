@@ -44,11 +44,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a table that several later steps read.
+    """Cut the lineage of a table that several later steps read.
 
-    Reliable checkpoint into the cluster's checkpoint folder when one is
-    configured; otherwise a memory-and-disk cache, which Spark recomputes from
-    lineage if an executor is lost.
+    A reliable checkpoint into the cluster's checkpoint folder: the payloads
+    are decoded once, later plans start from the written rows (plans of the
+    block-split scans would otherwise repeat their inputs), and a lost
+    executor costs a re-read, not a recomputation.  Without a checkpoint
+    folder, a memory-and-disk cache is used instead.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)

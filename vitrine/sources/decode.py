@@ -84,14 +84,22 @@ def decode_items(data: Column) -> Column:
     )
 
 
+def evaluated_once(df: DataFrame, *exprs: Column) -> DataFrame:
+    """Add named expressions computed once per row.
+
+    Filters on a projected column are pushed below the projection with the
+    column's expression substituted, so an expensive expression such as
+    ``from_json`` would run again in every filter that reads it.  Columns
+    produced by a generator are not substituted, so emitting the expressions
+    through a one-element ``inline`` computes them exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*exprs))))
+
+
 def with_parsed_events(records: DataFrame, kind: str) -> DataFrame:
     """Raw records plus ``kind`` and the parsed wire struct ``_j`` (kept for quarantine)."""
-    return records.select(
-        "kafka_offset",
-        F.lit(kind).alias("kind"),
-        "record_ts",
-        "record_key",
-        "payload",
+    return evaluated_once(
+        records.select("kafka_offset", F.lit(kind).alias("kind"), "record_ts", "record_key", "payload"),
         parse_object(F.col("payload"), EVENT_WIRE).alias("_j"),
     )
 
@@ -130,12 +138,15 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
     Counters that are absent or null mean 0; fields a shape lacks are null.
     """
     stage_of_topic = F.create_map(*[F.lit(x) for kv in STAGE_TOPICS.items() for x in kv])
-    out = stage_records.select(
-        "topic",
-        "kafka_offset",
-        F.try_element_at(stage_of_topic, F.col("topic")).alias("stage"),
-        "record_ts",
-        "record_key",
+    out = evaluated_once(
+        stage_records.select(
+            "topic",
+            "kafka_offset",
+            F.try_element_at(stage_of_topic, F.col("topic")).alias("stage"),
+            "record_ts",
+            "record_key",
+            "payload",
+        ),
         parse_object(F.col("payload"), COUNTER_WIRE).alias("_j"),
     ).where(is_object(F.col("_j")))
     j = F.col("_j")

@@ -55,13 +55,28 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    A topic dump in one large Parquet row group is read by a single task; the
+    JSON decoding that follows is the costliest step, so such inputs are
+    redistributed round-robin first.  Inputs that already have enough splits
+    are left alone (no shuffle).
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the record tables with its declared schema (no inference)."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = _SCHEMAS.get(name)
     if schema is None:
         return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(typed)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
