@@ -94,3 +94,18 @@ def test_replayed_events_decode_to_the_same_events(spark, sf001):
         want = sorted_rows(tuple(canon(r[c]) for c in cols) for r in decoded(spark, sf001).collect())
         got = sorted_rows(tuple(canon(r[c]) for c in cols) for r in back.collect())
         assert got == want
+
+
+def test_late_row_lag_counts_every_late_row(spark, sf001):
+    from vitrine.plans import windows
+
+    late = windows.late_updates(spark, sf001)
+    lags = {}
+    for r in late.collect():
+        lag = round((r.stream_time - r.record_ts).total_seconds() * 1000)
+        lags.setdefault(r.kafka_offset is not None, []).append(lag)
+    got = windows.late_row_lag(spark, sf001).collect()
+    assert sum(r.late_rows for r in got) == late.count()
+    if late.count():
+        assert max(r.max_lag_ms for r in got) == max(lags[True])
+        assert all(r.p50_lag_ms <= r.p90_lag_ms <= r.p99_lag_ms <= r.max_lag_ms for r in got)

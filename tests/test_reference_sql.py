@@ -67,6 +67,7 @@ CASES = [
     (reports.producer_lag_stats, reports_sql.PRODUCER_LAG_SQL),
     (reports.alert_threshold_sweep, reports_sql.THRESHOLD_SWEEP_SQL),
     (reports.ignored_click_items, reports_sql.IGNORED_CLICK_ITEMS_SQL),
+    (reports.key_skew_report, reports_sql.KEY_SKEW_SQL),
     (literal.literal_flatten, counting_sql.LITERAL_FLATTEN_SQL),
     (literal.literal_channel_totals, counting_sql.LITERAL_CHANNEL_TOTALS_SQL),
     (backfill.archive_backfill, backfill_sql.ARCHIVE_CHANNEL_TOTALS_SQL),

@@ -158,3 +158,29 @@ def ignored_click_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.size(rest)).cast("long").alias("ignored_items"),
         F.sum(null_ids).cast("long").alias("ignored_with_null_ids"),
     )
+
+
+def key_skew_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The largest keys of each grain per business day and the share of the day's rows they hold.
+
+    Sizes the skew handling of the running scans: a key holding a large share
+    of a day's rows is what the block split of :mod:`vitrine.operators.scan`
+    protects against.  Rows are valid flattened rows; ties go to the smaller key.
+    """
+    rows = flatten(I.events(spark, data_dir))
+    day_rows = rows.groupBy("display_date").agg(F.count(F.lit(1)).alias("day_rows"))
+    out = None
+    grains = {
+        "channel": F.concat_ws("|", "seller_id", "product_id", F.coalesce("channel", F.lit("<null>"))),
+        "product": F.col("product_id").cast("string"),
+        "seller": F.col("seller_id").cast("string"),
+    }
+    for grain, key in grains.items():
+        per_key = rows.groupBy("display_date", key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        w = Window.partitionBy("display_date").orderBy(F.col("rows").desc(), F.col("key").asc())
+        ranked = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+        part = ranked.select(F.lit(grain).alias("grain"), "display_date", "rank", "key", "rows")
+        out = part if out is None else out.unionByName(part)
+    return out.join(F.broadcast(day_rows), "display_date").withColumn(
+        "share", F.col("rows").cast("double") / F.col("day_rows").cast("double")
+    )

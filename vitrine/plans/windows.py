@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
 from vitrine.operators import snapshots as SN
+from vitrine.operators.flatten import flatten
 from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
 from vitrine.params import DEFAULT, Params
 from vitrine.plans import inputs as I
@@ -28,8 +29,6 @@ def running_totals(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
 
 def window_deltas(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Counts per channel key within each tumbling window of record time (late rows included)."""
-    from vitrine.operators.flatten import flatten
-
     rows = flatten(I.events(spark, data_dir))
     ws = C.window_start("record_ts", params.window_ms)
     return (
@@ -142,3 +141,22 @@ def seller_daily_report(spark: SparkSession, data_dir: str, params: Params = DEF
         C.ratio("click_count", "impression_count").alias("ctr"),
         "first_alert_end",
     )
+
+
+def late_row_lag(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """How far behind the stream clock late rows arrive, per business day and kind.
+
+    lag_ms is stream_time - record_ts of each late row at the channel grain;
+    the approximate percentiles help choose a grace period.
+    """
+    rows = I.ranked(spark, data_dir, params)
+    late = SN.late_rows(rows, CHANNEL_KEY, params)
+    lag = C.ts_to_ms("stream_time") - C.ts_to_ms("record_ts")
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], 10_000)
+    return late.groupBy("display_date", "kind").agg(
+        F.count(F.lit(1)).alias("late_rows"), q.alias("q"), F.max(lag).alias("max_lag_ms")
+    ).select(
+        "display_date", "kind", "late_rows",
+        F.col("q")[0].alias("p50_lag_ms"), F.col("q")[1].alias("p90_lag_ms"), F.col("q")[2].alias("p99_lag_ms"),
+        "max_lag_ms",
+    )

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,13 +56,21 @@ FLAT_SCHEMA = T.StructType(
     ]
 )
 HELD_SCHEMA = T.StructType(
-    FLAT_SCHEMA.fields + [T.StructField("topic_time", T.TimestampType()), T.StructField("kind_order", T.IntegerType())]
+    FLAT_SCHEMA.fields
+    + [
+        T.StructField("topic_time", T.TimestampType()),
+        T.StructField("kind_order", T.IntegerType()),
+        T.StructField("topic_ordinal", T.LongType()),
+    ]
 )
 META_SCHEMA = T.StructType(
     [
         T.StructField("impression_clock_ms", T.LongType()),
         T.StructField("click_clock_ms", T.LongType()),
-        T.StructField("released_rows", T.LongType()),
+        T.StructField("impression_rows", T.LongType()),
+        T.StructField("click_rows", T.LongType()),
+        T.StructField("impression_released", T.LongType()),
+        T.StructField("click_released", T.LongType()),
         T.StructField("clock_ms", T.LongType()),
     ]
 )
@@ -124,6 +133,22 @@ class SnapshotTopology:
     def __post_init__(self):
         self.out = self.out.rstrip("/")
         self._state = VersionedState(self.spark, self.state_path)
+        self._kept = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cache a table the batch reads more than once; released when the batch ends.
+
+        Only tables with short plans are cached; the ranked rows, whose plan
+        repeats its inputs, are checkpointed instead.
+        """
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
+
+    def _release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept = []
 
     def output(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -138,11 +163,14 @@ class SnapshotTopology:
         spark, p, st = self.spark, self.params, self._state
         v = st.latest_before(batch_id)
         meta = st.read(v, "meta", META_SCHEMA).first() if v is not None else None
-        imp_seed = meta["impression_clock_ms"] if meta else None
-        clk_seed = meta["click_clock_ms"] if meta else None
-        released_before = meta["released_rows"] if meta else 0
-        clock_before = meta["clock_ms"] if meta else None
-
+        m = meta.asDict() if meta else {n: None for n in META_SCHEMA.names}
+        seen = {"impression": m["impression_rows"] or 0, "click": m["click_rows"] or 0}
+        done = {"impression": m["impression_released"] or 0, "click": m["click_released"] or 0}
+        clock_before = m["clock_ms"]
+        is_imp = F.col("kind") == "impression"
+
+        # One scan per topic gives both the clock and the position in the topic,
+        # continuing from the stored state.
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_SCHEMA.fields])
         new = running(
             new,
@@ -150,18 +178,29 @@ class SnapshotTopology:
             order=["kafka_offset", "item_pos"],
             block=block_of(F.col("kafka_offset"), p.offset_block_width),
             maxes={"_tt": F.col("record_ts")},
+            sums={"_n": F.lit(1).cast("long")},
         )
-        seed = F.when(F.col("kind") == "impression", F.lit(imp_seed)).otherwise(F.lit(clk_seed))
+        clock_seed = F.when(is_imp, F.lit(m["impression_clock_ms"])).otherwise(F.lit(m["click_clock_ms"]))
         new = new.select(
             *FLAT_SCHEMA.names,
-            F.timestamp_millis(F.greatest(C.ts_to_ms("_tt"), seed.cast("long"))).alias("topic_time"),
-            F.when(F.col("kind") == "impression", F.lit(0)).otherwise(F.lit(1)).alias("kind_order"),
+            F.timestamp_millis(F.greatest(C.ts_to_ms("_tt"), clock_seed.cast("long"))).alias("topic_time"),
+            F.when(is_imp, F.lit(0)).otherwise(F.lit(1)).alias("kind_order"),
+            (F.col("_n") + F.when(is_imp, F.lit(seen["impression"])).otherwise(F.lit(seen["click"]))).alias(
+                "topic_ordinal"
+            ),
         )
-        held = st.read(v, "held", HELD_SCHEMA).unionByName(new)
-        held = held.checkpoint(eager=True)
-        clocks = {r["kind"]: r["m"] for r in held.groupBy("kind").agg(F.max(C.ts_to_ms("topic_time")).alias("m")).collect()}
-        imp_clock = _max(imp_seed, clocks.get("impression"))
-        clk_clock = _max(clk_seed, clocks.get("click"))
+        held = self._keep(st.read(v, "held", HELD_SCHEMA).unionByName(new))
+        per_kind = {
+            r["kind"]: r
+            for r in held.groupBy("kind")
+            .agg(F.max(C.ts_to_ms("topic_time")).alias("clock"), F.max("topic_ordinal").alias("rows"))
+            .collect()
+        }
+        imp_clock = _max(m["impression_clock_ms"], per_kind["impression"]["clock"] if "impression" in per_kind else None)
+        clk_clock = _max(m["click_clock_ms"], per_kind["click"]["clock"] if "click" in per_kind else None)
+        for kind in seen:
+            if kind in per_kind:
+                seen[kind] = max(seen[kind], per_kind[kind]["rows"])
 
         tt = C.ts_to_ms("topic_time")
         if final:
@@ -169,20 +208,28 @@ class SnapshotTopology:
         else:
             imp_ok = F.lit(False) if clk_clock is None else tt <= F.lit(clk_clock)
             clk_ok = F.lit(False) if imp_clock is None else tt < F.lit(imp_clock)
-            release = F.when(F.col("kind") == "impression", imp_ok).otherwise(clk_ok)
+            release = F.when(is_imp, imp_ok).otherwise(clk_ok)
         released = held.where(release)
         still_held = held.where(~release)
 
-        ranked = running(
-            released,
-            by=["kind"],
-            order=["kafka_offset", "item_pos"],
-            block=block_of(F.col("kafka_offset"), p.offset_block_width),
-            sums={"own_ordinal": F.lit(1).cast("long")},
+        # Released rows of a topic are its next ordinals, so their position among
+        # the released rows is the topic ordinal minus what was released before.
+        released = released.withColumn(
+            "own_ordinal",
+            F.col("topic_ordinal") - F.when(is_imp, F.lit(done["impression"])).otherwise(F.lit(done["click"])),
         )
-        ranked = with_arrival_rank(ranked, p).checkpoint(eager=True)
-        stats = ranked.agg(F.count(F.lit(1)).alias("n"), F.max(tt).alias("c")).first()
-        n_released, clock_after = stats["n"], _max(clock_before, stats["c"])
+        ranked = with_arrival_rank(released, p).checkpoint(eager=True)
+        stats = {
+            r["kind"]: r
+            for r in ranked.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.max(tt).alias("c")).collect()
+        }
+        released_before = done["impression"] + done["click"]
+        for kind in done:
+            if kind in stats:
+                done[kind] += stats[kind]["n"]
+        clock_after = clock_before
+        for r in stats.values():
+            clock_after = _max(clock_after, r["c"])
 
         if self.write_flattened:
             write_batch(
@@ -195,14 +242,10 @@ class SnapshotTopology:
             self._grain(grain, ranked, v, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
-        st.write(
-            batch_id,
-            "meta",
-            spark.createDataFrame(
-                [(imp_clock, clk_clock, released_before + n_released, clock_after)], META_SCHEMA
-            ).coalesce(1),
-        )
+        meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after)
+        st.write(batch_id, "meta", spark.createDataFrame([meta_row], META_SCHEMA).coalesce(1))
         st.commit(batch_id)
+        self._release()
 
     def _grain(self, grain: str, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
         keys, p, st = GRAINS[grain], self.params, self._state
@@ -224,7 +267,7 @@ class SnapshotTopology:
             )
             rows = rows.unionByName(seed_rows)
         scanned = SN.running_totals(rows, keys, p).where(~F.col("_seed"))
-        scanned = SN.with_lateness(scanned, p).checkpoint(eager=True)
+        scanned = self._keep(SN.with_lateness(scanned, p))
 
         if grain == "channel":
             late_counts = scanned.groupBy("display_date", "kind").agg(
@@ -242,7 +285,7 @@ class SnapshotTopology:
         )
         pending_prev = st.read(v, f"{grain}_pending", _pending_schema(keys))
         kept = join_on_keys(pending_prev, new_values.select(*keys, "window_start"), keys + ["window_start"], "left_anti")
-        pending = kept.unionByName(new_values).checkpoint(eager=True)
+        pending = self._keep(kept.unionByName(new_values))
         end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
         closed = F.lit(False) if clock_after is None else end_ms + F.lit(p.grace_ms) <= F.lit(clock_after)
 
@@ -250,7 +293,7 @@ class SnapshotTopology:
         if grain == "product":
             known = totals_prev.select(*keys, F.col("first_seller").alias("seller_id"))
             fresh = join_on_keys(SN.first_values(ranked, keys, ["seller_id"]), known.select(*keys), keys, "left_anti")
-            first_sellers = known.unionByName(fresh).checkpoint(eager=True)
+            first_sellers = self._keep(known.unionByName(fresh))
 
         published = pending.where(closed).select(
             *keys, "window_start", F.timestamp_millis(end_ms).alias("window_end"), "impression_count", "click_count"
