@@ -9,6 +9,8 @@ file system named by ``spark.checkpoint.dir`` (or given by the caller).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,6 +56,29 @@ class VersionedState:
     def write(self, version: int, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(version, name))
 
+    def write_json(self, version: int, name: str, value: dict) -> None:
+        """A small record (clocks, counters) as one JSON file, written without a Spark job."""
+        path, fs = _fs(self.spark, f"{self.path(version, name)}.json")
+        out = fs.create(path, True)
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+        out.close()
+
+    def read_json(self, version: int | None, name: str) -> dict | None:
+        if version is None:
+            return None
+        path, fs = _fs(self.spark, f"{self.path(version, name)}.json")
+        stream = fs.open(path)
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return json.loads("".join(lines))
+
     def commit(self, version: int) -> None:
         """Mark a version complete; only committed versions are ever read."""
         marker, fs = _fs(self.spark, f"{self.root}/v={version}/_COMMITTED")

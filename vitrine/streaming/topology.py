@@ -103,6 +103,13 @@ def _pending_schema(keys: list[str]) -> T.StructType:
     )
 
 
+def _state_schema(keys: list[str]) -> T.StructType:
+    """One state table per grain: key totals (``part`` = 'total') and open window values ('pending')."""
+    names = {f.name for f in _totals_schema(keys).fields}
+    extra = [f for f in _pending_schema(keys).fields if f.name not in names]
+    return T.StructType(_totals_schema(keys).fields + extra + [T.StructField("part", T.StringType())])
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=("display_date",)) -> None:
     """Write one micro-batch's rows; a replay of the same batch id replaces them."""
     (
@@ -160,10 +167,9 @@ class SnapshotTopology:
     # -- one micro-batch -------------------------------------------------
     def process(self, rows: DataFrame, batch_id: int, final: bool = False) -> None:
         """Process the valid flattened rows of one micro-batch (``final`` releases everything)."""
-        spark, p, st = self.spark, self.params, self._state
+        p, st = self.params, self._state
         v = st.latest_before(batch_id)
-        meta = st.read(v, "meta", META_SCHEMA).first() if v is not None else None
-        m = meta.asDict() if meta else {n: None for n in META_SCHEMA.names}
+        m = st.read_json(v, "meta") or {n: None for n in META_SCHEMA.names}
         seen = {"impression": m["impression_rows"] or 0, "click": m["click_rows"] or 0}
         done = {"impression": m["impression_released"] or 0, "click": m["click_released"] or 0}
         clock_before = m["clock_ms"]
@@ -243,13 +249,14 @@ class SnapshotTopology:
 
         st.write(batch_id, "held", still_held)
         meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after)
-        st.write(batch_id, "meta", spark.createDataFrame([meta_row], META_SCHEMA).coalesce(1))
+        st.write_json(batch_id, "meta", dict(zip(META_SCHEMA.names, meta_row)))
         st.commit(batch_id)
         self._release()
 
     def _grain(self, grain: str, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
         keys, p, st = GRAINS[grain], self.params, self._state
-        totals_prev = st.read(v, f"{grain}_totals", _totals_schema(keys))
+        state_prev = self._keep(st.read(v, f"{grain}_state", _state_schema(keys)))
+        totals_prev = state_prev.where(F.col("part") == "total").select(*_totals_schema(keys).names)
         touched = ranked.select(*keys).distinct()
         seeds = join_on_keys(totals_prev, touched, keys, "left_semi") if v is not None else None
         rows = ranked.select(*keys, "arrival_rank", "topic_time", "record_ts", "impression_count", "click_count",
@@ -283,7 +290,7 @@ class SnapshotTopology:
             .select(*keys, "window_start", F.col("v.running_impressions").alias("impression_count"),
                     F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
         )
-        pending_prev = st.read(v, f"{grain}_pending", _pending_schema(keys))
+        pending_prev = state_prev.where(F.col("part") == "pending").select(*_pending_schema(keys).names)
         kept = join_on_keys(pending_prev, new_values.select(*keys, "window_start"), keys + ["window_start"], "left_anti")
         pending = self._keep(kept.unionByName(new_values))
         end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
@@ -306,7 +313,7 @@ class SnapshotTopology:
                 "message", C.alert_message("display_date", "seller_id", "impression_count", "click_count")
             )
             write_batch(alerts, self.output("alerts"), batch_id)
-        st.write(batch_id, f"{grain}_pending", pending.where(~closed))
+        pending_next = pending.where(~closed)
 
         latest = scanned.groupBy(*keys).agg(last.alias("v")).select(
             *keys, F.col("v.running_impressions").alias("impression_count"),
@@ -317,7 +324,11 @@ class SnapshotTopology:
         else:
             latest = latest.withColumn("first_seller", F.lit(None).cast("long"))
         untouched = join_on_keys(totals_prev, touched, keys, "left_anti")
-        st.write(batch_id, f"{grain}_totals", untouched.unionByName(latest.select(*_totals_schema(keys).names)))
+        totals_next = untouched.unionByName(latest.select(*_totals_schema(keys).names))
+        state_next = totals_next.withColumn("part", F.lit("total")).unionByName(
+            pending_next.withColumn("part", F.lit("pending")), allowMissingColumns=True
+        )
+        st.write(batch_id, f"{grain}_state", state_next.select(*_state_schema(keys).names))
 
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id."""
