@@ -1,7 +1,6 @@
-"""Literal-behaviour operators: the numbers the original counter actually publishes.
+"""Literal-behaviour operators: the numbers a counter built on three shortcuts publishes.
 
-They reproduce three behaviours of the original dataflow so that its output can
-be audited or reproduced:
+They let a user reproduce or audit output produced under these rules:
 
 * **last-item attribution** - each flattened impression row is keyed by its own
   item but carries the event's last item's ids;

@@ -1,8 +1,7 @@
 """Tunable constants of the counting pipeline.
 
-The defaults are the operating point of the original streaming counter: one
-snapshot per 10-second tumbling window, 10 ms of grace for late updates, an
-alert above 10 impressions, and business days in Istanbul.
+The defaults: one snapshot per 10-second tumbling window, 10 ms of grace for
+late updates, an alert above 10 impressions, and business days in Istanbul.
 """
 
 from __future__ import annotations

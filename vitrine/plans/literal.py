@@ -1,4 +1,4 @@
-"""Batch queries reproducing the original counter's published numbers, and auditing them."""
+"""Batch queries of the literal counting rules (last-item attribution, string keys, cascaded snapshots), and their drift from exact counts."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def literal_seller_snapshots(spark: SparkSession, data_dir: str, params: Params
 
 
 def literal_alerts(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """The original alert log: literal seller snapshots above the threshold."""
+    """The alert log of the literal rules: literal seller snapshots above the threshold."""
     snaps = literal_seller_snapshots(spark, data_dir, params).where(F.col("impression_count") > F.lit(params.threshold))
     day = C.ms_to_date("display_ms")
     return snaps.select(
@@ -76,7 +76,7 @@ def literal_alerts(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
 
 
 def literal_exact_seller_diff(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """Per seller day, the original counter's last seller snapshot against the correct totals."""
+    """Per seller day, the last literal seller snapshot against the exact totals."""
     snaps = literal_seller_snapshots(spark, data_dir, params)
     last = snaps.groupBy("display_ms", "seller_id").agg(
         F.max_by(F.struct("impression_count", "click_count"), F.col("window_start")).alias("l")

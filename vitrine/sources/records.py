@@ -91,7 +91,7 @@ def from_kafka(kafka_rows: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into a raw record table.
 
     Offsets are only ordered within a partition; the counter's topics have one
-    partition each, as the original deployment configured them.
+    partition each.
     """
     return kafka_rows.select(
         F.col("offset").alias("kafka_offset"),
