@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,22 +139,10 @@ class SnapshotTopology:
     def __post_init__(self):
         self.out = self.out.rstrip("/")
         self._state = VersionedState(self.spark, self.state_path)
-        self._kept = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Cache a table the batch reads more than once; released when the batch ends.
-
-        Only tables with short plans are cached; the ranked rows, whose plan
-        repeats its inputs, are checkpointed instead.
-        """
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def _release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept = []
+        """Checkpoint a table the batch reads more than once, so later plans start from its rows."""
+        return df.checkpoint(eager=True)
 
     def output(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -177,7 +164,7 @@ class SnapshotTopology:
 
         # One scan per topic gives both the clock and the position in the topic,
         # continuing from the stored state.
-        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_SCHEMA.fields])
+        new = self._keep(rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_SCHEMA.fields]))
         new = running(
             new,
             by=["kind"],
@@ -251,7 +238,6 @@ class SnapshotTopology:
         meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after)
         st.write_json(batch_id, "meta", dict(zip(META_SCHEMA.names, meta_row)))
         st.commit(batch_id)
-        self._release()
 
     def _grain(self, grain: str, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
         keys, p, st = GRAINS[grain], self.params, self._state
