@@ -33,7 +33,6 @@ from pyspark.sql import types as T
 
 from vitrine.functions import columns as C
 from vitrine.operators import snapshots as SN
-from vitrine.operators.keys import join_on_keys
 from vitrine.operators.order import block_of, with_arrival_rank
 from vitrine.operators.scan import running
 from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
@@ -78,37 +77,29 @@ GRAINS = {"channel": CHANNEL_KEY, "product": PRODUCT_KEY, "seller": SELLER_KEY}
 _KEY_TYPES = {f.name: f.dataType for f in FLAT_SCHEMA.fields}
 
 
-def _totals_schema(keys: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(k, _KEY_TYPES[k]) for k in keys]
-        + [
-            T.StructField("impression_count", T.LongType()),
-            T.StructField("click_count", T.LongType()),
-            T.StructField("update_ts", T.TimestampType()),
-            T.StructField("first_seller", T.LongType()),
-        ]
-    )
+KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
+KEY_TYPE = T.StructType([T.StructField(k, _KEY_TYPES[k]) for k in KEY_COLUMNS])
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("grain", T.StringType()),
+        T.StructField("key", KEY_TYPE),
+        T.StructField("part", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("impression_count", T.LongType()),
+        T.StructField("click_count", T.LongType()),
+        T.StructField("update_ts", T.TimestampType()),
+        T.StructField("first_seller", T.LongType()),
+    ]
+)
 
 
-def _pending_schema(keys: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(k, _KEY_TYPES[k]) for k in keys]
-        + [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("impression_count", T.LongType()),
-            T.StructField("click_count", T.LongType()),
-            T.StructField("update_ts", T.TimestampType()),
-        ]
+def _key_struct(keys: list[str]):
+    """The grain's key as one struct over all key columns; columns outside the grain are null."""
+    return F.struct(
+        *[(F.col(k) if k in keys else F.lit(None).cast(_KEY_TYPES[k])).alias(k) for k in KEY_COLUMNS]
     )
 
 
-def _state_schema(keys: list[str]) -> T.StructType:
-    """One state table per grain: key totals (``part`` = 'total') and open window values ('pending')."""
-    names = {f.name for f in _totals_schema(keys).fields}
-    extra = [f for f in _pending_schema(keys).fields if f.name not in names]
-    return T.StructType(_totals_schema(keys).fields + extra + [T.StructField("part", T.StringType())])
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=("display_date",)) -> None:
     """Write one micro-batch's rows; a replay of the same batch id replaces them."""
     (
@@ -231,90 +222,116 @@ class SnapshotTopology:
                 batch_id,
                 ("display_date", "kind"),
             )
-        for grain in self.grains:
-            self._grain(grain, ranked, v, batch_id, clock_after)
+        self._grains(ranked, v, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
         meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after)
         st.write_json(batch_id, "meta", dict(zip(META_SCHEMA.names, meta_row)))
         st.commit(batch_id)
 
-    def _grain(self, grain: str, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
-        keys, p, st = GRAINS[grain], self.params, self._state
-        state_prev = self._keep(st.read(v, f"{grain}_state", _state_schema(keys)))
-        totals_prev = state_prev.where(F.col("part") == "total").select(*_totals_schema(keys).names)
-        touched = ranked.select(*keys).distinct()
-        seeds = join_on_keys(totals_prev, touched, keys, "left_semi") if v is not None else None
-        rows = ranked.select(*keys, "arrival_rank", "topic_time", "record_ts", "impression_count", "click_count",
-                             "kind", F.lit(False).alias("_seed"))
-        if seeds is not None:
-            seed_rows = seeds.select(
-                *keys,
+    def _grains(self, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
+        """All grains in one pass: rows are keyed by (grain, key struct) and scanned together.
+
+        A struct key compares null fields as equal, so a null channel stays a
+        key of its own while the grains share every shuffle, join and write.
+        """
+        p, st = self.params, self._state
+        keyed = None
+        for grain in self.grains:
+            part = ranked.select(
+                F.lit(grain).alias("grain"),
+                _key_struct(GRAINS[grain]).alias("key"),
+                "arrival_rank", "topic_time", "record_ts", "impression_count", "click_count", "kind", "seller_id",
+                "display_date",
+            )
+            keyed = part if keyed is None else keyed.unionByName(part)
+
+        state_prev = self._keep(st.read(v, "grain_state", STATE_SCHEMA))
+        totals_prev = state_prev.where(F.col("part") == "total")
+        touched = keyed.select("grain", "key").distinct()
+        rows = keyed.drop("seller_id").withColumn("_seed", F.lit(False))
+        if v is not None:
+            seeds = totals_prev.join(touched, ["grain", "key"], "left_semi").select(
+                "grain",
+                "key",
                 F.lit(0).cast("long").alias("arrival_rank"),
                 F.lit(None).cast("timestamp").alias("topic_time"),
                 F.col("update_ts").alias("record_ts"),
                 "impression_count",
                 "click_count",
                 F.lit(None).cast("string").alias("kind"),
+                F.col("key.display_date").alias("display_date"),
                 F.lit(True).alias("_seed"),
             )
-            rows = rows.unionByName(seed_rows)
-        scanned = SN.running_totals(rows, keys, p).where(~F.col("_seed"))
+            rows = rows.unionByName(seeds)
+        scanned = SN.running_totals(rows, ["grain", "key"], p).where(~F.col("_seed"))
         scanned = self._keep(SN.with_lateness(scanned, p))
 
-        if grain == "channel":
-            late_counts = scanned.groupBy("display_date", "kind").agg(
-                F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late")).alias("late_rows")
+        if "channel" in self.grains:
+            late_counts = (
+                scanned.where(F.col("grain") == "channel")
+                .groupBy("display_date", "kind")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late")).alias("late_rows"))
             )
             write_batch(late_counts, self.output("late_counts"), batch_id)
 
         last = F.max_by(F.struct("running_impressions", "running_clicks", "update_ts"), F.col("arrival_rank"))
         new_values = (
             scanned.where(~F.col("late"))
-            .groupBy(*keys, "window_start")
+            .groupBy("grain", "key", "window_start")
             .agg(last.alias("v"))
-            .select(*keys, "window_start", F.col("v.running_impressions").alias("impression_count"),
+            .select("grain", "key", "window_start", F.col("v.running_impressions").alias("impression_count"),
                     F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
         )
-        pending_prev = state_prev.where(F.col("part") == "pending").select(*_pending_schema(keys).names)
-        kept = join_on_keys(pending_prev, new_values.select(*keys, "window_start"), keys + ["window_start"], "left_anti")
+        pending_prev = state_prev.where(F.col("part") == "pending").drop("part", "first_seller")
+        kept = pending_prev.join(new_values.select("grain", "key", "window_start"), ["grain", "key", "window_start"],
+                                 "left_anti")
         pending = self._keep(kept.unionByName(new_values))
-        end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
-        closed = F.lit(False) if clock_after is None else end_ms + F.lit(p.grace_ms) <= F.lit(clock_after)
 
-        first_sellers = None
-        if grain == "product":
-            known = totals_prev.select(*keys, F.col("first_seller").alias("seller_id"))
-            fresh = join_on_keys(SN.first_values(ranked, keys, ["seller_id"]), known.select(*keys), keys, "left_anti")
-            first_sellers = self._keep(known.unionByName(fresh))
-
-        published = pending.where(closed).select(
-            *keys, "window_start", F.timestamp_millis(end_ms).alias("window_end"), "impression_count", "click_count"
+        # The first seller of each product key, kept from the state or taken from this batch.
+        known = totals_prev.select("grain", "key", "first_seller")
+        fresh = (
+            keyed.where(F.col("grain") == "product")
+            .groupBy("grain", "key")
+            .agg(F.min_by("seller_id", F.col("arrival_rank")).alias("first_seller"))
+            .join(known.select("grain", "key"), ["grain", "key"], "left_anti")
         )
-        if first_sellers is not None:
-            published = join_on_keys(published, first_sellers, keys)
-        write_batch(published, self.output(grain), batch_id)
-        if grain == "seller":
-            alerts = published.where(F.col("impression_count") > F.lit(p.threshold)).withColumn(
-                "message", C.alert_message("display_date", "seller_id", "impression_count", "click_count")
-            )
-            write_batch(alerts, self.output("alerts"), batch_id)
-        pending_next = pending.where(~closed)
+        first_sellers = self._keep(known.where(F.col("first_seller").isNotNull()).unionByName(fresh))
 
-        latest = scanned.groupBy(*keys).agg(last.alias("v")).select(
-            *keys, F.col("v.running_impressions").alias("impression_count"),
-            F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"),
+        end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
+        closed = F.lit(False) if clock_after is None else end_ms + F.lit(p.grace_ms) <= F.lit(clock_after)
+        published = self._keep(
+            pending.where(closed)
+            .join(first_sellers, ["grain", "key"], "left")
+            .select("grain", "key", "window_start", F.timestamp_millis(end_ms).alias("window_end"),
+                    "impression_count", "click_count", "first_seller")
         )
-        if first_sellers is not None:
-            latest = join_on_keys(latest, first_sellers.withColumnRenamed("seller_id", "first_seller"), keys)
-        else:
-            latest = latest.withColumn("first_seller", F.lit(None).cast("long"))
-        untouched = join_on_keys(totals_prev, touched, keys, "left_anti")
-        totals_next = untouched.unionByName(latest.select(*_totals_schema(keys).names))
-        state_next = totals_next.withColumn("part", F.lit("total")).unionByName(
-            pending_next.withColumn("part", F.lit("pending")), allowMissingColumns=True
+        for grain in self.grains:
+            keys = GRAINS[grain]
+            out = published.where(F.col("grain") == grain).select(
+                *[F.col(f"key.{k}").alias(k) for k in keys],
+                *([F.col("first_seller").alias("seller_id")] if grain == "product" else []),
+                "window_start", "window_end", "impression_count", "click_count",
+            )
+            write_batch(out, self.output(grain), batch_id)
+            if grain == "seller":
+                alerts = out.where(F.col("impression_count") > F.lit(p.threshold)).withColumn(
+                    "message", C.alert_message("display_date", "seller_id", "impression_count", "click_count")
+                )
+                write_batch(alerts, self.output("alerts"), batch_id)
+
+        latest = (
+            scanned.groupBy("grain", "key")
+            .agg(last.alias("v"))
+            .select("grain", "key", F.col("v.running_impressions").alias("impression_count"),
+                    F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
+            .join(first_sellers, ["grain", "key"], "left")
         )
-        st.write(batch_id, f"{grain}_state", state_next.select(*_state_schema(keys).names))
+        untouched = totals_prev.drop("part").join(touched, ["grain", "key"], "left_anti")
+        totals_next = untouched.unionByName(latest, allowMissingColumns=True).withColumn("part", F.lit("total"))
+        pending_next = pending.where(~closed).withColumn("part", F.lit("pending"))
+        state_next = totals_next.unionByName(pending_next, allowMissingColumns=True)
+        st.write(batch_id, "grain_state", state_next.select(*STATE_SCHEMA.names))
 
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id."""
