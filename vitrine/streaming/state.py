@@ -56,6 +56,9 @@ class VersionedState:
     def write(self, version: int, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(version, name))
 
+    def write_partitioned(self, version: int, name: str, df: DataFrame, partition_cols: list[str]) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(self.path(version, name))
+
     def write_json(self, version: int, name: str, value: dict) -> None:
         """A small record (clocks, counters) as one JSON file, written without a Spark job."""
         path, fs = _fs(self.spark, f"{self.path(version, name)}.json")

@@ -79,11 +79,19 @@ _KEY_TYPES = {f.name: f.dataType for f in FLAT_SCHEMA.fields}
 
 KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
 KEY_TYPE = T.StructType([T.StructField(k, _KEY_TYPES[k]) for k in KEY_COLUMNS])
-STATE_SCHEMA = T.StructType(
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("key", KEY_TYPE),
+        T.StructField("impression_count", T.LongType()),
+        T.StructField("click_count", T.LongType()),
+        T.StructField("update_ts", T.TimestampType()),
+        T.StructField("first_seller", T.LongType()),
+    ]
+)
+PENDING_SCHEMA = T.StructType(
     [
         T.StructField("grain", T.StringType()),
         T.StructField("key", KEY_TYPE),
-        T.StructField("part", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("impression_count", T.LongType()),
         T.StructField("click_count", T.LongType()),
@@ -246,9 +254,14 @@ class SnapshotTopology:
             )
             keyed = part if keyed is None else keyed.unionByName(part)
 
-        state_prev = self._keep(st.read(v, "grain_state", STATE_SCHEMA))
-        totals_prev = state_prev.where(F.col("part") == "total")
+        # Key totals are stored per (grain, day) partition and only the partitions this
+        # batch touches are read and rewritten; a manifest names each partition's version.
         touched = keyed.select("grain", "key").distinct()
+        parts = sorted(
+            {(r["grain"], str(r["d"])) for r in touched.select("grain", F.col("key.display_date").alias("d")).distinct().collect()}
+        )
+        manifest = st.read_json(v, "manifest") or {}
+        totals_prev = self._keep(self._read_totals(manifest, parts))
         rows = keyed.drop("seller_id").withColumn("_seed", F.lit(False))
         if v is not None:
             seeds = totals_prev.join(touched, ["grain", "key"], "left_semi").select(
@@ -283,13 +296,8 @@ class SnapshotTopology:
             .select("grain", "key", "window_start", F.col("v.running_impressions").alias("impression_count"),
                     F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
         )
-        pending_prev = state_prev.where(F.col("part") == "pending").drop("part", "first_seller")
-        kept = pending_prev.join(new_values.select("grain", "key", "window_start"), ["grain", "key", "window_start"],
-                                 "left_anti")
-        pending = self._keep(kept.unionByName(new_values))
-
-        # The first seller of each product key, kept from the state or taken from this batch.
-        known = totals_prev.select("grain", "key", "first_seller")
+        # The first seller of each touched product key, kept from the state or taken from this batch.
+        known = totals_prev.join(touched, ["grain", "key"], "left_semi").select("grain", "key", "first_seller")
         fresh = (
             keyed.where(F.col("grain") == "product")
             .groupBy("grain", "key")
@@ -298,13 +306,21 @@ class SnapshotTopology:
         )
         first_sellers = self._keep(known.where(F.col("first_seller").isNotNull()).unionByName(fresh))
 
+        # Open windows carry their key's first seller, so a window that closes in a
+        # later batch without new rows still publishes it.
+        new_values = new_values.join(first_sellers, ["grain", "key"], "left")
+        pending_prev = st.read(v, "pending", PENDING_SCHEMA)
+        kept = pending_prev.join(new_values.select("grain", "key", "window_start"), ["grain", "key", "window_start"],
+                                 "left_anti")
+        pending = self._keep(kept.unionByName(new_values.select(*PENDING_SCHEMA.names)))
+
         end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
         closed = F.lit(False) if clock_after is None else end_ms + F.lit(p.grace_ms) <= F.lit(clock_after)
         published = self._keep(
-            pending.where(closed)
-            .join(first_sellers, ["grain", "key"], "left")
-            .select("grain", "key", "window_start", F.timestamp_millis(end_ms).alias("window_end"),
-                    "impression_count", "click_count", "first_seller")
+            pending.where(closed).select(
+                "grain", "key", "window_start", F.timestamp_millis(end_ms).alias("window_end"),
+                "impression_count", "click_count", "first_seller",
+            )
         )
         for grain in self.grains:
             keys = GRAINS[grain]
@@ -327,11 +343,28 @@ class SnapshotTopology:
                     F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
             .join(first_sellers, ["grain", "key"], "left")
         )
-        untouched = totals_prev.drop("part").join(touched, ["grain", "key"], "left_anti")
-        totals_next = untouched.unionByName(latest, allowMissingColumns=True).withColumn("part", F.lit("total"))
-        pending_next = pending.where(~closed).withColumn("part", F.lit("pending"))
-        state_next = totals_next.unionByName(pending_next, allowMissingColumns=True)
-        st.write(batch_id, "grain_state", state_next.select(*STATE_SCHEMA.names))
+        untouched = totals_prev.join(touched, ["grain", "key"], "left_anti")
+        totals_next = untouched.unionByName(latest, allowMissingColumns=True)
+        st.write_partitioned(
+            batch_id, "totals",
+            totals_next.select("grain", *TOTALS_SCHEMA.names, F.col("key.display_date").alias("display_date")),
+            ["grain", "display_date"],
+        )
+        st.write(batch_id, "pending", pending.where(~closed).select(*PENDING_SCHEMA.names))
+        manifest.update({f"{g}|{d}": batch_id for g, d in parts})
+        st.write_json(batch_id, "manifest", manifest)
+
+    def _read_totals(self, manifest: dict, parts: list[tuple[str, str]]) -> DataFrame:
+        """Stored totals of the given (grain, day) partitions, each from its latest version."""
+        out = self.spark.createDataFrame([], T.StructType([T.StructField("grain", T.StringType())] + TOTALS_SCHEMA.fields))
+        for grain, day in parts:
+            version = manifest.get(f"{grain}|{day}")
+            if version is None:
+                continue
+            path = f"{self._state.path(version, 'totals')}/grain={grain}/display_date={day}"
+            part = self.spark.read.schema(TOTALS_SCHEMA).parquet(path).select(F.lit(grain).alias("grain"), "*")
+            out = out.unionByName(part)
+        return out
 
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id."""
