@@ -6,11 +6,12 @@ approximate (sketch-based) estimates meant for very large days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
 from vitrine.operators.flatten import flatten
+from vitrine.operators.ranking import top_k
 from vitrine.operators.totals import SELLER_KEY, counts
 from vitrine.params import DEFAULT, STANDARD_CHANNELS, Params
 from vitrine.plans import counting
@@ -36,13 +37,14 @@ def channel_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_seller(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most-shown products of each seller day; ties go to the smaller product id.
 
-    Ranking runs on the (day, seller, product) totals, one row per product,
-    so even the largest seller's partition is bounded by its catalogue.
+    Ranking runs on the (day, seller, product) totals in two steps (per hash
+    bucket of products, then per seller), so a seller with a huge catalogue
+    is never ranked in one task.
     """
     rows = flatten(I.events(spark, data_dir))
     per_product = rows.groupBy(*SELLER_KEY, "product_id").agg(*counts())
-    w = Window.partitionBy(*SELLER_KEY).orderBy(F.col("impression_count").desc(), F.col("product_id").asc())
-    return per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    order = [F.col("impression_count").desc(), F.col("product_id").asc()]
+    return top_k(per_product, SELLER_KEY, order, k, "product_id").select(
         *SELLER_KEY, "rank", "product_id", "impression_count", "click_count"
     )
 
@@ -50,8 +52,8 @@ def top_products_per_seller(spark: SparkSession, data_dir: str, k: int = 5) -> D
 def top_sellers_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` sellers with most impressions per business day; ties go to the smaller seller id."""
     sellers = counting.seller_totals(spark, data_dir)
-    w = Window.partitionBy("display_date").orderBy(F.col("impression_count").desc(), F.col("seller_id").asc())
-    return sellers.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    order = [F.col("impression_count").desc(), F.col("seller_id").asc()]
+    return top_k(sellers, ["display_date"], order, k, "seller_id").select(
         "display_date", "rank", "seller_id", "impression_count", "click_count"
     )
 
@@ -177,8 +179,7 @@ def key_skew_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFra
     }
     for grain, key in grains.items():
         per_key = rows.groupBy("display_date", key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-        w = Window.partitionBy("display_date").orderBy(F.col("rows").desc(), F.col("key").asc())
-        ranked = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+        ranked = top_k(per_key, ["display_date"], [F.col("rows").desc(), F.col("key").asc()], top, "key")
         part = ranked.select(F.lit(grain).alias("grain"), "display_date", "rank", "key", "rows")
         out = part if out is None else out.unionByName(part)
     return out.join(F.broadcast(day_rows), "display_date").withColumn(
