@@ -11,6 +11,7 @@ from vitrine.plans import (
     counting,
     counting_sql,
     literal,
+    literal_sql,
     reports,
     reports_sql,
     stages,
@@ -70,6 +71,10 @@ CASES = [
     (reports.key_skew_report, reports_sql.KEY_SKEW_SQL),
     (literal.literal_flatten, counting_sql.LITERAL_FLATTEN_SQL),
     (literal.literal_channel_totals, counting_sql.LITERAL_CHANNEL_TOTALS_SQL),
+    (literal.literal_product_snapshots, literal_sql.LITERAL_PRODUCT_SNAPSHOTS_SQL),
+    (literal.literal_seller_snapshots, literal_sql.LITERAL_SELLER_SNAPSHOTS_SQL),
+    (literal.literal_alerts, literal_sql.LITERAL_ALERTS_SQL),
+    (literal.literal_exact_seller_diff, literal_sql.LITERAL_SELLER_DRIFT_SQL),
     (backfill.archive_backfill, backfill_sql.ARCHIVE_CHANNEL_TOTALS_SQL),
     (backfill.backfill_and_live_totals, backfill_sql.COMBINED_SELLER_TOTALS_SQL),
     (backfill.expire_old_days, backfill_sql.RETAINED_DAYS_SQL),

@@ -100,13 +100,14 @@ def snapshot_ctes(keys: list[str], window_ms: int = 10_000, grace_ms: int = 10,
   SELECT *, epoch_ms(update_ts) - (epoch_ms(update_ts) % {window_ms}) AS ws_ms FROM {name}_scan
 ), {name}_pub AS (
   SELECT {k}, ws_ms, arg_max(run_imp, arrival_rank) AS impression_count,
-         arg_max(run_clk, arrival_rank) AS click_count, max(arrival_rank) AS last_rank
+         arg_max(run_clk, arrival_rank) AS click_count, max(arrival_rank) AS last_rank,
+         arg_max(update_ts, arrival_rank) AS update_ts
   FROM {name}_cand WHERE ws_ms + {window_ms + grace_ms} > epoch_ms(stream_time)
   GROUP BY ALL
 ), {name} AS (
   SELECT {k}, epoch_ms(ws_ms) AS window_start, epoch_ms(ws_ms + {window_ms}) AS window_end,
          CAST(impression_count AS BIGINT) AS impression_count, CAST(click_count AS BIGINT) AS click_count,
-         last_rank,
+         last_rank, update_ts,
          ws_ms + {window_ms + grace_ms} > (SELECT max(epoch_ms(stream_time)) FROM {source}) AS open
   FROM {name}_pub
 )"""
