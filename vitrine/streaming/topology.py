@@ -367,7 +367,12 @@ class SnapshotTopology:
         return out
 
     def finish(self) -> int:
-        """End of a finite input: release every held row as one more batch; returns its id."""
+        """End of a finite input: release every held row as one more batch; returns its id.
+
+        The flush takes the next batch id, so the stream must not be resumed
+        afterwards; a long-running job never calls it and simply keeps the
+        rows of the faster topic until the slower one catches up.
+        """
         last = self.last_version()
         batch_id = 0 if last is None else last + 1
         self.process(self.spark.createDataFrame([], FLAT_SCHEMA), batch_id, final=True)
