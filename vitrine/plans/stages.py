@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from vitrine.functions import columns as C
 from vitrine.params import DEFAULT, Params
+from vitrine.operators import snapshots as SN
+from vitrine.operators.flatten import FLAT_COLUMNS
+from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import decode_stage_records
@@ -95,14 +98,18 @@ def stage_roundtrip(spark: SparkSession, data_dir: str, params: Params = DEFAULT
     and resumes from its checkpoint.  Returns rows and counter sums read back
     per stage; they equal those of the written results.
     """
-    from vitrine.plans import windows
-
     root = I.work_path(spark, "stage-roundtrip")
+    rows = I.ranked(spark, data_dir, params)
+    clock = SN.final_clock(rows)
+    snap = ["window_start", "window_end", "impression_count", "click_count"]
+    first = SN.first_values(rows, PRODUCT_KEY, ["seller_id"])
     results = {
-        "flattened": counting.flattened_events(spark, data_dir, params),
-        "channel": windows.channel_snapshots(spark, data_dir, params),
-        "product": windows.product_snapshots(spark, data_dir, params),
-        "seller": windows.seller_snapshots(spark, data_dir, params),
+        "flattened": rows.select("kind", *FLAT_COLUMNS, "arrival_rank"),
+        "channel": SN.snapshots(rows, CHANNEL_KEY, params, clock_at_end=clock).select(*CHANNEL_KEY, *snap),
+        "product": SN.snapshots(rows, PRODUCT_KEY, params, clock_at_end=clock)
+        .join(first, PRODUCT_KEY)
+        .select(*PRODUCT_KEY, "seller_id", *snap),
+        "seller": SN.snapshots(rows, SELLER_KEY, params, clock_at_end=clock).select(*SELLER_KEY, *snap),
     }
     out = None
     for stage, df in results.items():
