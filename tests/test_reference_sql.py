@@ -52,6 +52,7 @@ CASES = [
     (windows.seller_daily_report, windows_sql.SELLER_DAY_REPORT_SQL),
     (windows.seller_snapshots_hourly, windows_sql.HOURLY_SELLER_SNAPSHOTS_SQL),
     (windows.seller_channel_snapshots, windows_sql.SELLER_CHANNEL_SNAPSHOTS_SQL),
+    (windows.snapshot_volume, windows_sql.SNAPSHOT_VOLUME_SQL),
     (audit.duplicate_deliveries, audit_sql.DUPLICATES_SQL),
     (audit.dedup_channel_totals, audit_sql.DEDUP_TOTALS_SQL),
     (audit.aggregation_id_collisions, audit_sql.ID_COLLISIONS_SQL),

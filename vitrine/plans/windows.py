@@ -160,3 +160,23 @@ def late_row_lag(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -
         F.col("q")[0].alias("p50_lag_ms"), F.col("q")[1].alias("p90_lag_ms"), F.col("q")[2].alias("p99_lag_ms"),
         "max_lag_ms",
     )
+
+
+def snapshot_volume(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Snapshots published per grain and hour of window end, to size the snapshot stages and alert log.
+
+    Counts the closed-window snapshots of the channel, product and seller
+    grains and the seller snapshots that raise an alert.
+    """
+    rows = I.ranked(spark, data_dir, params)
+    clock = SN.final_clock(rows)
+    out = None
+    for grain, keys in (("channel", CHANNEL_KEY), ("product", PRODUCT_KEY), ("seller", SELLER_KEY)):
+        snaps = SN.snapshots(rows, keys, params, clock_at_end=clock)
+        hour = F.timestamp_millis(C.ts_to_ms("window_end") - F.pmod(C.ts_to_ms("window_end"), F.lit(3_600_000)))
+        alerting = F.lit(grain == "seller") & (F.col("impression_count") > F.lit(params.threshold))
+        part = snaps.groupBy(hour.alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("snapshots"), F.count_if(alerting).alias("alerts")
+        ).select(F.lit(grain).alias("grain"), "hour_start", "snapshots", "alerts")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -116,3 +116,16 @@ UNION ALL SELECT 'product', count(*), CAST(sum(impression_count) AS BIGINT), CAS
 UNION ALL SELECT 'seller', count(*), CAST(sum(impression_count) AS BIGINT), CAST(sum(click_count) AS BIGINT)
   FROM se WHERE NOT open""",
 )
+
+SNAPSHOT_VOLUME_SQL = with_ctes(
+    RANKED_CTES
+    + snapshot_ctes(CHANNEL, name="ch")
+    + snapshot_ctes(PRODUCT, name="pr")
+    + snapshot_ctes(SELLER, name="se"),
+    """SELECT grain, date_trunc('hour', window_end) AS hour_start, count(*) AS snapshots,
+  count(*) FILTER (WHERE grain = 'seller' AND impression_count > 10) AS alerts
+FROM (SELECT 'channel' AS grain, window_end, impression_count FROM ch WHERE NOT open
+      UNION ALL SELECT 'product', window_end, impression_count FROM pr WHERE NOT open
+      UNION ALL SELECT 'seller', window_end, impression_count FROM se WHERE NOT open)
+GROUP BY ALL""",
+)
