@@ -34,8 +34,13 @@ def ts_to_ms(ts) -> Column:
 
 
 def business_day(ts, time_zone: str = "Europe/Istanbul") -> Column:
-    """Calendar day of an instant in the given zone, with its historical offsets."""
-    return F.to_date(F.from_utc_timestamp(col_(ts), time_zone))
+    """Calendar day of an instant in the given zone, with its historical offsets.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    time; the day is then taken with integer arithmetic, so the result does
+    not depend on the session time zone.
+    """
+    return ms_to_date(ts_to_ms(F.from_utc_timestamp(col_(ts), time_zone)))
 
 
 def window_start(ts, window_ms: int) -> Column:
