@@ -72,7 +72,7 @@ def mix(
     )
     # A slot's total says how much the earlier slots take; rows are put in order within a slot only.
     fitting = F.when(F.col("size") <= F.col("gap"), F.col("size")).otherwise(0)
-    rows = sized.join(targets, "key").withColumn("fitting", fitting)
+    rows = sized.join(targets, "key").withColumn("fitting", fitting).repartition("key", "slot")  # a large source spreads over its slots
     slots = rows.groupBy("key", "slot").agg(F.sum("fitting").alias("slot_size"))
     earlier = Window.partitionBy("key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = slots.select("key", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("before"))

@@ -58,7 +58,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         turn += 1
         rank = lambda c: F.xxhash64(F.col(c), F.lit(turn))
-        around = links.selectExpr("inline(array(struct(a as u, b as v), struct(b, a), struct(a, a), struct(b, b)))")
+        around = links.selectExpr("inline(array(struct(a as u, b as v), struct(b as u, a as v), struct(a as u, a as v), struct(b as u, b as v)))")
         near = around.groupBy("u").agg(F.min_by("v", rank("v")).alias("best"))
         merged = saved(around.join(near, "u").groupBy(F.col("v").alias("node")).agg(F.min_by("best", rank("best")).alias("root")))
         left, right = merged.toDF("a", "ra"), merged.toDF("b", "rb")

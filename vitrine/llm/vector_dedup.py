@@ -76,7 +76,7 @@ def bucket_keys(units: np.ndarray, seed: int = 8) -> np.ndarray:
 
 def _tile_links(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links within the tiles of one bucket: counts per vector and a spanning set of links."""
-    units = np.stack(rows["unit"].to_numpy()).astype(np.float64)
+    unit = rows["unit"].to_numpy()
     keys = np.stack(rows["keys"].to_numpy())
     vec, times = rows["vec"].to_numpy(), rows["times"].to_numpy()
     key, part, tile = rows["key"].to_numpy(), rows["part"].to_numpy(), rows["tile"].to_numpy()
@@ -88,15 +88,14 @@ def _tile_links(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     for members in np.split(order, cuts):
         if len(members) < 2:
             continue
-        close = units[members] @ units[members].T >= min_cosine - 1e-12
-        i, j = np.nonzero(np.triu(close, 1))
-        i, j = members[i], members[j]
+        units = np.stack(unit[members]).astype(np.float64)  # a bucket's vectors have one length
+        i, j = np.nonzero(np.triu(units @ units.T >= min_cosine - 1e-12, 1))
+        exact = np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine
+        i, j = members[i[exact]], members[j[exact]]
         fits = (vec[i] != vec[j]) & (~across[i] | (part[i] != part[j]))
         i, j = i[fits], j[fits]
         if not len(i):
             continue
-        exact = np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine
-        i, j = i[exact], j[exact]
         # The pair counts here only if this is the first bucket in which the two meet.
         for k in range(0, len(i), 4_096):
             a, b = i[k : k + 4_096], j[k : k + 4_096]
