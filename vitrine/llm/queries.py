@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chunk_dedup, line_templates, mixing, packing, quality_model, quality_rules, simhash, token_files, vector_dedup
+from vitrine.llm import chunk_dedup, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
 from vitrine.plans.inputs import work_path
 
 SHINGLE_WORDS = 3
@@ -21,6 +21,7 @@ TRAINING_ROWS = 4_000
 TRAINING_SEED = 11
 MIN_COSINE = 0.98
 MIN_REPEAT_BYTES = 80
+REPEATED_STRING = 200
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +97,8 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_chunk_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document or place already has."""
     return chunk_dedup.without_repeated_chunks(_documents(spark, data_dir), MIN_REPEAT_BYTES)
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its bytes that lie in a repeated string of 200 bytes."""
+    return repeated_bytes.without_repeated_strings(_documents(spark, data_dir), REPEATED_STRING).drop("kept")
