@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
+# Epoch milliseconds of years 1 to 9999, which dates and timestamps can hold everywhere.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def col_(c) -> Column:
@@ -19,11 +21,22 @@ def col_(c) -> Column:
 
 
 def ms_to_date(ms) -> Column:
-    """UTC calendar date of an epoch-millisecond value (floor division)."""
-    ms = col_(ms)
+    """UTC calendar date of an epoch-millisecond value (floor division); null outside years 1 to 9999."""
+    ms = in_calendar(ms)
     return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
 
 
+def in_calendar(ms) -> Column:
+    """Epoch milliseconds as given, null outside years 1 to 9999."""
+    ms = col_(ms)
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
+def ms_to_timestamp(ms) -> Column:
+    """The instant of an epoch-millisecond value; null outside years 1 to 9999."""
+    return F.timestamp_millis(in_calendar(ms))
+
+
 def date_to_ms(d) -> Column:
     """Epoch milliseconds of a date's UTC midnight."""
     return F.unix_date(col_(d)).cast("long") * F.lit(DAY_MS)
@@ -54,9 +67,11 @@ def window_end(start, window_ms: int) -> Column:
 
 
 def digits_to_long(text) -> Column:
-    """A JSON number or digit string as a long; anything else is null."""
+    """A whole JSON number or a digit string as a long; anything else, or beyond a long, is null."""
     text = col_(text)
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.cast("long"))
+    digits = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
+    number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), text.try_cast("decimal(38,10)"))
+    return F.coalesce(digits, F.when(number == F.floor(number), number.try_cast("long")))
 
 
 def channel_text(channel) -> Column:

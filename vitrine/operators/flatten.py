@@ -110,21 +110,13 @@ def invalid_records(records: DataFrame, kind: str) -> DataFrame:
 
     Columns: kind, kafka_offset, item_pos (null for a bad payload), reason, payload.
     """
-    parsed = with_parsed_events(records, kind).withColumn("_status", payload_status(F.col("payload"), F.col("_j")))
-    bad_payloads = parsed.where(F.col("_status").isNotNull()).select(
-        F.col("kind"), "kafka_offset", F.lit(None).cast("int").alias("item_pos"), F.col("_status").alias("reason"), "payload"
+    parsed = with_parsed_events(records, kind)
+    status = payload_status(F.col("payload"), F.col("_j"))
+    events = parsed.select("kind", "kafka_offset", "payload", status.alias("_status"), *typed_event_columns(F.col("_j")))
+    bad_items = F.filter(
+        F.transform(counted_items(), lambda it: F.struct(it["item_pos"].alias("item_pos"), item_problem(F.col("display_date"), it).alias("reason"))),
+        lambda p: p["reason"].isNotNull(),
     )
-    events = parsed.where(F.col("_status").isNull()).select("kind", "kafka_offset", "payload", *typed_event_columns(F.col("_j")))
-    tagged = events.select(
-        "kind",
-        "kafka_offset",
-        "payload",
-        F.filter(
-            F.transform(counted_items(), lambda it: F.struct(it["item_pos"].alias("item_pos"), item_problem(F.col("display_date"), it).alias("reason"))),
-            lambda p: p["reason"].isNotNull(),
-        ).alias("bad"),
-    ).where(F.size("bad") > 0)
-    bad_items = tagged.select("kind", "kafka_offset", "payload", F.explode("bad").alias("b")).select(
-        "kind", "kafka_offset", F.col("b.item_pos").alias("item_pos"), F.col("b.reason").alias("reason"), "payload"
-    )
-    return bad_payloads.unionByName(bad_items)
+    bad_payload = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), F.col("_status").alias("reason")))
+    problems = F.when(F.col("_status").isNotNull(), bad_payload).otherwise(bad_items)
+    return events.select("kind", "kafka_offset", "payload", F.inline(problems)).select("kind", "kafka_offset", "item_pos", "reason", "payload")

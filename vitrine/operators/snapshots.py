@@ -78,12 +78,9 @@ def snapshots(
     if clock_at_end is None:
         clock_at_end = final_clock(rows)
     scanned = with_lateness(running_totals(rows, keys, params), params)
-    last = F.max_by(F.struct("running_impressions", "running_clicks", "update_ts"), F.col("arrival_rank"))
-    values = (
-        scanned.where(~F.col("late"))
-        .groupBy(*keys, "window_start")
-        .agg(last.alias("v"), F.max("arrival_rank").alias("last_rank"))
-    )
+    # Running values never decrease within a key, so each one's largest is the last row's.
+    last = [F.max(c).alias(c) for c in ("running_impressions", "running_clicks", "update_ts")]
+    values = scanned.where(~F.col("late")).groupBy(*keys, "window_start").agg(*last, F.max("arrival_rank").alias("last_rank"))
     end_ms = ts_to_ms("window_start") + F.lit(params.window_ms)
     if clock_at_end is None:
         is_open = F.lit(True)
@@ -93,9 +90,9 @@ def snapshots(
         *keys,
         "window_start",
         F.timestamp_millis(end_ms).alias("window_end"),
-        F.col("v.running_impressions").alias("impression_count"),
-        F.col("v.running_clicks").alias("click_count"),
-        F.col("v.update_ts").alias("update_ts"),
+        F.col("running_impressions").alias("impression_count"),
+        F.col("running_clicks").alias("click_count"),
+        "update_ts",
         "last_rank",
         is_open.alias("open"),
     )

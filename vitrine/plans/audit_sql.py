@@ -82,17 +82,17 @@ STAGE_CTES = [
                WHEN 'product-aggregation-topic' THEN 'product' WHEN 'seller-aggregation-topic' THEN 'seller' END
       AS stage,
     timezone('UTC', record_ts) AS record_ts, record_key,
-    CASE WHEN regexp_full_match(payload::JSON->>'$.displayDate', '-?[0-9]{1,18}')
-         THEN CAST(epoch_ms((payload::JSON->>'$.displayDate')::BIGINT) AS DATE) END AS display_date,
-    CASE WHEN regexp_full_match(payload::JSON->>'$.sellerId', '-?[0-9]{1,18}')
-         THEN (payload::JSON->>'$.sellerId')::BIGINT END AS seller_id,
-    CASE WHEN regexp_full_match(payload::JSON->>'$.productId', '-?[0-9]{1,18}')
-         THEN (payload::JSON->>'$.productId')::BIGINT END AS product_id,
+    CASE WHEN regexp_full_match(payload::JSON->>'$.displayDate', '-?[0-9]+')
+         THEN CAST(epoch_ms(TRY_CAST(payload::JSON->>'$.displayDate' AS BIGINT)) AS DATE) END AS display_date,
+    CASE WHEN regexp_full_match(payload::JSON->>'$.sellerId', '-?[0-9]+')
+         THEN TRY_CAST(payload::JSON->>'$.sellerId' AS BIGINT) END AS seller_id,
+    CASE WHEN regexp_full_match(payload::JSON->>'$.productId', '-?[0-9]+')
+         THEN TRY_CAST(payload::JSON->>'$.productId' AS BIGINT) END AS product_id,
     payload::JSON->>'$.channel' AS channel,
-    coalesce(CASE WHEN regexp_full_match(payload::JSON->>'$.impressionCount', '-?[0-9]{1,18}')
-                  THEN (payload::JSON->>'$.impressionCount')::BIGINT END, 0) AS impression_count,
-    coalesce(CASE WHEN regexp_full_match(payload::JSON->>'$.clickCount', '-?[0-9]{1,18}')
-                  THEN (payload::JSON->>'$.clickCount')::BIGINT END, 0) AS click_count,
+    coalesce(CASE WHEN regexp_full_match(payload::JSON->>'$.impressionCount', '-?[0-9]+')
+                  THEN TRY_CAST(payload::JSON->>'$.impressionCount' AS BIGINT) END, 0) AS impression_count,
+    coalesce(CASE WHEN regexp_full_match(payload::JSON->>'$.clickCount', '-?[0-9]+')
+                  THEN TRY_CAST(payload::JSON->>'$.clickCount' AS BIGINT) END, 0) AS click_count,
     payload::JSON->>'$.aggregationId' AS aggregation_id
   FROM (SELECT * FROM stage_records
         WHERE coalesce(json_valid(payload), false) AND json_type(payload::JSON) = 'OBJECT')

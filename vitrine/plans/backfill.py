@@ -16,7 +16,7 @@ from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY, count
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import decode_both
-from vitrine.sources.tables import DayTable, upsert_day_totals, write_days
+from vitrine.sources.tables import DayTable, merge_batch, merged_totals, write_days
 
 
 def stored_events(archive: DataFrame) -> DataFrame:
@@ -88,6 +88,11 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = 7) -> D
     )
 
 
+CHANNEL_TOTALS_SCHEMA = (
+    "display_date date, seller_id long, product_id long, channel string, impression_count long, click_count long"
+)
+
+
 def offset_batches(records: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     """Split an offset range into ``n_batches`` half-open ranges (one aggregate row to the driver)."""
     lo, hi = records.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
@@ -117,5 +122,5 @@ def merge_channel_totals(
         in_range = (F.col("kafka_offset") >= lo) & (F.col("kafka_offset") < hi)
         events = decode_both(imp.where(in_range), clk.where(in_range))
         increments = flatten(events).groupBy(*CHANNEL_KEY).agg(*counts())
-        upsert_day_totals(spark, out_path, increments, CHANNEL_KEY, batch_id)
-    return spark.read.parquet(out_path).select(*CHANNEL_KEY, "impression_count", "click_count")
+        merge_batch(spark, out_path, increments, batch_id)
+    return merged_totals(spark, out_path, CHANNEL_TOTALS_SCHEMA)

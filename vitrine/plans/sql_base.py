@@ -9,7 +9,7 @@ are joined by :func:`with_ctes`.
 
 from __future__ import annotations
 
-ID = r"'-?[0-9]{1,18}'"
+ID = r"'-?[0-9]+'"
 
 RAW_CTE = """raw AS (
   SELECT 'impression' AS kind, kafka_offset, timezone('UTC', record_ts) AS record_ts, record_key, payload
@@ -31,17 +31,17 @@ DECODED_CTE = f"""decoded AS (
   SELECT kind, kafka_offset, record_ts, record_key, payload,
     payload::JSON->>'$.eventId' AS event_id,
     CASE WHEN regexp_full_match(payload::JSON->>'$.timestamp', {ID})
-         THEN epoch_ms((payload::JSON->>'$.timestamp')::BIGINT) END AS event_ts,
+         THEN epoch_ms(TRY_CAST(payload::JSON->>'$.timestamp' AS BIGINT)) END AS event_ts,
     CASE WHEN regexp_full_match(payload::JSON->>'$.displayDate', {ID})
-           THEN (payload::JSON->>'$.displayDate')::BIGINT
+           THEN TRY_CAST(payload::JSON->>'$.displayDate' AS BIGINT)
          WHEN regexp_full_match(payload::JSON->>'$.displayDate', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
            THEN epoch_ms(TRY_CAST(payload::JSON->>'$.displayDate' AS DATE)::TIMESTAMP) END AS display_ms,
     payload::JSON->>'$.channel' AS channel,
     CASE WHEN json_type(payload::JSON->'$.data') = 'ARRAY' THEN
       list_transform(from_json(payload::JSON->'$.data', '["JSON"]'), lambda x:
         CASE WHEN x IS NULL THEN NULL ELSE {{
-          'seller_id': CASE WHEN regexp_full_match(x->>'$.sellerId', {ID}) THEN (x->>'$.sellerId')::BIGINT END,
-          'product_id': CASE WHEN regexp_full_match(x->>'$.productId', {ID}) THEN (x->>'$.productId')::BIGINT END
+          'seller_id': CASE WHEN regexp_full_match(x->>'$.sellerId', {ID}) THEN TRY_CAST(x->>'$.sellerId' AS BIGINT) END,
+          'product_id': CASE WHEN regexp_full_match(x->>'$.productId', {ID}) THEN TRY_CAST(x->>'$.productId' AS BIGINT) END
         }} END)
     END AS items
   FROM parsed WHERE status IS NULL

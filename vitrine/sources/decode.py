@@ -4,12 +4,12 @@ Payload fields are first read as text with ``from_json`` (a JSON number, a
 quoted number and an ISO date all arrive as text), then converted with
 built-in expressions, so dirty producers never fail the job:
 
-* a payload that is null, truncated or not a JSON object gives no event row
+* a payload that is null, truncated or not exactly one JSON object gives no event row
   (:func:`payload_status` tells why);
 * unknown fields are ignored, field names match exactly;
 * ``displayDate`` may be epoch milliseconds as a number or digit string, or a
-  ``yyyy-MM-dd`` text; ids may be numbers or digit strings; anything else is
-  null.
+  ``yyyy-MM-dd`` text; ids may be numbers or digit strings; anything else, and
+  anything out of range, is null.
 """
 
 from __future__ import annotations
@@ -18,39 +18,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.columns import digits_to_long, ms_to_date
+from vitrine.functions.columns import digits_to_long, ms_to_date, ms_to_timestamp
 from vitrine.params import STAGE_TOPICS
 
-CORRUPT = "_corrupt_record"
-
 EVENT_WIRE = T.StructType(
     [T.StructField(n, T.StringType()) for n in ("eventId", "displayDate", "channel", "data", "timestamp")]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
-ITEMS_WIRE = T.ArrayType(
-    T.StructType([T.StructField("sellerId", T.StringType()), T.StructField("productId", T.StringType())])
 )
+ITEM_WIRE = T.StructType([T.StructField("sellerId", T.StringType()), T.StructField("productId", T.StringType())])
 
 COUNTER_WIRE = T.StructType(
     [
         T.StructField(n, T.StringType())
         for n in ("displayDate", "sellerId", "productId", "channel", "impressionCount", "clickCount", "aggregationId")
     ]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 EVENT_COLUMNS = ["kafka_offset", "kind", "record_ts", "event_id", "event_ts", "display_date", "channel", "items"]
 
 
-def parse_object(payload: Column, wire: T.StructType) -> Column:
-    return F.from_json(payload, wire, _JSON_OPTS)
+def with_object(df: DataFrame, wire: T.StructType, name: str = "_j") -> DataFrame:
+    """Add the payload's fields as a struct, null unless the payload is exactly one JSON object.
+
+    The payload is parsed as the first of two list elements, the second being
+    null: text behind the object, a second object or a stray bracket then gives
+    a malformed list or another number of elements.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit(",null]")), T.ArrayType(wire), _JSON_OPTS)
+    out = evaluated_once(df, listed.alias("_listed"))
+    alone = (F.size("_listed") == 2) & F.get("_listed", F.lit(1)).isNull()
+    return out.withColumn(name, F.when(alone, F.get("_listed", F.lit(0)))).drop("_listed")
 
 
 def is_object(parsed: Column) -> Column:
     """True when the payload parsed as one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def payload_status(payload: Column, parsed: Column) -> Column:
@@ -72,16 +75,20 @@ def display_date(text: Column) -> Column:
 def decode_items(data: Column) -> Column:
     """The ``data`` list as ARRAY<STRUCT<seller_id, product_id>>, in order.
 
-    Null when ``data`` is null, absent or not a list; empty when empty.
+    Null when ``data`` is null, absent or not a list; empty when empty.  An
+    element that is not an object has null ids and leaves the others as they are.
     """
-    parsed = F.when(F.ltrim(data).startswith("["), F.from_json(data, ITEMS_WIRE))
-    return F.transform(
-        parsed,
-        lambda x: F.when(
-            x.isNotNull(),
-            F.struct(digits_to_long(x["sellerId"]).alias("seller_id"), digits_to_long(x["productId"]).alias("product_id")),
-        ),
+
+    def ids(item: Column) -> Column:
+        return F.struct(digits_to_long(item["sellerId"]).alias("seller_id"), digits_to_long(item["productId"]).alias("product_id"))
+
+    objects = F.transform(F.from_json(data, T.ArrayType(ITEM_WIRE), _JSON_OPTS), lambda x: F.when(x.isNotNull(), ids(x)))
+    # One element of another kind makes the typed list null; only then is each element parsed by itself.
+    each = F.transform(
+        F.from_json(data, T.ArrayType(T.StringType()), _JSON_OPTS),
+        lambda x: F.when(x.isNotNull(), ids(F.from_json(x, ITEM_WIRE, _JSON_OPTS))),
     )
+    return F.when(F.ltrim(data).startswith("["), F.coalesce(objects, each))
 
 
 def evaluated_once(df: DataFrame, *exprs: Column) -> DataFrame:
@@ -98,16 +105,13 @@ def evaluated_once(df: DataFrame, *exprs: Column) -> DataFrame:
 
 def with_parsed_events(records: DataFrame, kind: str) -> DataFrame:
     """Raw records plus ``kind`` and the parsed wire struct ``_j`` (kept for quarantine)."""
-    return evaluated_once(
-        records.select("kafka_offset", F.lit(kind).alias("kind"), "record_ts", "record_key", "payload"),
-        parse_object(F.col("payload"), EVENT_WIRE).alias("_j"),
-    )
+    return with_object(records.select("kafka_offset", F.lit(kind).alias("kind"), "record_ts", "record_key", "payload"), EVENT_WIRE)
 
 
 def typed_event_columns(j: Column) -> list[Column]:
     return [
         j["eventId"].alias("event_id"),
-        F.timestamp_millis(digits_to_long(j["timestamp"])).alias("event_ts"),
+        ms_to_timestamp(digits_to_long(j["timestamp"])).alias("event_ts"),
         display_date(j["displayDate"]).alias("display_date"),
         j["channel"].alias("channel"),
         decode_items(j["data"]).alias("items"),
@@ -138,7 +142,7 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
     Counters that are absent or null mean 0; fields a shape lacks are null.
     """
     stage_of_topic = F.create_map(*[F.lit(x) for kv in STAGE_TOPICS.items() for x in kv])
-    out = evaluated_once(
+    out = with_object(
         stage_records.select(
             "topic",
             "kafka_offset",
@@ -147,7 +151,7 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
             "record_key",
             "payload",
         ),
-        parse_object(F.col("payload"), COUNTER_WIRE).alias("_j"),
+        COUNTER_WIRE,
     ).where(is_object(F.col("_j")))
     j = F.col("_j")
     return out.select(

@@ -1,22 +1,22 @@
-"""Day-partitioned Parquet tables: idempotent writes, upserts and day expiry.
+"""Parquet tables of totals: idempotent writes by day, merged batches, and day expiry.
 
 Tables are folders of Parquet files partitioned by ``display_date``.  Writes
 use dynamic partition overwrite, so rerunning a day replaces exactly that day
-and never double counts.  Without a transactional table format, an upsert is
-a rewrite of the touched days only; each day records the last batch merged
-into it, which makes a replayed or half-committed batch harmless.
+and never double counts.  Totals that grow by batches keep every batch's increments
+in a folder of its own and are summed when read, so merging never rewrites what
+is there, and batches may come in any order and more than once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAY = "display_date"
-MERGED_THROUGH = "merged_through"
 
 
 def write_days(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
@@ -36,15 +36,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_days(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 @dataclass
 class DayTable:
     """A day-partitioned table folder that this process created, and may therefore prune."""
@@ -94,44 +85,35 @@ class DayTable:
         return sorted(removed)
 
 
-def upsert_day_totals(
-    spark: SparkSession,
-    path: str,
-    increments: DataFrame,
-    keys: list[str],
-    batch_id: int,
-    count_cols: tuple[str, ...] = ("impression_count", "click_count"),
-) -> bool:
-    """Add one batch of per-key increments to a day-partitioned totals table.
-
-    Only the days present in ``increments`` are read and rewritten.  A day whose
-    rows already carry ``merged_through >= batch_id`` has taken this batch and
-    is skipped, so replaying a batch - even after a failure part-way through
-    the commit - changes nothing.  Batch ids must increase.  Returns whether
-    anything was written.
+def _merged_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of the increments of each merged batch; an attempt that never finished is not listed."""
+    if not _exists(spark, path):
+        return {}
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+        batch_id = int(name.split("-")[1])
+        if batch_id not in found and _exists(spark, f"{path}/{name}/_SUCCESS"):
+            found[batch_id] = f"{path}/{name}"
+    return found
+
+
+def merge_batch(spark: SparkSession, path: str, increments: DataFrame, batch_id: int) -> bool:
+    """Add one batch of per-key increments to a totals table; returns False if the batch is in it already.
+
+    The increments go to a new folder that counts once Spark has marked it as
+    complete, so a crash at any point loses nothing and the batch can be sent again.
     """
-    days = [r[0] for r in increments.select(DAY).distinct().collect()]
-    if not days:
+    if batch_id in _merged_batches(spark, path):
         return False
-    current = read_days(spark, path)
-    fresh_days = days
-    if current is not None:
-        done = (
-            current.where(F.col(DAY).isin(days))
-            .groupBy(DAY)
-            .agg(F.max(MERGED_THROUGH).alias("m"))
-            .where(F.col("m") >= F.lit(batch_id))
-        )
-        done_days = {r[0] for r in done.collect()}
-        fresh_days = [d for d in days if d not in done_days]
-        if not fresh_days:
-            return False
-        increments = increments.where(F.col(DAY).isin(fresh_days))
-        base = current.where(F.col(DAY).isin(fresh_days)).drop(MERGED_THROUGH)
-        increments = base.unionByName(increments.select(*base.columns))
-    merged = increments.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in count_cols])
-    merged = merged.withColumn(MERGED_THROUGH, F.lit(batch_id).cast("long"))
-    # The rewrite reads the partitions it replaces, so cut the lineage first.
-    merged = merged.checkpoint(eager=True)
-    write_days(merged, path)
+    increments.write.parquet(f"{path}/batch-{batch_id}-{uuid.uuid4().hex}")
     return True
+
+
+def merged_totals(spark: SparkSession, path: str, schema: str, count_cols: tuple[str, ...] = ("impression_count", "click_count")) -> DataFrame:
+    """Totals over all merged batches; the columns of `schema` that are not counts are the keys."""
+    folders = list(_merged_batches(spark, path).values())
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    keys = [c for c in rows.columns if c not in count_cols]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in count_cols])

@@ -288,13 +288,12 @@ class SnapshotTopology:
             )
             write_batch(late_counts, self.output("late_counts"), batch_id)
 
-        last = F.max_by(F.struct("running_impressions", "running_clicks", "update_ts"), F.col("arrival_rank"))
+        # Running values never decrease within a key, so each one's largest is the last row's.
         new_values = (
             scanned.where(~F.col("late"))
             .groupBy("grain", "key", "window_start")
-            .agg(last.alias("v"))
-            .select("grain", "key", "window_start", F.col("v.running_impressions").alias("impression_count"),
-                    F.col("v.running_clicks").alias("click_count"), F.col("v.update_ts").alias("update_ts"))
+            .agg(F.max("running_impressions").alias("impression_count"), F.max("running_clicks").alias("click_count"),
+                 F.max("update_ts").alias("update_ts"))
         )
         # The first seller of each touched product key, kept from the state or taken from this batch.
         known = totals_prev.join(touched, ["grain", "key"], "left_semi").select("grain", "key", "first_seller")
