@@ -154,7 +154,7 @@ def packed(tokens: DataFrame, window: int) -> DataFrame:
     """
     spark = tokens.sparkSession
     path = work_path(spark, "token-ids")
-    tokens.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)  # encoded once, read twice
+    tokens.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)  # encoded once, read twice
     stored = spark.read.schema("doc_id long, n_tokens long, ids binary, row long").parquet(path)
     sizes = stored.select("row", (F.col("n_tokens") % window).alias("tail"), F.floor(F.col("n_tokens") / window).alias("full"))
     order = numbered(sizes, "tail", "row", total="full")

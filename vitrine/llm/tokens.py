@@ -5,7 +5,7 @@ splits each word into ids, so a text's ids are the ids of its words in a row.
 Most words of a corpus repeat, so each Python worker asks the library only for
 words that it has not met lately and keeps their ids as bytes.  A text is cut
 only where the tokenizer cuts too: before a space that follows a character
-which is not white space.
+which is not white space, and around single line breaks.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
-_SPACE_RUN = re.compile(r" (?:\s|$)")
+_SPACE_RUNS = re.compile(r" \s"), re.compile(r"\n\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
-# Pieces per generation of a worker's memory; two generations are kept, about 160 MB at most.
-GENERATION = 400_000
+# Pieces per generation of a worker's memory; two generations are kept, about 200 MB at most.
+GENERATION = 500_000
 # Characters sent to the library in one call.
 CALL_CHARS = 100_000
 
@@ -49,39 +49,44 @@ class PieceEncoder:
         self.lower = self._whole(" Ab") == self._whole(" ab")
         self.space = self.table[0x20] if self._whole(" ab") != self._whole("ab") else ""
         self.marks = {m: self._whole(m) for m in ".,;:!?"}
-        self.words = all(self._letters(w) == self._whole(f" {w}") for w in ("Ab", "é", "Zürich"))
+        self.words = all(self._letters(w) == self._whole(w) for w in (" Ab", " é", " Zürich", "Ab", "é"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """Ids of letters after a space, which are one word to the tokenizer, straight from its BPE model."""
+        """Ids of letters, with or without a space before them, straight from the BPE model."""
+        lead = ""
+        if word[0] == " ":
+            lead, word = self.space, word[1:]
         if self.lower:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.table)
-        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(self.space + word)])
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(lead + word)])
 
     def _learn(self, pieces: list[str]) -> None:
-        """One library call over the pieces in a row; token offsets tell which piece each id belongs to."""
-        starts = np.zeros(len(pieces) + 1, dtype=np.int64)
-        np.cumsum([len(p) for p in pieces], out=starts[1:])
-        found = self.tokenizer.encode("".join(pieces), add_special_tokens=False)
+        """One library call over the pieces, a line each; token offsets tell which piece each id belongs to."""
+        sizes = np.array([len(p) + 1 for p in pieces])
+        ends = np.cumsum(sizes) - 1
+        found = self.tokenizer.encode("\n".join(pieces), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = np.array([end for _, end in found.offsets], dtype=np.int64)
-        cuts = (np.searchsorted(ends, starts, side="right") * 4).tolist()
-        self.known.update(zip(pieces, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        token_ends = np.array([end for _, end in found.offsets], dtype=np.int64)
+        first = (np.searchsorted(token_ends, ends - sizes + 1, side="right") * 4).tolist()
+        last = (np.searchsorted(token_ends, ends, side="right") * 4).tolist()
+        self.known.update(zip(pieces, (ids[a:b] for a, b in zip(first, last))))
 
     def _learn_all(self, pieces: set[str]) -> None:
         """Learn new pieces: letters with at most one mark through the BPE model, the others in longer calls."""
         fresh, size = [], 0
         for piece in pieces:
             mark = self.marks.get(piece[-1])
-            word = piece[1:] if mark is None else piece[1:-1]
-            if self.words and piece[0] == " " and word.isalpha() and (word.isascii() or max(word) < "İ"):
+            word = piece if mark is None else piece[:-1]
+            letters = word[1:] if word[:1] == " " else word
+            if self.words and letters.isalpha() and (letters.isascii() or max(letters) < "İ"):
                 self.known[piece] = self._letters(word) + (mark or b"")
-            elif piece[0] != " ":  # the first piece of a text; alone, since it could join the piece before it
-                self._learn([piece])
+            elif piece[-1].isspace() or piece[:2].isspace() or piece[0] in "\n\t\r":
+                self.known[piece] = self._whole(piece)  # alone, since its white space could join a line break
             else:
                 fresh.append(piece)
                 size += len(piece)
@@ -98,11 +103,12 @@ class PieceEncoder:
     def _encode(self, text: str) -> bytes:
         if len(self.known) > GENERATION:
             self.older, self.known = self.known, {}
-        if _SPACE_RUN.search(text):
+        if any(run.search(text) for run in _SPACE_RUNS):
             pieces = _CUT.split(text)
         else:
-            first, *rest = text.split(" ")
-            pieces = [first] * bool(first) + [" " + p for p in rest]
+            pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if "\0" not in text else _CUT.split(text)
+            if "" in pieces:
+                pieces = list(filter(None, pieces))
         ids = list(map(self.known.get, pieces))
         if None in ids:
             new = {p for p, known in zip(pieces, ids) if known is None}
