@@ -8,6 +8,8 @@ from vitrine.plans import (
     audit_sql,
     backfill,
     backfill_sql,
+    corrections,
+    corrections_sql,
     counting,
     counting_sql,
     literal,
@@ -76,6 +78,10 @@ CASES = [
     (literal.literal_seller_snapshots, literal_sql.LITERAL_SELLER_SNAPSHOTS_SQL),
     (literal.literal_alerts, literal_sql.LITERAL_ALERTS_SQL),
     (literal.literal_exact_seller_diff, literal_sql.LITERAL_SELLER_DRIFT_SQL),
+    (corrections.published_total_regressions, corrections_sql.REGRESSIONS_SQL),
+    (corrections.correct_published_totals, corrections_sql.CORRECTIONS_SQL),
+    (corrections.seller_day_restatements, corrections_sql.RESTATEMENTS_SQL),
+    (corrections.clean_event_history, corrections_sql.CLEAN_HISTORY_SQL),
     (backfill.archive_backfill, backfill_sql.ARCHIVE_CHANNEL_TOTALS_SQL),
     (backfill.backfill_and_live_totals, backfill_sql.COMBINED_SELLER_TOTALS_SQL),
     (backfill.expire_old_days, backfill_sql.RETAINED_DAYS_SQL),

@@ -3,11 +3,15 @@
 import os
 import time
 
+import pytest
+
 from compare import canon
 from topics import DAY, event, ts, write_topics
+from vitrine.params import DEFAULT
 from vitrine.plans import counting, windows
 from vitrine.sources.records import RECORD_SCHEMA
 from vitrine.streaming import jobs
+from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology
 
 # Made-up arrivals: a late-data case on one seller's products plus clicks.
 IMPRESSIONS = [
@@ -79,3 +83,37 @@ def test_live_totals_equal_batch_totals(spark, scratch):
     cols = ["display_date", "seller_id", "product_id", "channel", "impression_count", "click_count"]
     got = rows_of(jobs.latest_totals(spark, os.path.join(out, "changelog")), cols)
     assert got == rows_of(counting.channel_totals(spark, tables), cols)
+
+
+def repeat_last_batch(checkpoint):
+    """Remove the commit marker of a stream's last micro-batch, as if it had stopped just before writing it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+
+
+def test_upstream_repeats_are_counted_once_and_ended_jobs_stay_ended(spark, scratch):
+    tables = write_topics(spark, os.path.join(scratch, "tables"), impressions=[(o, DAY + t, event(i)) for o, t, i in IMPRESSIONS])
+    imp, out, ckpt = (os.path.join(scratch, name) for name in ("imp", "out", "ckpt"))
+    spark.read.parquet(os.path.join(tables, "impression_records.parquet")).write.parquet(imp)
+
+    def flatten_and_publish():
+        jobs.flatten_topic_job(spark, jobs.topic_stream(spark, imp, "impression").drop("kind"), "impression", out, f"{ckpt}/flat")
+        return jobs.snapshots_from_stage_job(spark, f"{out}/flattened", f"{out}/stages", f"{ckpt}/snap", ("seller",))
+
+    flatten_and_publish()
+    repeat_last_batch(f"{ckpt}/flat")
+    topo = flatten_and_publish()
+    topo.finish()
+    cols = ["display_date", "seller_id", "window_start", "window_end", "impression_count", "click_count"]
+    assert rows_of(topo.read_output("seller"), cols) == rows_of(windows.seller_snapshots(spark, tables), cols)
+    with pytest.raises(RuntimeError, match="finish"):
+        topo.process(spark.createDataFrame([], FLAT_SCHEMA), 9)
+
+
+def test_idle_topic_does_not_hold_rows_back(spark, scratch):
+    rows = [("impression", o, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", 1, 0) for o, t, _ in IMPRESSIONS]
+    topo = SnapshotTopology(spark, f"{scratch}/out", f"{scratch}/state", ("seller",), DEFAULT.with_(idle_ms=1_000))
+    topo.process(spark.createDataFrame(rows, FLAT_SCHEMA), 0)
+    assert topo.read_output("flattened").count() == len(rows) - 1
+    assert topo.read_output("alerts").count() == 0

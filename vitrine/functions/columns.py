@@ -108,6 +108,18 @@ def alert_message(display_date, seller_id, impression_count, click_count) -> Col
     )
 
 
+def product_alert_message(display_date, seller_id, product_id, impression_count, click_count) -> Column:
+    """Log line of a product alert, in the product counter record's text form."""
+    return F.format_string(
+        "ProductAggregationDto(displayDate=%s, sellerId=%d, productId=%d, impressionCount=%d, clickCount=%d)",
+        col_(display_date).cast("string"),
+        col_(seller_id),
+        col_(product_id),
+        col_(impression_count),
+        col_(click_count),
+    )
+
+
 def ratio(num, den) -> Column:
     """num / den as a double, null when den is 0 or null."""
     den = col_(den)

@@ -35,8 +35,9 @@ def running(
     block: Column,
     sums: Mapping[str, Column | str] | None = None,
     maxes: Mapping[str, Column | str] | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add inclusive running sums and maxima per ``by`` in ``order``.
+    """Add running sums and maxima per ``by`` in ``order``, up to each row or (not ``inclusive``) before it.
 
     ``block`` must be non-decreasing in ``order`` within each ``by`` group;
     ``order`` must be a total order within each group.  ``by`` columns may
@@ -66,7 +67,7 @@ def running(
     upto = (
         Window.partitionBy(*by, _BLK)
         .orderBy(F.col(_TAG).asc(), *[F.col(o).asc() for o in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     out = both.select(
         "*",

@@ -21,6 +21,9 @@ class Params:
     offset_block_width: int = 1 << 22
     # Span of the time buckets used to merge the two topics into one order.
     merge_bucket_ms: int = 3_600_000
+    # Streaming only: a topic without new rows in a micro-batch is taken to stand this far behind the
+    # other topic's clock, so that an idle topic holds nothing back.  None waits for it however long.
+    idle_ms: int | None = None
 
     def with_(self, **changes) -> "Params":
         return replace(self, **changes)

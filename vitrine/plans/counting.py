@@ -1,7 +1,7 @@
 """Batch queries of the counting path: decode, flatten, order, totals and alerts.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame; nothing is
-collected.  The companion DuckDB SQL in :mod:`vitrine.plans.reference_sql`
+collected.  The companion DuckDB SQL in :mod:`vitrine.plans.counting_sql`
 states the same results over the same tables and is used by the tests.
 """
 
@@ -34,10 +34,11 @@ def decode_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: bad payloads and uncountable counted items of both topics, with a reason."""
-    return FL.invalid_records(I.impression_records(spark, data_dir), "impression").unionByName(
+    """Bad payloads and uncountable counted items of both topics, with a reason, written as the quarantine table."""
+    bad = FL.invalid_records(I.impression_records(spark, data_dir), "impression").unionByName(
         FL.invalid_records(I.click_records(spark, data_dir), "click")
     )
+    return I.stored(bad, "quarantine", "kind")
 
 
 def flatten_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def flatten_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flattened_events(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """Union of flattened impressions and clicks with their arrival rank."""
-    return I.ranked(spark, data_dir, params).select("kind", *FL.FLAT_COLUMNS, "arrival_rank")
+    """Union of flattened impressions and clicks with their arrival rank, written as the flattened stage."""
+    rows = I.ranked(spark, data_dir, params).select("kind", *FL.FLAT_COLUMNS, "arrival_rank")
+    return I.stored(rows, "flattened", "display_date", "kind")
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,12 @@ FROM (SELECT aggregation_id,
         CAST(sum(impression_count) AS BIGINT) AS impression_count, CAST(sum(click_count) AS BIGINT) AS click_count
       FROM literal_rows GROUP BY aggregation_id)""",
 )
+
+FAIL_FAST_SQL = f"""WITH bad AS (
+  SELECT kind, kafka_offset, item_pos, reason FROM ({QUARANTINE_SQL})
+  QUALIFY row_number() OVER (PARTITION BY kind ORDER BY kafka_offset, item_pos) = 1
+), counted AS (SELECT kind, kafka_offset FROM ({ARRIVAL_ORDER_SQL}))
+SELECT k.kind, b.kafka_offset IS NULL AS completed, b.kafka_offset, b.item_pos, b.reason,
+  count(c.kafka_offset) FILTER (b.kafka_offset IS NULL OR c.kafka_offset < b.kafka_offset) AS rows_written
+FROM (VALUES ('impression'), ('click')) k(kind) LEFT JOIN bad b ON b.kind = k.kind LEFT JOIN counted c ON c.kind = k.kind
+GROUP BY ALL"""

@@ -57,6 +57,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def stored(df: DataFrame, name: str, *partition_cols: str) -> DataFrame:
+    """Write a result as a table of the run's work folder, partitioned as given, and read it back."""
+    path = work_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def impression_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, IMPRESSIONS)
 

@@ -129,3 +129,9 @@ FROM (SELECT 'channel' AS grain, window_end, impression_count FROM ch WHERE NOT
       UNION ALL SELECT 'seller', window_end, impression_count FROM se WHERE NOT open)
 GROUP BY ALL""",
 )
+
+PRODUCT_ALERTS_SQL = f"""SELECT *,
+  'ProductAggregationDto(displayDate=' || strftime(display_date, '%Y-%m-%d') || ', sellerId=' || seller_id::VARCHAR
+    || ', productId=' || product_id::VARCHAR || ', impressionCount=' || impression_count::VARCHAR
+    || ', clickCount=' || click_count::VARCHAR || ')' AS message
+FROM ({PRODUCT_SNAPSHOTS_SQL}) WHERE impression_count > 10"""

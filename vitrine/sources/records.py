@@ -88,13 +88,14 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
 
 
 def from_kafka(kafka_rows: DataFrame) -> DataFrame:
-    """Turn rows of Spark's Kafka source into a raw record table.
+    """Turn rows of Spark's Kafka source, batch or stream, into a raw record table.
 
-    Offsets are only ordered within a partition; the counter's topics have one
-    partition each.
+    Offsets are only ordered within a partition, and the counter's topics have
+    one partition each: a record of another partition stops the job with an error.
     """
+    elsewhere = F.raise_error(F.concat(F.lit("expected a topic with one partition, found partition "), F.col("partition").cast("string")))
     return kafka_rows.select(
-        F.col("offset").alias("kafka_offset"),
+        F.when(F.col("partition") == 0, F.col("offset")).otherwise(elsewhere).alias("kafka_offset"),
         F.col("timestamp").alias("record_ts"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),

@@ -1,7 +1,7 @@
 """Structured Streaming jobs of the counting dataflow.
 
-Every job reads folders of record files (or Kafka through
-:func:`vitrine.sources.records.from_kafka`) with a declared schema, runs
+Every job reads its topics as folders of record files or as streams of records
+(Kafka through :func:`vitrine.sources.records.from_kafka`), runs
 ``foreachBatch`` with writes keyed by micro-batch id, and keeps its progress in
 a checkpoint folder, so it can stop at any point and resume without losing or
 double counting a record.  ``run`` drives a job to the end of the available
@@ -23,17 +23,24 @@ from vitrine.operators.totals import CHANNEL_KEY
 from vitrine.params import DEFAULT, Params
 from vitrine.sources.decode import EVENT_COLUMNS, decode_events
 from vitrine.sources.records import RECORD_SCHEMA
+from vitrine.streaming.state import VersionedState
 from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology, write_batch
 
 KINDS = ("impression", "click")
 
 
-def topic_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of raw records of one topic, read as a stream and tagged with its kind."""
+def topic_stream(spark: SparkSession, source: str | DataFrame, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw records of one topic as a stream, tagged with its kind.
+
+    ``source`` is a folder of record files, or a stream of records such as
+    ``from_kafka(spark.readStream.format("kafka")...load())``.
+    """
+    if isinstance(source, DataFrame):
+        return source.select(*RECORD_SCHEMA.names, F.lit(kind).alias("kind"))
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).withColumn("kind", F.lit(kind))
+    return reader.parquet(source).withColumn("kind", F.lit(kind))
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"):
@@ -71,21 +78,37 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
 
 
 def flatten_topic_job(
-    spark: SparkSession, topic_path: str, kind: str, out: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, topic: str | DataFrame, kind: str, out: str, checkpoint: str, max_files_per_trigger: int | None = 1,
+    on_invalid: str = "quarantine",
 ) -> None:
     """Read one event topic, quarantine what cannot be counted, append the flattened stage.
 
     The stage is partitioned by display_date and kind (and batch id, which
     makes a replayed micro-batch replace its own files).
+
+    With ``on_invalid="fail"`` the first record that cannot be counted stops
+    the job with an error naming its offset and reason.  Earlier records are
+    written, and only the stopping one goes to the quarantine; a restart stops
+    at the same record.
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id, ("kind",))
-        write_batch(flattened_rows(batch), f"{out}/flattened", batch_id, ("display_date", "kind"))
+        bad, rows, stop = quarantine_rows(batch), flattened_rows(batch), None
+        if on_invalid == "fail":
+            bad = bad.orderBy("kafka_offset", "item_pos").limit(1)
+            stop = bad.first()
+            if stop:
+                rows = rows.where(F.col("kafka_offset") < stop["kafka_offset"])
+        write_batch(bad, f"{out}/quarantine", batch_id, ("kind",))
+        write_batch(rows, f"{out}/flattened", batch_id, ("display_date", "kind"))
         batch.unpersist()
+        if stop:
+            raise ValueError(f"{kind} record at offset {stop['kafka_offset']} cannot be counted: {stop['reason']}")
 
-    run(topic_stream(spark, topic_path, kind, max_files_per_trigger), handle, checkpoint)
+    run(topic_stream(spark, topic, kind, max_files_per_trigger), handle, checkpoint)
 
 
 def archive_job(
@@ -150,11 +173,11 @@ def latest_totals(spark: SparkSession, changelog_path: str) -> DataFrame:
 def topology_job(
     spark: SparkSession, impression_path: str, click_path: str, out: str, checkpoint: str,
     grains: tuple[str, ...] = ("channel", "product", "seller"), params: Params = DEFAULT,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1, alert_grains: tuple[str, ...] = ("seller",),
 ) -> SnapshotTopology:
     """The whole dataflow as one streaming job: both topics in; quarantine, flattened
     stage, channel, product and seller snapshot stages, alerts and late counts out."""
-    topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params)
+    topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params, alert_grains=alert_grains)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -177,7 +200,8 @@ def snapshots_from_stage_job(
 
     Each topic's rows must reach the job in offset order, so a micro-batch
     takes whole upstream batches: leave ``max_files_per_trigger`` unset unless
-    every upstream batch writes a single file.
+    every upstream batch writes a single file.  An upstream batch that is
+    written again after it was read here is not counted again.
     """
     topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params, write_flattened=False)
     schema = T.StructType(
@@ -190,8 +214,10 @@ def snapshots_from_stage_job(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(flattened_path)
 
+    taken = VersionedState(spark, f"{checkpoint}/taken")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        topo.process(batch.drop("batch_id"), batch_id)
+        topo.process(taken.first_deliveries(batch, batch_id, ["display_date", "kind"]).drop("batch_id"), batch_id)
 
     run(stream, handle, f"{checkpoint}/stream")
     return topo
@@ -212,22 +238,27 @@ SELLER_STAGE_SCHEMA = T.StructType(
 
 def seller_alert_job(
     spark: SparkSession, seller_stage_path: str, out: str, checkpoint: str, threshold: int = DEFAULT.threshold,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Read the seller snapshot stage as a stream and append an alert per snapshot over the threshold."""
+    """Read the seller snapshot stage as a stream and append an alert per snapshot over the threshold.
+
+    All files present make one micro-batch unless ``max_files_per_trigger`` is
+    set, which needs upstream partitions of one file each.
+    """
     reader = spark.readStream.schema(SELLER_STAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stage = reader.parquet(seller_stage_path)
-    alerts = stage.where(F.col("impression_count") > F.lit(threshold)).select(
-        "display_date", "seller_id", "window_start", "window_end", "impression_count", "click_count",
-        C.alert_message("display_date", "seller_id", "impression_count", "click_count").alias("message"),
-    )
+    taken = VersionedState(spark, f"{checkpoint}/taken")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/alerts", batch_id)
-
-    run(alerts, handle, checkpoint)
+        stage = taken.first_deliveries(batch, batch_id, ["display_date"])
+        alerts = stage.where(F.col("impression_count") > F.lit(threshold)).select(
+            "display_date", "seller_id", "window_start", "window_end", "impression_count", "click_count",
+            C.alert_message("display_date", "seller_id", "impression_count", "click_count").alias("message"),
+        )
+        write_batch(alerts, f"{out}/alerts", batch_id)
+
+    run(reader.parquet(seller_stage_path), handle, checkpoint)
 
 
 def stage_read_back_job(spark: SparkSession, table_path: str, schema: T.StructType, out: str, checkpoint: str,

@@ -40,7 +40,22 @@ class VersionedState:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def _exists(self, name: str) -> bool:
+        path, fs = _fs(self.spark, f"{self.root}/{name}")
+        return fs.exists(path)
+
+    def close(self) -> None:
+        """Mark the job as ended: its last version must not be continued."""
+        path, fs = _fs(self.spark, f"{self.root}/_CLOSED")
+        fs.create(path, True).close()
+
+    def is_closed(self) -> bool:
+        return self._exists("_CLOSED")
+
     def latest_before(self, batch_id: int) -> int | None:
+        """The newest committed version older than a batch: as a rule that of the batch before it."""
+        if self._exists(f"v={batch_id - 1}/_COMMITTED"):
+            return batch_id - 1
         older = [v for v in self.versions() if v < batch_id]
         return older[-1] if older else None
 
@@ -82,6 +97,21 @@ class VersionedState:
         reader.close()
         return json.loads("".join(lines))
 
+    def first_deliveries(self, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
+        """The rows of a micro-batch whose upstream partition no earlier micro-batch has taken.
+
+        An upstream job that repeats a micro-batch rewrites its partitions
+        (``keys`` and the upstream ``batch_id``) as new files, and the file
+        source delivers them again.  The partitions taken so far are a table
+        of this state, as long as the list of partitions itself.
+        """
+        upstream = [*keys, "batch_id"]
+        taken = self.read(self.latest_before(batch_id), "taken", batch.select(*upstream).schema)
+        fresh = batch.join(taken, upstream, "left_anti").select(*batch.columns)
+        self.write(batch_id, "taken", taken.unionByName(fresh.select(*upstream).distinct()))
+        self.commit(batch_id)
+        return fresh
+
     def commit(self, version: int) -> None:
         """Mark a version complete; only committed versions are ever read."""
         marker, fs = _fs(self.spark, f"{self.root}/v={version}/_COMMITTED")

@@ -70,6 +70,8 @@ META_SCHEMA = T.StructType(
         T.StructField("impression_released", T.LongType()),
         T.StructField("click_released", T.LongType()),
         T.StructField("clock_ms", T.LongType()),
+        T.StructField("impression_offset", T.LongType()),
+        T.StructField("click_offset", T.LongType()),
     ]
 )
 
@@ -77,6 +79,12 @@ GRAINS = {"channel": CHANNEL_KEY, "product": PRODUCT_KEY, "seller": SELLER_KEY}
 _KEY_TYPES = {f.name: f.dataType for f in FLAT_SCHEMA.fields}
 
 
+# Alert table and log line of the grains that can raise alerts.
+ALERTS = {
+    "seller": ("alerts", lambda: C.alert_message("display_date", "seller_id", "impression_count", "click_count")),
+    "product": ("product_alerts", lambda: C.product_alert_message("display_date", "seller_id", "product_id", "impression_count", "click_count")),
+}
+
 KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
 KEY_TYPE = T.StructType([T.StructField(k, _KEY_TYPES[k]) for k in KEY_COLUMNS])
 TOTALS_SCHEMA = T.StructType(
@@ -100,6 +108,25 @@ PENDING_SCHEMA = T.StructType(
     ]
 )
 
+_SNAPSHOT = "window_start timestamp, window_end timestamp, impression_count long, click_count long"
+# Read schemas of the output tables, so that a table without rows can be read too.
+OUTPUT_SCHEMAS = {
+    "flattened": "kind string, kafka_offset long, item_pos int, record_ts timestamp, display_date date, seller_id long, "
+    "product_id long, channel string, impression_count long, click_count long, arrival_rank long",
+    "channel": f"display_date date, seller_id long, product_id long, channel string, {_SNAPSHOT}",
+    "product": f"display_date date, product_id long, seller_id long, {_SNAPSHOT}",
+    "seller": f"display_date date, seller_id long, {_SNAPSHOT}",
+    "alerts": f"display_date date, seller_id long, {_SNAPSHOT}, message string",
+    "product_alerts": f"display_date date, product_id long, seller_id long, {_SNAPSHOT}, message string",
+    "late_counts": "display_date date, kind string, rows long, late_rows long",
+    "quarantine": "kind string, kafka_offset long, item_pos int, reason string, payload string",
+}
+
+
+def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One output table of a streaming job, with its declared schema."""
+    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{out}/{name}")
+
 
 def _key_struct(keys: list[str]):
     """The grain's key as one struct over all key columns; columns outside the grain are null."""
@@ -133,6 +160,7 @@ class SnapshotTopology:
     grains: tuple[str, ...] = ("channel", "product", "seller")
     params: Params = DEFAULT
     write_flattened: bool = True
+    alert_grains: tuple[str, ...] = ("seller",)
     _state: VersionedState = field(init=False)
 
     def __post_init__(self):
@@ -154,8 +182,10 @@ class SnapshotTopology:
     def process(self, rows: DataFrame, batch_id: int, final: bool = False) -> None:
         """Process the valid flattened rows of one micro-batch (``final`` releases everything)."""
         p, st = self.params, self._state
+        if not final and st.is_closed():
+            raise RuntimeError("finish() has ended this job and published its open rows; start a new job for further input")
         v = st.latest_before(batch_id)
-        m = st.read_json(v, "meta") or {n: None for n in META_SCHEMA.names}
+        m = {n: None for n in META_SCHEMA.names} | (st.read_json(v, "meta") or {})
         seen = {"impression": m["impression_rows"] or 0, "click": m["click_rows"] or 0}
         done = {"impression": m["impression_released"] or 0, "click": m["click_released"] or 0}
         clock_before = m["clock_ms"]
@@ -182,17 +212,34 @@ class SnapshotTopology:
             ),
         )
         held = self._keep(st.read(v, "held", HELD_SCHEMA).unionByName(new))
+        is_new = F.col("topic_ordinal") > F.when(is_imp, F.lit(seen["impression"])).otherwise(F.lit(seen["click"]))
         per_kind = {
             r["kind"]: r
             for r in held.groupBy("kind")
-            .agg(F.max(C.ts_to_ms("topic_time")).alias("clock"), F.max("topic_ordinal").alias("rows"))
+            .agg(
+                F.max(C.ts_to_ms("topic_time")).alias("clock"),
+                F.max("topic_ordinal").alias("rows"),
+                F.min(F.when(is_new, F.col("kafka_offset"))).alias("first_offset"),
+                F.max("kafka_offset").alias("last_offset"),
+            )
             .collect()
         }
-        imp_clock = _max(m["impression_clock_ms"], per_kind["impression"]["clock"] if "impression" in per_kind else None)
-        clk_clock = _max(m["click_clock_ms"], per_kind["click"]["clock"] if "click" in per_kind else None)
-        for kind in seen:
-            if kind in per_kind:
-                seen[kind] = max(seen[kind], per_kind[kind]["rows"])
+        clocks = {kind: m[f"{kind}_clock_ms"] for kind in seen}
+        offsets = {kind: m[f"{kind}_offset"] for kind in seen}
+        idle = set(seen)
+        for kind, r in per_kind.items():
+            clocks[kind] = _max(clocks[kind], r["clock"])
+            if r["first_offset"] is not None:
+                idle.discard(kind)
+                if offsets[kind] is not None and r["first_offset"] <= offsets[kind]:
+                    raise RuntimeError(f"{kind} records arrived out of order: offset {r['first_offset']} after {offsets[kind]}")
+            offsets[kind] = _max(offsets[kind], r["last_offset"])
+            seen[kind] = max(seen[kind], r["rows"])
+        if p.idle_ms is not None and len(idle) == 1:
+            waiting, ahead = sorted(seen, key=lambda kind: kind not in idle)
+            if clocks[ahead] is not None:
+                clocks[waiting] = _max(clocks[waiting], clocks[ahead] - p.idle_ms)
+        imp_clock, clk_clock = clocks["impression"], clocks["click"]
 
         tt = C.ts_to_ms("topic_time")
         if final:
@@ -233,7 +280,8 @@ class SnapshotTopology:
         self._grains(ranked, v, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
-        meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after)
+        meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after,
+                    offsets["impression"], offsets["click"])
         st.write_json(batch_id, "meta", dict(zip(META_SCHEMA.names, meta_row)))
         st.commit(batch_id)
 
@@ -329,11 +377,9 @@ class SnapshotTopology:
                 "window_start", "window_end", "impression_count", "click_count",
             )
             write_batch(out, self.output(grain), batch_id)
-            if grain == "seller":
-                alerts = out.where(F.col("impression_count") > F.lit(p.threshold)).withColumn(
-                    "message", C.alert_message("display_date", "seller_id", "impression_count", "click_count")
-                )
-                write_batch(alerts, self.output("alerts"), batch_id)
+            if grain in self.alert_grains:
+                table, message = ALERTS[grain]
+                write_batch(out.where(F.col("impression_count") > F.lit(p.threshold)).withColumn("message", message()), self.output(table), batch_id)
 
         latest = (
             scanned.groupBy("grain", "key")
@@ -367,17 +413,18 @@ class SnapshotTopology:
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id.
 
-        The flush takes the next batch id, so the stream must not be resumed
-        afterwards; a long-running job never calls it and simply keeps the
-        rows of the faster topic until the slower one catches up.
+        The job is closed before the flush, and further input is refused.  A
+        long-running job never calls it and keeps the rows of the faster topic
+        until the slower one catches up (or is taken as idle, ``Params.idle_ms``).
         """
+        self._state.close()
         last = self.last_version()
         batch_id = 0 if last is None else last + 1
         self.process(self.spark.createDataFrame([], FLAT_SCHEMA), batch_id, final=True)
         return batch_id
 
     def read_output(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.output(name)).drop("batch_id")
+        return read_output(self.spark, self.out, name)
 
 
 def _max(a, b):
