@@ -89,7 +89,8 @@ def repeat_last_batch(checkpoint):
     """Remove the commit marker of a stream's last micro-batch, as if it had stopped just before writing it."""
     commits = os.path.join(checkpoint, "commits")
     last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    os.remove(os.path.join(commits, str(last)))
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
 
 
 def test_upstream_repeats_are_counted_once_and_ended_jobs_stay_ended(spark, scratch):
