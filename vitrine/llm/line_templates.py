@@ -28,21 +28,24 @@ LEADING_TOKENS = 2
 FIELDS = 4
 # Lines with fewer tokens have only their exact template: a field would leave too little of them.
 FIELD_TOKENS = 8
-_VARIABLE = re.compile(rb"[^ ]*[0-9][^ ]*")
+# Anchored at a token's start and without backtracking, so each token is read once.
+_VARIABLE = re.compile(rb"(?<![^ ])[^ 0-9]*+[0-9][^ ]*")
 
 
 def templates(line: bytes) -> list[int]:
     """Ids of the line's templates, the one without an open run first; none for a blank line."""
-    tokens = _VARIABLE.sub(b"<*>", b" ".join(line.split())).split(b" ")
-    if tokens == [b""]:
+    plain = _VARIABLE.sub(b"<*>", b" ".join(line.split()))
+    if not plain:
         return []
+    tokens = plain.split(b" ")
     count = len(tokens)
-    found = [b"%d %s" % (count, b" ".join(tokens))]
+    found = [b"%d %s" % (count, plain)]
     if count >= FIELD_TOKENS:
         rest = tokens[LEADING_TOKENS:]
         edges = [len(rest) * k // FIELDS for k in range(FIELDS + 1)]
+        runs = [b" ".join(rest[a:b]) for a, b in zip(edges, edges[1:])]
         path = b"%d %s" % (count, b" ".join(tokens[:LEADING_TOKENS]))
-        found += [b"%s %d< %s >%s" % (path, k, b" ".join(rest[:a]), b" ".join(rest[b:])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+        found += [b"%s %d< %s" % (path, k, b" ".join(runs[:k] + runs[k + 1 :])) for k in range(FIELDS)]
     return [xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in found]
 
 
