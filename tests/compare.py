@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["impression_records", "click_records", "stage_records", "event_archive"]
+TABLES = ["impression_records", "click_records", "stage_records", "event_archive", "partitioned_records"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 

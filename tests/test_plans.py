@@ -44,3 +44,31 @@ def test_archive_copies_count_once(spark, sf001):
     archive = read_table(spark, sf001, "event_archive")
     stored = backfill.stored_events(archive)
     assert stored.count() == archive.select("ingest_seq").distinct().count()
+
+
+def test_frozen_clock_does_not_gather_rows_in_one_join_key(spark):
+    from pyspark.sql import functions as F
+    from vitrine.operators.order import with_arrival_rank
+    from vitrine.params import Params
+
+    # Made-up rows: one record far ahead has frozen the topic's clock, so all rows share its time.
+    rows = spark.range(1, 1001).select(
+        F.lit("impression").alias("kind"), F.lit(0).alias("kind_order"), F.col("id").alias("own_ordinal"),
+        F.lit("2100-01-01").cast("timestamp").alias("topic_time"),
+    )
+    ranked = with_arrival_rank(rows, Params(rank_block_rows=10))
+    assert {r.own_ordinal: r.arrival_rank for r in ranked.collect()} == {i: i for i in range(1, 1001)}
+    joins = [line for line in plan_text(ranked).splitlines() if "Join" in line]
+    assert joins and all("_piece" in line for line in joins)
+
+
+def test_hot_products_come_from_one_scan_and_one_sketch_per_day(spark, sf001):
+    from vitrine.plans import reports
+
+    text = plan_text(reports.approx_hot_products(spark, sf001))
+    assert text.count("FileScan") == 1 and "approx_top_k" in text and "Join" not in text
+
+
+def test_empty_archive_gives_empty_totals(spark, sf001, tmp_path):
+    read_table(spark, sf001, "event_archive").limit(0).write.parquet(str(tmp_path / "event_archive.parquet"))
+    assert backfill.archive_backfill(spark, str(tmp_path)).count() == 0

@@ -32,6 +32,7 @@ CASES = [
     (counting.flatten_impressions, counting_sql.FLAT_IMPRESSIONS_SQL),
     (counting.flatten_clicks, counting_sql.FLAT_CLICKS_SQL),
     (counting.flattened_events, counting_sql.ARRIVAL_ORDER_SQL),
+    (counting.partitioned_flattened_events, counting_sql.PARTITIONED_ORDER_SQL),
     (counting.channel_totals, counting_sql.CHANNEL_TOTALS_SQL),
     (counting.product_totals, counting_sql.PRODUCT_TOTALS_SQL),
     (counting.seller_totals, counting_sql.SELLER_TOTALS_SQL),

@@ -15,6 +15,7 @@ TINY = Params(rank_block_rows=16, offset_block_width=700, merge_bucket_ms=60_000
 
 CASES = [
     (counting.flattened_events, counting_sql.ARRIVAL_ORDER_SQL),
+    (counting.partitioned_flattened_events, counting_sql.PARTITIONED_ORDER_SQL),
     (windows.running_totals, windows_sql.CHANGELOG_SQL),
     (windows.late_updates, windows_sql.LATE_ROWS_SQL),
     (windows.channel_snapshots, windows_sql.CHANNEL_SNAPSHOTS_SQL),

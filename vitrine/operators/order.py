@@ -1,29 +1,30 @@
 """Arrival order of the counted rows of both topics, and the stream clock.
 
-Each topic is one ordered log, read in offset order.  A topic's clock
-(``topic_time``) is the largest record time of its counted rows so far.  The
-two logs are merged by that clock, impressions first on ties, then by offset
-and item position; ``arrival_rank`` numbers the merged order from 1.
+Each topic is one ordered log, read in offset order; a topic with several
+partitions is one log per partition.  A log's clock (``topic_time``) is the
+largest record time of its counted rows so far.  The logs are merged by that
+clock, impressions first on ties, then by partition, offset and item position;
+``arrival_rank`` numbers the merged order from 1.
 
-Because rows are merged by their topic clock, every row before row r has a
-topic clock no later than r's, so the stream clock of the whole dataflow at
-row r - the largest record time seen so far - is exactly r's ``topic_time``.
-The snapshot operators rely on this: no global ordered window is needed.
+Because rows are merged by their log's clock, every row before row r has a
+clock no later than r's, so the stream clock of the whole dataflow at row r -
+the largest record time seen so far - is exactly r's ``topic_time``.  The
+snapshot operators rely on this: no global ordered window is needed.
 
 Everything here is distributed:
 
-* the per-topic clock and the per-topic ordinal are running scans over offset
-  blocks (:func:`vitrine.operators.scan.running`);
-* the merge needs, for each distinct (kind, topic_time), how many rows of the
-  other topic come before it.  That is a running count over the table of
-  distinct clock values, which is bounded per time bucket by the bucket span,
-  however many rows share one clock value; the result is joined back on
-  (kind, topic_time).
+* the clock and the ordinal of each log are running scans over offset blocks
+  (:func:`vitrine.operators.scan.running`);
+* rows of one log with the same clock value follow each other in the merged
+  order, so only these runs are merged, not their rows: a running count over the
+  table of runs, in time buckets, says how many rows come before each run;
+* the result is joined back by run and ordinal block, so a run that holds most
+  of a log (one record with a time far ahead freezes the clock) is many join keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ from vitrine.params import DEFAULT, Params
 
 ARRIVAL_KEY = ["topic_time", "kind_order", "kafka_offset", "item_pos"]
 
+# Columns that tell the ordered logs apart: one log per topic, or one per partition of each topic.
+TOPIC = ("kind",)
+TOPIC_PARTITION = ("kind", "kafka_partition")
+
 Reuse = Callable[[DataFrame], DataFrame]
 
 
@@ -47,11 +52,11 @@ def block_of(c: Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
 
 
-def with_topic_clock(counted: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Add ``topic_time`` and ``items_upto`` (countable items so far) per kind in offset order."""
+def with_topic_clock(counted: DataFrame, params: Params = DEFAULT, log: Sequence[str] = TOPIC) -> DataFrame:
+    """Add ``topic_time`` and ``items_upto`` (countable items so far) per log in offset order."""
     return running(
         counted.withColumn("_n_valid", F.size("valid_items").cast("long")),
-        by=["kind"],
+        by=log,
         order=["kafka_offset"],
         block=block_of(F.col("kafka_offset"), params.offset_block_width),
         sums={"items_upto": F.col("_n_valid")},
@@ -60,18 +65,18 @@ def with_topic_clock(counted: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def clocked_rows(
-    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is
+    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is, log: Sequence[str] = TOPIC
 ) -> DataFrame:
     """Valid flattened rows with ``topic_time``, ``kind_order`` and ``own_ordinal``.
 
-    ``own_ordinal`` is the 1-based position of the row in its own topic.  The
-    columns of :data:`ARRIVAL_KEY` order the rows exactly as ``arrival_rank``
-    does, which is enough for first-seen and running operators.  ``reuse`` is
-    applied to the counted events, which the clock scan reads twice: pass a
-    checkpoint so the JSON payloads are decoded only once.
+    ``own_ordinal`` is the 1-based position of the row in its own log.  For logs
+    of whole topics the columns of :data:`ARRIVAL_KEY` order the rows exactly as
+    ``arrival_rank`` does, which is enough for first-seen and running operators.
+    ``reuse`` is applied to the counted events, which the clock scan reads twice:
+    pass a checkpoint so the JSON payloads are decoded only once.
     """
-    keep = keep or []
-    clocked = with_topic_clock(reuse(counted_events(events, keep=keep)), params)
+    keep = [*(keep or []), *(c for c in log if c != "kind")]
+    clocked = with_topic_clock(reuse(counted_events(events, keep=keep)), params, log)
     rows = explode_counted(clocked, extra=["topic_time", "items_upto", "_n_valid", *keep])
     return rows.select(
         "*",
@@ -80,33 +85,37 @@ def clocked_rows(
     ).drop("items_upto", "_n_valid", "valid_idx")
 
 
-def with_arrival_rank(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def with_arrival_rank(rows: DataFrame, params: Params = DEFAULT, log: Sequence[str] = TOPIC) -> DataFrame:
     """Add ``arrival_rank`` to clocked rows (see module docstring)."""
-    clock_values = rows.groupBy("kind", "kind_order", "topic_time").agg(F.count(F.lit(1)).alias("_n"))
-    is_imp = F.col("kind") == "impression"
-    merged = running(
-        clock_values.select(
-            "kind",
-            "kind_order",
-            "topic_time",
-            F.when(is_imp, F.col("_n")).otherwise(F.lit(0)).alias("_imp"),
-            F.when(is_imp, F.lit(0)).otherwise(F.col("_n")).alias("_clk"),
-        ),
+    runs = rows.groupBy(*log, "kind_order", "topic_time").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("own_ordinal").alias("_first"), F.max("own_ordinal").alias("_last")
+    )
+    placed = running(
+        runs,
         by=[],
-        order=["topic_time", "kind_order"],
+        order=["topic_time", "kind_order", *log],
         block=block_of(ts_to_ms("topic_time"), params.merge_bucket_ms),
-        sums={"_imp_upto": F.col("_imp"), "_clk_upto": F.col("_clk")},
-    ).select("kind", "topic_time", F.when(is_imp, F.col("_clk_upto")).otherwise(F.col("_imp_upto")).alias("_other_before"))
-    return rows.join(merged, ["kind", "topic_time"]).select(
-        "*", (F.col("own_ordinal") + F.col("_other_before")).alias("arrival_rank")
-    ).drop("_other_before")
+        sums={"_upto": F.col("_n")},
+    )
+    piece = block_of(F.col("own_ordinal"), params.rank_block_rows)
+    pieces = placed.select(
+        *log,
+        "topic_time",
+        (F.col("_upto") - F.col("_last")).alias("_shift"),
+        F.explode(F.sequence(block_of(F.col("_first"), params.rank_block_rows), block_of(F.col("_last"), params.rank_block_rows))).alias("_piece"),
+    )
+    return (
+        rows.withColumn("_piece", piece)
+        .join(pieces, [*log, "topic_time", "_piece"])
+        .select(*rows.columns, (F.col("own_ordinal") + F.col("_shift")).alias("arrival_rank"))
+    )
 
 
 def arrival_rows(
-    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is
+    events: DataFrame, params: Params = DEFAULT, keep: list[str] | None = None, reuse: Reuse = _as_is, log: Sequence[str] = TOPIC
 ) -> DataFrame:
     """Valid flattened rows of both topics with clock and ``arrival_rank``.
 
     ``reuse`` is applied to the intermediate tables that are read twice.
     """
-    return with_arrival_rank(reuse(clocked_rows(events, params, keep=keep, reuse=reuse)), params)
+    return with_arrival_rank(reuse(clocked_rows(events, params, keep, reuse, log)), params, log)

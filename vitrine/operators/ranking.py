@@ -1,8 +1,7 @@
-"""Top-k per group without sending a whole large group to one task.
+"""Top-k per group.
 
-Rows are first ranked within (group, hash bucket of the row key); only each
-bucket's top k survive, so the final per-group ranking sees at most
-``k * buckets`` rows per group however large the group is.
+Spark keeps only the first ``k`` rows of each group in every task before the
+shuffle (a window group limit), so a large group costs ``k`` rows per task.
 """
 
 from __future__ import annotations
@@ -13,13 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, row_key: str, buckets: int = 64,
-    rank_col: str = "rank",
-) -> DataFrame:
-    """The first ``k`` rows of each group in ``order`` (a total order), numbered 1..k in ``rank_col``."""
-    bucket = F.pmod(F.xxhash64(F.col(row_key)), F.lit(buckets))
-    local = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    pre = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*group).orderBy(*order)
-    return pre.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k).drop("_bucket", "_local")
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (a total order), numbered 1..k in ``rank``."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= k)

@@ -58,11 +58,13 @@ def seller_alerts(sellers: DataFrame, threshold: int = 10) -> DataFrame:
 def grain_totals(clocked: DataFrame) -> DataFrame:
     """Channel, product and seller totals from one scan, tagged by grain.
 
-    Uses GROUPING SETS; ``grouping_id`` tells the grains apart, because a null
+    Rows are summed per channel key first, and only these sums are rolled up
+    with GROUPING SETS; ``grouping_id`` tells the grains apart, because a null
     channel is a real key and cannot mark the coarser grains.
     """
-    first_seller = first_in_arrival("seller_id")
-    g = clocked.groupingSets(
+    first_seller = F.min_by("seller_id", "_first")
+    per_channel = clocked.groupBy(*CHANNEL_KEY).agg(F.min(F.struct(*ARRIVAL_KEY)).alias("_first"), *counts())
+    g = per_channel.groupingSets(
         [CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY], *CHANNEL_KEY
     ).agg(F.grouping_id().alias("_gid"), first_seller.alias("_first_seller"), *counts())
     # grouping_id bits follow CHANNEL_KEY order: a set bit means "not grouped".

@@ -19,8 +19,9 @@ class Params:
     rank_block_rows: int = 1 << 20
     # Offsets per block when the per-topic clock is computed.
     offset_block_width: int = 1 << 22
-    # Span of the time buckets used to merge the two topics into one order.
-    merge_bucket_ms: int = 3_600_000
+    # Span of the time buckets used to merge the topics' logs into one order: a task sorts at most
+    # one row per log and millisecond of a bucket.
+    merge_bucket_ms: int = 60_000
     # Streaming only: a topic without new rows in a micro-batch is taken to stand this far behind the
     # other topic's clock, so that an idle topic holds nothing back.  None waits for it however long.
     idle_ms: int | None = None

@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.flatten import flatten
-from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY, counts
+from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY, counts, seller_totals
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import decode_both
 from vitrine.sources.tables import DayTable, merge_batch, merged_totals, write_days
 
 
+CHANNEL_TOTALS_SCHEMA = (
+    "display_date date, seller_id long, product_id long, channel string, impression_count long, click_count long"
+)
+SELLER_TOTALS_SCHEMA = "display_date date, seller_id long, impression_count long, click_count long"
+
+
 def stored_events(archive: DataFrame) -> DataFrame:
     """One row per stored event: rows sharing an ``ingest_seq`` are copies of one write."""
     return archive.dropDuplicates(["ingest_seq"])
@@ -30,13 +36,14 @@ def archive_rows(archive: DataFrame) -> DataFrame:
 
 
 def archive_totals(archive: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Channel, product (first seller in load order) and seller totals of the archive."""
-    rows = archive_rows(archive)
-    channel = rows.groupBy(*CHANNEL_KEY).agg(*counts())
-    first_seller = F.min_by("seller_id", F.struct("ingest_seq", "item_pos"))
-    product = rows.groupBy(*PRODUCT_KEY).agg(first_seller.alias("seller_id"), *counts())
-    seller = rows.groupBy(*SELLER_KEY).agg(*counts())
-    return channel, product, seller
+    """Channel, product (first seller in load order) and seller totals of the archive.
+
+    The archive is read once, into channel totals; the other two are rolled up from these.
+    """
+    first = F.min(F.struct("ingest_seq", "item_pos")).alias("_first")
+    channel = I.materialize(archive_rows(archive).groupBy(*CHANNEL_KEY).agg(first, *counts()))
+    product = channel.groupBy(*PRODUCT_KEY).agg(F.min_by("seller_id", "_first").alias("seller_id"), *counts())
+    return channel.drop("_first"), product, seller_totals(channel)
 
 
 def backfill_tables(spark: SparkSession, archive: DataFrame, out_path: str) -> dict[str, str]:
@@ -56,12 +63,12 @@ def archive_backfill(spark: SparkSession, data_dir: str, out_path: str | None =
     """Backfill channel, product and seller totals from the event archive; returns the channel table."""
     out_path = out_path or I.work_path(spark, "backfill")
     paths = backfill_tables(spark, I.event_archive(spark, data_dir), out_path)
-    return spark.read.parquet(paths["channel"]).select(*CHANNEL_KEY, "impression_count", "click_count")
+    return spark.read.schema(CHANNEL_TOTALS_SCHEMA).parquet(paths["channel"]).select(*CHANNEL_KEY, "impression_count", "click_count")
 
 
 def combined_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller totals over the archive and the live topics, summed where a key is on both sides."""
-    _, _, archived = archive_totals(I.event_archive(spark, data_dir))
+    archived = seller_totals(archive_rows(I.event_archive(spark, data_dir)))
     live = counting.seller_totals(spark, data_dir)
     return archived.unionByName(live).groupBy(*SELLER_KEY).agg(*counts())
 
@@ -70,7 +77,7 @@ def backfill_and_live_totals(spark: SparkSession, data_dir: str, out_path: str |
     """Seller totals of archive and live topics, written as one day-partitioned table."""
     out_path = out_path or I.work_path(spark, "seller-totals")
     write_days(combined_seller_totals(spark, data_dir), out_path)
-    return spark.read.parquet(out_path).select(*SELLER_KEY, "impression_count", "click_count")
+    return spark.read.schema(SELLER_TOTALS_SCHEMA).parquet(out_path).select(*SELLER_KEY, "impression_count", "click_count")
 
 
 def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = 7) -> DataFrame:
@@ -78,7 +85,7 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = 7) -> D
 
     Returns one row per remaining day with its sellers and summed counts.
     """
-    table = DayTable.create(spark, I.work_path(spark, "seller-totals"))
+    table = DayTable.create(spark, I.work_path(spark, "seller-totals"), SELLER_TOTALS_SCHEMA)
     table.write(combined_seller_totals(spark, data_dir))
     table.expire(keep_days)
     return table.read().groupBy("display_date").agg(
@@ -88,11 +95,6 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = 7) -> D
     )
 
 
-CHANNEL_TOTALS_SCHEMA = (
-    "display_date date, seller_id long, product_id long, channel string, impression_count long, click_count long"
-)
-
-
 def offset_batches(records: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     """Split an offset range into ``n_batches`` half-open ranges (one aggregate row to the driver)."""
     lo, hi = records.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import columns as C
 from vitrine.operators import flatten as FL
 from vitrine.operators import totals as TT
+from vitrine.operators.order import TOPIC_PARTITION, arrival_rows
 from vitrine.params import DEFAULT, Params
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import EVENT_COLUMNS, decode_stage_records as _decode_stage_records
@@ -57,6 +58,16 @@ def flattened_events(spark: SparkSession, data_dir: str, params: Params = DEFAUL
     return I.stored(rows, "flattened", "display_date", "kind")
 
 
+def partitioned_flattened_events(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Flattened rows of topics with several partitions in one arrival order, written as the flattened stage.
+
+    Offsets only order the records of one partition, so each partition has a clock
+    of its own and the partitions are merged by clock.
+    """
+    rows = I.materialize(arrival_rows(I.partitioned_events(spark, data_dir), params, reuse=I.materialize, log=TOPIC_PARTITION))
+    return I.stored(rows.select("kind", "kafka_partition", *FL.FLAT_COLUMNS, "arrival_rank"), "flattened", "display_date", "kind")
+
+
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.flatten(I.events(spark, data_dir))
 

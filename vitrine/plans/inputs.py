@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.order import arrival_rows, clocked_rows
 from vitrine.params import DEFAULT, Params
-from vitrine.sources.decode import decode_both, decode_events
-from vitrine.sources.records import ARCHIVE, CLICKS, IMPRESSIONS, STAGES, read_table
+from vitrine.sources.decode import decode_both, decode_events, decode_partitioned
+from vitrine.sources.records import ARCHIVE, CLICKS, IMPRESSIONS, PARTITIONED, STAGES, read_table
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -88,6 +88,11 @@ def clicks(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return decode_events(click_records(spark, data_dir), "click", **kw)
 
 
+def partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events of event topics that have several partitions each."""
+    return decode_partitioned(read_table(spark, data_dir, PARTITIONED))
+
+
 def events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Decoded events of both topics."""
     return decode_both(impression_records(spark, data_dir), click_records(spark, data_dir), **kw)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import columns as C
 from vitrine.operators.flatten import flatten
 from vitrine.operators.ranking import top_k
-from vitrine.operators.totals import SELLER_KEY, counts
+from vitrine.operators.totals import CHANNEL_KEY, SELLER_KEY, counts
 from vitrine.params import DEFAULT, STANDARD_CHANNELS, Params
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
@@ -37,14 +37,13 @@ def channel_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_seller(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most-shown products of each seller day; ties go to the smaller product id.
 
-    Ranking runs on the (day, seller, product) totals in two steps (per hash
-    bucket of products, then per seller), so a seller with a huge catalogue
-    is never ranked in one task.
+    Ranking runs on the (day, seller, product) totals, of which each task keeps
+    the first ``k`` per seller before the shuffle.
     """
     rows = flatten(I.events(spark, data_dir))
     per_product = rows.groupBy(*SELLER_KEY, "product_id").agg(*counts())
     order = [F.col("impression_count").desc(), F.col("product_id").asc()]
-    return top_k(per_product, SELLER_KEY, order, k, "product_id").select(
+    return top_k(per_product, SELLER_KEY, order, k).select(
         *SELLER_KEY, "rank", "product_id", "impression_count", "click_count"
     )
 
@@ -53,7 +52,7 @@ def top_sellers_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """The ``k`` sellers with most impressions per business day; ties go to the smaller seller id."""
     sellers = counting.seller_totals(spark, data_dir)
     order = [F.col("impression_count").desc(), F.col("seller_id").asc()]
-    return top_k(sellers, ["display_date"], order, k, "seller_id").select(
+    return top_k(sellers, ["display_date"], order, k).select(
         "display_date", "rank", "seller_id", "impression_count", "click_count"
     )
 
@@ -113,18 +112,18 @@ def approx_distinct_events_per_day(spark: SparkSession, data_dir: str, lg_config
     )
 
 
-def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Products taking at least ``share`` of a business day's impressions.
+def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products taking at least ``share`` of a business day's impressions, from one frequent-items sketch per day.
 
-    Counts are map-side partial aggregates, so each task keeps one counter per
-    (day, product) it saw; the day total is a second tiny aggregate joined on
-    the day.  The estimate is the exact count.
+    A sketch keeps at most ``tracked`` products (rounded up to 12,288), however many the day has, and merges across
+    tasks.  An estimate is never below the exact count and exceeds it by less
+    than 0.03 % of the day's impressions, so no product at the share is missed.
     """
-    rows = flatten(I.events(spark, data_dir)).where(F.col("kind") == "impression")
-    per_product = rows.groupBy("display_date", "product_id").agg(F.sum("impression_count").alias("est_impressions"))
-    per_day = rows.groupBy("display_date").agg(F.sum("impression_count").alias("day_impressions"))
+    rows = flatten(I.impressions(spark, data_dir))
+    hot = F.expr(f"approx_top_k(product_id, {int(1.25 / share)}, {tracked})")
+    per_day = rows.groupBy("display_date").agg(hot.alias("hot"), F.sum("impression_count").alias("day_impressions"))
     return (
-        per_product.join(F.broadcast(per_day), "display_date")
+        per_day.select("display_date", "day_impressions", F.inline("hot").alias("product_id", "est_impressions"))
         .where(F.col("est_impressions") >= F.lit(share) * F.col("day_impressions"))
         .select("display_date", "product_id", "est_impressions", "day_impressions")
     )
@@ -167,21 +166,20 @@ def key_skew_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFra
 
     Sizes the skew handling of the running scans: a key holding a large share
     of a day's rows is what the block split of :mod:`vitrine.operators.scan`
-    protects against.  Rows are valid flattened rows; ties go to the smaller key.
+    protects against.  Rows are valid flattened rows; ties go to the smaller
+    ids, then to the smaller channel.  ``key`` joins the key's parts with ``|``
+    and has no third part for a null channel.  Payloads are decoded once, into
+    row counts per channel key.
     """
-    rows = flatten(I.events(spark, data_dir))
-    day_rows = rows.groupBy("display_date").agg(F.count(F.lit(1)).alias("day_rows"))
+    per_channel = flatten(I.events(spark, data_dir)).groupBy(*CHANNEL_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    per_channel = I.materialize(per_channel)
+    day_rows = per_channel.groupBy("display_date").agg(F.sum("rows").alias("day_rows"))
     out = None
-    grains = {
-        "channel": F.concat_ws("|", "seller_id", "product_id", F.coalesce("channel", F.lit("<null>"))),
-        "product": F.col("product_id").cast("string"),
-        "seller": F.col("seller_id").cast("string"),
-    }
-    for grain, key in grains.items():
-        per_key = rows.groupBy("display_date", key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-        ranked = top_k(per_key, ["display_date"], [F.col("rows").desc(), F.col("key").asc()], top, "key")
-        part = ranked.select(F.lit(grain).alias("grain"), "display_date", "rank", "key", "rows")
+    for grain, key in {"channel": CHANNEL_KEY[1:], "product": ["product_id"], "seller": ["seller_id"]}.items():
+        per_key = per_channel.groupBy("display_date", *key).agg(F.sum("rows").alias("rows"))
+        ranked = top_k(per_key, ["display_date"], [F.col("rows").desc(), *[F.col(c).asc_nulls_first() for c in key]], top)
+        part = ranked.select(F.lit(grain).alias("grain"), "display_date", "rank", F.concat_ws("|", *key).alias("key"), "rows")
         out = part if out is None else out.unionByName(part)
-    return out.join(F.broadcast(day_rows), "display_date").withColumn(
+    return out.join(day_rows, "display_date").withColumn(
         "share", F.col("rows").cast("double") / F.col("day_rows").cast("double")
     )

@@ -111,17 +111,17 @@ KEY_SKEW_SQL = with_ctes(
     FLAT_CTES
     + [
         """keyed AS (
-  SELECT display_date, 'channel' AS grain,
-    concat_ws('|', seller_id::VARCHAR, product_id::VARCHAR, coalesce(channel, '<null>')) AS key FROM flat
-  UNION ALL SELECT display_date, 'product', product_id::VARCHAR FROM flat
-  UNION ALL SELECT display_date, 'seller', seller_id::VARCHAR FROM flat
+  SELECT display_date, 'channel' AS grain, seller_id, product_id, channel FROM flat
+  UNION ALL SELECT display_date, 'product', NULL, product_id, NULL FROM flat
+  UNION ALL SELECT display_date, 'seller', seller_id, NULL, NULL FROM flat
 )""",
-        """per_key AS (SELECT grain, display_date, key, count(*) AS rows FROM keyed GROUP BY ALL)""",
+        """per_key AS (SELECT grain, display_date, seller_id, product_id, channel, count(*) AS rows FROM keyed GROUP BY ALL)""",
         """day_rows AS (SELECT display_date, count(*) AS day_rows FROM flat GROUP BY ALL)""",
     ],
     """SELECT * FROM (
-  SELECT grain, p.display_date, CAST(row_number() OVER (PARTITION BY grain, p.display_date ORDER BY rows DESC, key)
-                                   AS INTEGER) AS rank,
-    key, rows, day_rows, rows::DOUBLE / day_rows AS share
+  SELECT grain, p.display_date,
+    CAST(row_number() OVER (PARTITION BY grain, p.display_date
+                            ORDER BY rows DESC, seller_id, product_id, channel NULLS FIRST) AS INTEGER) AS rank,
+    concat_ws('|', seller_id::VARCHAR, product_id::VARCHAR, channel) AS key, rows, day_rows, rows::DOUBLE / day_rows AS share
   FROM per_key p JOIN day_rows d USING (display_date)) WHERE rank <= 5""",
 )

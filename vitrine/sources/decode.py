@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import digits_to_long, ms_to_date, ms_to_timestamp
-from vitrine.params import STAGE_TOPICS
+from vitrine.params import CLICK_TOPIC, IMPRESSION_TOPIC, STAGE_TOPICS
 
 EVENT_WIRE = T.StructType(
     [T.StructField(n, T.StringType()) for n in ("eventId", "displayDate", "channel", "data", "timestamp")]
@@ -132,6 +132,16 @@ def decode_events(records: DataFrame, kind: str, keep_payload: bool = False, kee
     )
 
 
+def decode_partitioned(records: DataFrame) -> DataFrame:
+    """Typed events of both event topics, with ``kafka_partition``; records of other topics give nothing."""
+    kind = F.when(F.col("topic") == IMPRESSION_TOPIC, F.lit("impression")).when(F.col("topic") == CLICK_TOPIC, F.lit("click"))
+    counted = records.where(F.col("topic").isin(IMPRESSION_TOPIC, CLICK_TOPIC)).withColumn("kind", kind)
+    j = F.col("_j")
+    return with_object(counted, EVENT_WIRE).where(is_object(j)).select(
+        "kafka_partition", "kafka_offset", "kind", "record_ts", *typed_event_columns(j)
+    )
+
+
 def decode_both(impressions: DataFrame, clicks: DataFrame, **kw) -> DataFrame:
     return decode_events(impressions, "impression", **kw).unionByName(decode_events(clicks, "click", **kw))
 

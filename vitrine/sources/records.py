@@ -24,6 +24,10 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+PARTITIONED_RECORD_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.LongType())] + RECORD_SCHEMA.fields
+)
+
 STAGE_RECORD_SCHEMA = T.StructType([T.StructField("topic", T.StringType())] + RECORD_SCHEMA.fields)
 
 ITEM_TYPE = T.StructType(
@@ -47,8 +51,15 @@ IMPRESSIONS = "impression_records"
 CLICKS = "click_records"
 STAGES = "stage_records"
 ARCHIVE = "event_archive"
-
-_SCHEMAS = {IMPRESSIONS: RECORD_SCHEMA, CLICKS: RECORD_SCHEMA, STAGES: STAGE_RECORD_SCHEMA, ARCHIVE: ARCHIVE_SCHEMA}
+PARTITIONED = "partitioned_records"
+
+_SCHEMAS = {
+    IMPRESSIONS: RECORD_SCHEMA,
+    CLICKS: RECORD_SCHEMA,
+    STAGES: STAGE_RECORD_SCHEMA,
+    ARCHIVE: ARCHIVE_SCHEMA,
+    PARTITIONED: PARTITIONED_RECORD_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

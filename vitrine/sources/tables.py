@@ -42,19 +42,20 @@ class DayTable:
 
     spark: SparkSession
     path: str
+    schema: str
     created: bool = field(default=False)
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str) -> "DayTable":
+    def create(cls, spark: SparkSession, path: str, schema: str) -> "DayTable":
         if _exists(spark, path):
             raise FileExistsError(path)
-        return cls(spark, path, created=True)
+        return cls(spark, path, schema, created=True)
 
     def write(self, df: DataFrame) -> None:
         write_days(df, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def expire(self, keep_days: int) -> list[str]:
         """Delete the day partitions older than ``keep_days`` before the latest day.
