@@ -11,7 +11,7 @@ from vitrine.params import DEFAULT
 from vitrine.plans import counting, windows
 from vitrine.sources.records import RECORD_SCHEMA
 from vitrine.streaming import jobs
-from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology
+from vitrine.streaming.topology import FLAT_SCHEMA, LOG_SCHEMA, SnapshotTopology
 
 # Made-up arrivals: a late-data case on one seller's products plus clicks.
 IMPRESSIONS = [
@@ -118,3 +118,26 @@ def test_idle_topic_does_not_hold_rows_back(spark, scratch):
     topo.process(spark.createDataFrame(rows, FLAT_SCHEMA), 0)
     assert topo.read_output("flattened").count() == len(rows) - 1
     assert topo.read_output("alerts").count() == 0
+
+
+def test_rows_wait_for_every_partition_and_their_order_ignores_interleaving(spark, scratch):
+    # Made-up rows: two impression partitions and one click partition, read in two different interleavings.
+    def row(kind, partition, offset, t):
+        return (kind, offset, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", int(kind == "impression"), int(kind == "click"), partition)
+
+    a = [row("impression", 0, 0, 5_000), row("impression", 0, 1, 30_000)]
+    b = [row("impression", 1, 0, 4_000), row("impression", 1, 1, 5_000)]
+    c = [row("click", 0, 0, 5_000), row("click", 0, 1, 40_000)]
+    orders = []
+    for name, batches in {"first": [a, b + c], "second": [c + b[:1], b[1:] + a]}.items():
+        topo = SnapshotTopology(spark, f"{scratch}/{name}/out", f"{scratch}/{name}/state", ("seller",), impression_partitions=2)
+        topo.process(spark.createDataFrame(batches[0], LOG_SCHEMA), 0)
+        assert topo.read_output("flattened").count() == 0
+        topo.process(spark.createDataFrame(batches[1], LOG_SCHEMA), 1)
+        assert topo.read_output("flattened").count() == 3
+        topo.finish()
+        orders.append(rows_of(topo.read_output("flattened"), ["arrival_rank", "kind", "kafka_partition", "kafka_offset"]))
+    assert orders[0] == orders[1] and len(orders[0]) == 6
+    with pytest.raises(RuntimeError, match="not told of"):
+        other = SnapshotTopology(spark, f"{scratch}/other/out", f"{scratch}/other/state", ("seller",))
+        other.process(spark.createDataFrame(b, LOG_SCHEMA), 0)

@@ -9,6 +9,8 @@ of every total, so one bad producer cannot stop the counters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,9 @@ def explode_counted(counted: DataFrame, extra: list[str] | None = None, seq: str
     )
 
 
-def flatten(events: DataFrame, seq: str = "kafka_offset") -> DataFrame:
+def flatten(events: DataFrame, seq: str = "kafka_offset", keep: list[str] | None = None) -> DataFrame:
     """Valid flattened rows of decoded events of either kind (no arrival order)."""
-    return explode_counted(counted_events(events, seq=seq), seq=seq).drop("valid_idx")
+    return explode_counted(counted_events(events, keep, seq), keep, seq).drop("valid_idx")
 
 
 def flatten_impressions(impressions: DataFrame) -> DataFrame:
@@ -105,18 +107,20 @@ def flatten_clicks(clicks: DataFrame) -> DataFrame:
     return flatten(clicks).select(*FLAT_COLUMNS)
 
 
-def invalid_records(records: DataFrame, kind: str) -> DataFrame:
+def invalid_records(records: DataFrame, kind: str | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Quarantine rows of one topic: bad payloads, and counted items that cannot be counted.
 
-    Columns: kind, kafka_offset, item_pos (null for a bad payload), reason, payload.
+    Columns: kind, kafka_offset, item_pos (null for a bad payload), reason, payload, and those of ``keep``.
     """
-    parsed = with_parsed_events(records, kind)
+    parsed = with_parsed_events(records, kind, keep)
     status = payload_status(F.col("payload"), F.col("_j"))
-    events = parsed.select("kind", "kafka_offset", "payload", status.alias("_status"), *typed_event_columns(F.col("_j")))
+    events = parsed.select("kind", "kafka_offset", "payload", *keep, status.alias("_status"), *typed_event_columns(F.col("_j")))
     bad_items = F.filter(
         F.transform(counted_items(), lambda it: F.struct(it["item_pos"].alias("item_pos"), item_problem(F.col("display_date"), it).alias("reason"))),
         lambda p: p["reason"].isNotNull(),
     )
     bad_payload = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), F.col("_status").alias("reason")))
     problems = F.when(F.col("_status").isNotNull(), bad_payload).otherwise(bad_items)
-    return events.select("kind", "kafka_offset", "payload", F.inline(problems)).select("kind", "kafka_offset", "item_pos", "reason", "payload")
+    return events.select("kind", "kafka_offset", "payload", *keep, F.inline(problems)).select(
+        "kind", "kafka_offset", "item_pos", "reason", "payload", *keep
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vitrine.plans.sql_base import EVENT_CTES, FLAT_CTES, RANKED_CTES, with_ctes
+from vitrine.plans.sql_base import EVENT_CTES, FLAT_CTES, PARTITIONED_RANKED_CTES, RANKED_CTES, with_ctes
 
 _EVENT_COLS = "kafka_offset, kind, record_ts, event_id, event_ts, display_date, channel, items"
 
@@ -35,24 +35,10 @@ FLAT_IMPRESSIONS_SQL = with_ctes(FLAT_CTES, f"SELECT {_FLAT_COLS} FROM flat WHER
 FLAT_CLICKS_SQL = with_ctes(FLAT_CTES, f"SELECT {_FLAT_COLS} FROM flat WHERE kind = 'click'")
 ARRIVAL_ORDER_SQL = with_ctes(RANKED_CTES, f"SELECT kind, {_FLAT_COLS}, arrival_rank FROM ranked")
 
-_PARTITIONED_RAW_CTE = """raw AS (
-  SELECT CASE topic WHEN 'impression-topic' THEN 'impression' ELSE 'click' END AS kind,
-    {'log': kafka_partition, 'pos': kafka_offset} AS kafka_offset,
-    timezone('UTC', record_ts) AS record_ts, record_key, payload
-  FROM partitioned_records WHERE topic IN ('impression-topic', 'click-topic')
-)"""
-# A position is the pair of partition and offset here.
 PARTITIONED_ORDER_SQL = with_ctes(
-    [_PARTITIONED_RAW_CTE, *FLAT_CTES[1:]]
-    + ["""clocked AS (
-  SELECT * REPLACE (kafka_offset.pos AS kafka_offset), kafka_offset.log AS kafka_partition,
-    max(record_ts) OVER (PARTITION BY kind, kafka_offset.log ORDER BY kafka_offset.pos, item_pos
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS partition_time
-  FROM flat
-)"""],
-    f"""SELECT kind, kafka_partition, {_FLAT_COLS},
-  row_number() OVER (ORDER BY partition_time, kind DESC, kafka_partition, kafka_offset, item_pos) AS arrival_rank
-FROM clocked""",
+    PARTITIONED_RANKED_CTES,
+    f"""SELECT kind, kafka_offset.log AS kafka_partition, {_FLAT_COLS.replace("kafka_offset", "kafka_offset.pos AS kafka_offset")},
+  arrival_rank FROM ranked""",
 )
 
 CHANNEL_TOTALS_SQL = with_ctes(

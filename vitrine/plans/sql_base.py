@@ -63,8 +63,11 @@ FLAT_CTE = """counted_items AS (
     AND items[item_pos + 1].product_id IS NOT NULL
 )"""
 
-RANKED_CTE = """clocked AS (
-  SELECT *, max(record_ts) OVER (PARTITION BY kind ORDER BY kafka_offset, item_pos
+
+def ranked_cte(log: str = "kind") -> str:
+    """Rows in arrival order; ``log`` lists the columns that tell the ordered logs apart."""
+    return f"""clocked AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY {log} ORDER BY kafka_offset, item_pos
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS topic_time
   FROM flat
 ), ranked AS (
@@ -77,9 +80,19 @@ RANKED_CTE = """clocked AS (
   FROM ranked
 )"""
 
+
 EVENT_CTES = [RAW_CTE, PARSED_CTE, DECODED_CTE]
 FLAT_CTES = EVENT_CTES + [FLAT_CTE]
-RANKED_CTES = FLAT_CTES + [RANKED_CTE]
+RANKED_CTES = FLAT_CTES + [ranked_cte()]
+
+# Topics with several partitions: a row's place in its topic is the pair of partition and offset.
+PARTITIONED_RAW_CTE = """raw AS (
+  SELECT CASE topic WHEN 'impression-topic' THEN 'impression' ELSE 'click' END AS kind,
+    {'log': kafka_partition, 'pos': kafka_offset} AS kafka_offset,
+    timezone('UTC', record_ts) AS record_ts, record_key, payload
+  FROM partitioned_records WHERE topic IN ('impression-topic', 'click-topic')
+)"""
+PARTITIONED_RANKED_CTES = [PARTITIONED_RAW_CTE, *FLAT_CTES[1:], ranked_cte("kind, kafka_offset.log")]
 
 
 def with_ctes(ctes: list[str], body: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vitrine.plans.sql_base import FLAT_CTES, RANKED_CTES, snapshot_ctes, with_ctes
+from vitrine.plans.sql_base import FLAT_CTES, PARTITIONED_RANKED_CTES, RANKED_CTES, snapshot_ctes, with_ctes
 
 CHANNEL = ["display_date", "seller_id", "product_id", "channel"]
 PRODUCT = ["display_date", "product_id"]
@@ -135,3 +135,17 @@ PRODUCT_ALERTS_SQL = f"""SELECT *,
     || ', productId=' || product_id::VARCHAR || ', impressionCount=' || impression_count::VARCHAR
     || ', clickCount=' || click_count::VARCHAR || ')' AS message
 FROM ({PRODUCT_SNAPSHOTS_SQL}) WHERE impression_count > 10"""
+
+PARTITIONED_SNAPSHOTS_SQL = with_ctes(
+    PARTITIONED_RANKED_CTES
+    + snapshot_ctes(CHANNEL, name="channels")
+    + snapshot_ctes(PRODUCT, name="products")
+    + snapshot_ctes(SELLER, name="sellers")
+    + ["firsts AS (SELECT display_date, product_id, arg_min(seller_id, arrival_rank) AS seller_id FROM ranked GROUP BY ALL)"],
+    f"""SELECT 'channel' AS grain, display_date, seller_id, product_id, channel, {_SNAP}, false AS alert FROM channels WHERE NOT open
+UNION ALL
+SELECT 'product', display_date, seller_id, product_id, NULL, {_SNAP}, false
+FROM products JOIN firsts USING (display_date, product_id) WHERE NOT open
+UNION ALL
+SELECT 'seller', display_date, seller_id, NULL, NULL, {_SNAP}, impression_count > 10 FROM sellers WHERE NOT open""",
+)

@@ -14,6 +14,8 @@ built-in expressions, so dirty producers never fail the job:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,9 +105,10 @@ def evaluated_once(df: DataFrame, *exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*exprs))))
 
 
-def with_parsed_events(records: DataFrame, kind: str) -> DataFrame:
+def with_parsed_events(records: DataFrame, kind: str | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Raw records plus ``kind`` and the parsed wire struct ``_j`` (kept for quarantine)."""
-    return with_object(records.select("kafka_offset", F.lit(kind).alias("kind"), "record_ts", "record_key", "payload"), EVENT_WIRE)
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return with_object(records.select("kafka_offset", *keep, kind.alias("kind"), "record_ts", "record_key", "payload"), EVENT_WIRE)
 
 
 def typed_event_columns(j: Column) -> list[Column]:
@@ -132,12 +135,16 @@ def decode_events(records: DataFrame, kind: str, keep_payload: bool = False, kee
     )
 
 
+def kind_of_topic() -> Column:
+    """The kind of event that ``topic`` carries; null for other topics."""
+    return F.when(F.col("topic") == IMPRESSION_TOPIC, F.lit("impression")).when(F.col("topic") == CLICK_TOPIC, F.lit("click"))
+
+
 def decode_partitioned(records: DataFrame) -> DataFrame:
     """Typed events of both event topics, with ``kafka_partition``; records of other topics give nothing."""
-    kind = F.when(F.col("topic") == IMPRESSION_TOPIC, F.lit("impression")).when(F.col("topic") == CLICK_TOPIC, F.lit("click"))
-    counted = records.where(F.col("topic").isin(IMPRESSION_TOPIC, CLICK_TOPIC)).withColumn("kind", kind)
+    events = records.where(F.col("topic").isin(IMPRESSION_TOPIC, CLICK_TOPIC))
     j = F.col("_j")
-    return with_object(counted, EVENT_WIRE).where(is_object(j)).select(
+    return with_parsed_events(events, kind_of_topic(), ["kafka_partition"]).where(is_object(j)).select(
         "kafka_partition", "kafka_offset", "kind", "record_ts", *typed_event_columns(j)
     )
 

@@ -21,8 +21,8 @@ from vitrine.functions import columns as C
 from vitrine.operators.flatten import FLAT_COLUMNS, flatten, invalid_records
 from vitrine.operators.totals import CHANNEL_KEY
 from vitrine.params import DEFAULT, Params
-from vitrine.sources.decode import EVENT_COLUMNS, decode_events
-from vitrine.sources.records import RECORD_SCHEMA
+from vitrine.sources.decode import EVENT_COLUMNS, decode_events, decode_partitioned, kind_of_topic
+from vitrine.sources.records import PARTITIONED, RECORD_SCHEMA, read_table_stream
 from vitrine.streaming.state import VersionedState
 from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology, write_batch
 
@@ -192,6 +192,31 @@ def topology_job(
     return topo
 
 
+def partitioned_topology_job(
+    spark: SparkSession, source: str | DataFrame, impression_partitions: int, click_partitions: int, out: str, checkpoint: str,
+    params: Params = DEFAULT, max_files_per_trigger: int | None = 1,
+) -> SnapshotTopology:
+    """:func:`topology_job` over event topics that have several partitions each.
+
+    ``source`` is a folder of record files with ``topic`` and
+    ``kafka_partition``, or a stream of such records.  Each partition's records
+    arrive in offset order; how partitions interleave does not matter.  A row
+    waits until every partition's clock has reached it.
+    """
+    topo = SnapshotTopology(spark, out, f"{checkpoint}/state", params=params,
+                            impression_partitions=impression_partitions, click_partitions=click_partitions)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(kind_of_topic().isNotNull()).persist()
+        write_batch(invalid_records(batch, kind_of_topic(), ["kafka_partition"]), f"{out}/quarantine", batch_id, ("kind",))
+        topo.process(flatten(decode_partitioned(batch), keep=["kafka_partition"]), batch_id)
+        batch.unpersist()
+
+    stream = source if isinstance(source, DataFrame) else read_table_stream(spark, source, PARTITIONED, max_files_per_trigger)
+    run(stream, handle, f"{checkpoint}/stream")
+    return topo
+
+
 def snapshots_from_stage_job(
     spark: SparkSession, flattened_path: str, out: str, checkpoint: str,
     grains: tuple[str, ...], params: Params = DEFAULT, max_files_per_trigger: int | None = None,

@@ -5,12 +5,11 @@ must keep late rows in its totals, so snapshots are maintained in
 ``foreachBatch`` with state tables (:mod:`vitrine.streaming.state`) and the
 same DataFrame operators as the batch jobs.  Each micro-batch:
 
-1. gives its new flattened rows their topic clock, continuing each topic's
-   clock from the state;
-2. releases the rows whose place in the arrival order is settled: an
-   impression once the click clock has reached its topic time, a click once
-   the impression clock has passed it (:meth:`SnapshotTopology.finish`
-   releases the rest when a finite input ends).  Released segments follow one
+1. gives its new flattened rows the clock of their log (a topic partition),
+   continuing each log's clock from the state;
+2. releases the rows whose place in the arrival order is settled: those that no
+   log can precede any more, as its clock has reached or passed their time
+   (:meth:`SnapshotTopology.finish` releases the rest when a finite input ends).  Released segments follow one
    another in arrival order, so the result does not depend on batch sizes;
 3. for each grain, seeds the running scan with the stored totals of the keys
    it touches, recomputes the open windows' values, publishes every window
@@ -27,13 +26,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import columns as C
 from vitrine.operators import snapshots as SN
-from vitrine.operators.order import block_of, with_arrival_rank
+from vitrine.operators.order import TOPIC_PARTITION, block_of, with_arrival_rank
 from vitrine.operators.scan import running
 from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
 from vitrine.params import DEFAULT, Params
@@ -53,28 +52,15 @@ FLAT_SCHEMA = T.StructType(
         T.StructField("click_count", T.LongType()),
     ]
 )
+LOG_SCHEMA = T.StructType(FLAT_SCHEMA.fields + [T.StructField("kafka_partition", T.LongType())])
 HELD_SCHEMA = T.StructType(
-    FLAT_SCHEMA.fields
+    LOG_SCHEMA.fields
     + [
         T.StructField("topic_time", T.TimestampType()),
         T.StructField("kind_order", T.IntegerType()),
         T.StructField("topic_ordinal", T.LongType()),
     ]
 )
-META_SCHEMA = T.StructType(
-    [
-        T.StructField("impression_clock_ms", T.LongType()),
-        T.StructField("click_clock_ms", T.LongType()),
-        T.StructField("impression_rows", T.LongType()),
-        T.StructField("click_rows", T.LongType()),
-        T.StructField("impression_released", T.LongType()),
-        T.StructField("click_released", T.LongType()),
-        T.StructField("clock_ms", T.LongType()),
-        T.StructField("impression_offset", T.LongType()),
-        T.StructField("click_offset", T.LongType()),
-    ]
-)
-
 GRAINS = {"channel": CHANNEL_KEY, "product": PRODUCT_KEY, "seller": SELLER_KEY}
 _KEY_TYPES = {f.name: f.dataType for f in FLAT_SCHEMA.fields}
 
@@ -112,14 +98,14 @@ _SNAPSHOT = "window_start timestamp, window_end timestamp, impression_count long
 # Read schemas of the output tables, so that a table without rows can be read too.
 OUTPUT_SCHEMAS = {
     "flattened": "kind string, kafka_offset long, item_pos int, record_ts timestamp, display_date date, seller_id long, "
-    "product_id long, channel string, impression_count long, click_count long, arrival_rank long",
+    "product_id long, channel string, impression_count long, click_count long, kafka_partition long, arrival_rank long",
     "channel": f"display_date date, seller_id long, product_id long, channel string, {_SNAPSHOT}",
     "product": f"display_date date, product_id long, seller_id long, {_SNAPSHOT}",
     "seller": f"display_date date, seller_id long, {_SNAPSHOT}",
     "alerts": f"display_date date, seller_id long, {_SNAPSHOT}, message string",
     "product_alerts": f"display_date date, product_id long, seller_id long, {_SNAPSHOT}, message string",
     "late_counts": "display_date date, kind string, rows long, late_rows long",
-    "quarantine": "kind string, kafka_offset long, item_pos int, reason string, payload string",
+    "quarantine": "kind string, kafka_offset long, item_pos int, reason string, payload string, kafka_partition long",
 }
 
 
@@ -161,6 +147,8 @@ class SnapshotTopology:
     params: Params = DEFAULT
     write_flattened: bool = True
     alert_grains: tuple[str, ...] = ("seller",)
+    impression_partitions: int = 1
+    click_partitions: int = 1
     _state: VersionedState = field(init=False)
 
     def __post_init__(self):
@@ -174,6 +162,11 @@ class SnapshotTopology:
     def output(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def _logs(self) -> list[str]:
+        """Names of the ordered logs, one per topic partition, in the order that settles equal clock values."""
+        counts = {"impression": self.impression_partitions, "click": self.click_partitions}
+        return [f"{kind}/{n}" for kind, count in counts.items() for n in range(count)]
+
     def last_version(self) -> int | None:
         versions = self._state.versions()
         return versions[-1] if versions else None
@@ -185,37 +178,37 @@ class SnapshotTopology:
         if not final and st.is_closed():
             raise RuntimeError("finish() has ended this job and published its open rows; start a new job for further input")
         v = st.latest_before(batch_id)
-        m = {n: None for n in META_SCHEMA.names} | (st.read_json(v, "meta") or {})
-        seen = {"impression": m["impression_rows"] or 0, "click": m["click_rows"] or 0}
-        done = {"impression": m["impression_released"] or 0, "click": m["click_released"] or 0}
-        clock_before = m["clock_ms"]
-        is_imp = F.col("kind") == "impression"
+        meta = st.read_json(v, "meta") or {"clock_ms": None, "logs": {}}
+        logs = {log: {"clock": None, "rows": 0, "released": 0, "offset": None} | meta["logs"].get(log, {}) for log in self._logs()}
+        log_key = F.concat_ws("/", "kind", "kafka_partition")
+
+        def stored(name: str) -> Column:
+            """Each row's value of its log in the state: one map entry per partition."""
+            return F.try_element_at(F.create_map(*[F.lit(x) for log, m in logs.items() for x in (log, m[name])]), log_key).cast("long")
 
-        # One scan per topic gives both the clock and the position in the topic,
+        # One scan per log gives both the clock and the position in the log,
         # continuing from the stored state.
-        new = self._keep(rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_SCHEMA.fields]))
+        if "kafka_partition" not in rows.columns:
+            rows = rows.withColumn("kafka_partition", F.lit(0))
+        new = self._keep(rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]))
         new = running(
             new,
-            by=["kind"],
+            by=TOPIC_PARTITION,
             order=["kafka_offset", "item_pos"],
             block=block_of(F.col("kafka_offset"), p.offset_block_width),
             maxes={"_tt": F.col("record_ts")},
             sums={"_n": F.lit(1).cast("long")},
         )
-        clock_seed = F.when(is_imp, F.lit(m["impression_clock_ms"])).otherwise(F.lit(m["click_clock_ms"]))
         new = new.select(
-            *FLAT_SCHEMA.names,
-            F.timestamp_millis(F.greatest(C.ts_to_ms("_tt"), clock_seed.cast("long"))).alias("topic_time"),
-            F.when(is_imp, F.lit(0)).otherwise(F.lit(1)).alias("kind_order"),
-            (F.col("_n") + F.when(is_imp, F.lit(seen["impression"])).otherwise(F.lit(seen["click"]))).alias(
-                "topic_ordinal"
-            ),
+            *LOG_SCHEMA.names,
+            F.timestamp_millis(F.greatest(C.ts_to_ms("_tt"), stored("clock"))).alias("topic_time"),
+            F.when(F.col("kind") == "impression", F.lit(0)).otherwise(F.lit(1)).alias("kind_order"),
+            (F.col("_n") + stored("rows")).alias("topic_ordinal"),
         )
         held = self._keep(st.read(v, "held", HELD_SCHEMA).unionByName(new))
-        is_new = F.col("topic_ordinal") > F.when(is_imp, F.lit(seen["impression"])).otherwise(F.lit(seen["click"]))
-        per_kind = {
-            r["kind"]: r
-            for r in held.groupBy("kind")
+        is_new = F.col("topic_ordinal") > stored("rows")
+        per_log = (
+            held.groupBy(log_key.alias("log"))
             .agg(
                 F.max(C.ts_to_ms("topic_time")).alias("clock"),
                 F.max("topic_ordinal").alias("rows"),
@@ -223,56 +216,42 @@ class SnapshotTopology:
                 F.max("kafka_offset").alias("last_offset"),
             )
             .collect()
-        }
-        clocks = {kind: m[f"{kind}_clock_ms"] for kind in seen}
-        offsets = {kind: m[f"{kind}_offset"] for kind in seen}
-        idle = set(seen)
-        for kind, r in per_kind.items():
-            clocks[kind] = _max(clocks[kind], r["clock"])
+        )
+        idle = set(logs)
+        for r in per_log:
+            if r["log"] not in logs:
+                raise RuntimeError(f"records of {r['log']}, a partition that this job was not told of")
+            m = logs[r["log"]]
             if r["first_offset"] is not None:
-                idle.discard(kind)
-                if offsets[kind] is not None and r["first_offset"] <= offsets[kind]:
-                    raise RuntimeError(f"{kind} records arrived out of order: offset {r['first_offset']} after {offsets[kind]}")
-            offsets[kind] = _max(offsets[kind], r["last_offset"])
-            seen[kind] = max(seen[kind], r["rows"])
-        if p.idle_ms is not None and len(idle) == 1:
-            waiting, ahead = sorted(seen, key=lambda kind: kind not in idle)
-            if clocks[ahead] is not None:
-                clocks[waiting] = _max(clocks[waiting], clocks[ahead] - p.idle_ms)
-        imp_clock, clk_clock = clocks["impression"], clocks["click"]
+                idle.discard(r["log"])
+                if m["offset"] is not None and r["first_offset"] <= m["offset"]:
+                    raise RuntimeError(f"{r['log']} records arrived out of order: offset {r['first_offset']} after {m['offset']}")
+            m.update(clock=_max(m["clock"], r["clock"]), offset=_max(m["offset"], r["last_offset"]), rows=max(m["rows"], r["rows"] or 0))
+        if p.idle_ms is not None and len(idle) < len(logs):
+            ahead = max(logs[log]["clock"] for log in set(logs) - idle)
+            for log in idle:
+                logs[log]["clock"] = _max(logs[log]["clock"], ahead - p.idle_ms)
 
         tt = C.ts_to_ms("topic_time")
-        if final:
-            release = F.lit(True)
-        else:
-            imp_ok = F.lit(False) if clk_clock is None else tt <= F.lit(clk_clock)
-            clk_ok = F.lit(False) if imp_clock is None else tt < F.lit(imp_clock)
-            release = F.when(is_imp, imp_ok).otherwise(clk_ok)
+        for log, bound in _settled_until([m["clock"] for m in logs.values()], list(logs)).items():
+            logs[log]["settled"] = bound
+        release = F.lit(True) if final else F.coalesce(tt <= stored("settled"), F.lit(False))
         released = held.where(release)
         still_held = held.where(~release)
 
-        # Released rows of a topic are its next ordinals, so their position among
-        # the released rows is the topic ordinal minus what was released before.
-        released = released.withColumn(
-            "own_ordinal",
-            F.col("topic_ordinal") - F.when(is_imp, F.lit(done["impression"])).otherwise(F.lit(done["click"])),
-        )
-        ranked = with_arrival_rank(released, p).checkpoint(eager=True)
-        stats = {
-            r["kind"]: r
-            for r in ranked.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.max(tt).alias("c")).collect()
-        }
-        released_before = done["impression"] + done["click"]
-        for kind in done:
-            if kind in stats:
-                done[kind] += stats[kind]["n"]
-        clock_after = clock_before
-        for r in stats.values():
-            clock_after = _max(clock_after, r["c"])
+        # Released rows of a log are its next ordinals, so their position among
+        # the released rows is the log's ordinal minus what was released before.
+        released = released.withColumn("own_ordinal", F.col("topic_ordinal") - stored("released"))
+        ranked = with_arrival_rank(released, p, TOPIC_PARTITION).checkpoint(eager=True)
+        released_before = sum(m["released"] for m in logs.values())
+        clock_after = meta["clock_ms"]
+        for r in ranked.groupBy(log_key.alias("log")).agg(F.count(F.lit(1)).alias("n"), F.max(tt).alias("clock")).collect():
+            logs[r["log"]]["released"] += r["n"]
+            clock_after = _max(clock_after, r["clock"])
 
         if self.write_flattened:
             write_batch(
-                ranked.select(*FLAT_SCHEMA.names, (F.col("arrival_rank") + F.lit(released_before)).alias("arrival_rank")),
+                ranked.select(*LOG_SCHEMA.names, (F.col("arrival_rank") + F.lit(released_before)).alias("arrival_rank")),
                 self.output("flattened"),
                 batch_id,
                 ("display_date", "kind"),
@@ -280,9 +259,7 @@ class SnapshotTopology:
         self._grains(ranked, v, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
-        meta_row = (imp_clock, clk_clock, seen["impression"], seen["click"], done["impression"], done["click"], clock_after,
-                    offsets["impression"], offsets["click"])
-        st.write_json(batch_id, "meta", dict(zip(META_SCHEMA.names, meta_row)))
+        st.write_json(batch_id, "meta", {"clock_ms": clock_after, "logs": logs})
         st.commit(batch_id)
 
     def _grains(self, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
@@ -427,6 +404,20 @@ class SnapshotTopology:
         return read_output(self.spark, self.out, name)
 
 
+def _settled_until(clocks: list[int | None], logs: list[str]) -> dict[str, int | None]:
+    """For each log the largest time whose place is settled; None while another log has no clock.
+
+    The next row of another log is no earlier than that log's clock, and at equal times the earlier log goes first.
+    """
+    far = 2**62
+    known = [-far if c is None else c for c in clocks]
+    bounds = {}
+    for i, log in enumerate(logs):
+        bound = min([c - 1 for c in known[:i]] + known[i + 1 :], default=far)
+        bounds[log] = None if bound <= -far else bound
+    return bounds
+
+
 def _max(a, b):
     if a is None:
         return b
