@@ -72,3 +72,14 @@ def test_hot_products_come_from_one_scan_and_one_sketch_per_day(spark, sf001):
 def test_empty_archive_gives_empty_totals(spark, sf001, tmp_path):
     read_table(spark, sf001, "event_archive").limit(0).write.parquet(str(tmp_path / "event_archive.parquet"))
     assert backfill.archive_backfill(spark, str(tmp_path)).count() == 0
+
+
+def test_kafka_rows_keep_their_partition(spark):
+    from vitrine.sources.records import PARTITIONED_RECORD_SCHEMA, from_kafka_partitions
+
+    # A made-up row in the shape of Spark's Kafka source.
+    rows = spark.sql("""SELECT CAST(NULL AS BINARY) AS key, CAST('{}' AS BINARY) AS value, 'click-topic' AS topic,
+                        2 AS partition, 7L AS offset, TIMESTAMP '2026-06-01' AS timestamp, 0 AS timestampType""")
+    records = from_kafka_partitions(rows)
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in PARTITIONED_RECORD_SCHEMA]
+    assert records.select("kafka_partition", "kafka_offset", "payload").first() == (2, 7, "{}")

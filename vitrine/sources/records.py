@@ -67,17 +67,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism.
+    """Redistribute rows over as many partitions as the session setting ``vitrine.input.partitions`` says.
 
-    A topic dump in one large Parquet row group is read by a single task; the
-    JSON decoding that follows is the costliest step, so such inputs are
-    redistributed round-robin first.  Inputs that already have enough splits
-    are left alone (no shuffle).
+    For topic dumps in one large Parquet row group, which a single task would
+    read and decode.  Without the setting rows stay where they are read.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
+    n = df.sparkSession.conf.get("vitrine.input.partitions", None)
+    return df.repartition(int(n)) if n else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +107,15 @@ def from_kafka(kafka_rows: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def from_kafka_partitions(kafka_rows: DataFrame) -> DataFrame:
+    """Turn rows of Spark's Kafka source into records of topics with several partitions."""
+    return kafka_rows.select(
+        "topic",
+        F.col("partition").cast("long").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("payload"),
+    )
