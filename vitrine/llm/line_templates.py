@@ -10,6 +10,8 @@ differ in one run only.
 
 A template that occurs in `min_docs` documents or more is boilerplate: its lines
 stay in the document with the smallest doc_id and are dropped everywhere else.
+For a long line two documents that share its exact template, without an open run,
+are enough: so many equal words do not meet by chance.
 """
 
 from __future__ import annotations
@@ -28,12 +30,17 @@ LEADING_TOKENS = 2
 FIELDS = 4
 # Lines with fewer tokens have only their exact template: a field would leave too little of them.
 FIELD_TOKENS = 8
+# Lines with this many tokens or more are copies as soon as two documents share their exact template.
+LONG_TOKENS = 50
 # Anchored at a token's start and without backtracking, so each token is read once.
 _VARIABLE = re.compile(rb"(?<![^ ])[^ 0-9]*+[0-9][^ ]*")
 
 
 def templates(line: bytes) -> list[int]:
-    """Ids of the line's templates, the one without an open run first; none for a blank line."""
+    """Ids of the line's templates, the one without an open run first; none for a blank line.
+
+    An id is odd if it is the exact template of a long line, and even otherwise.
+    """
     plain = _VARIABLE.sub(b"<*>", b" ".join(line.split()))
     if not plain:
         return []
@@ -46,7 +53,10 @@ def templates(line: bytes) -> list[int]:
         runs = [b" ".join(rest[a:b]) for a, b in zip(edges, edges[1:])]
         path = b"%d %s" % (count, b" ".join(tokens[:LEADING_TOKENS]))
         found += [b"%s %d< %s" % (path, k, b" ".join(runs[:k] + runs[k + 1 :])) for k in range(FIELDS)]
-    return [xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in found]
+    ids = [(xxhash.xxh3_64_intdigest(t) & ~1) - (1 << 63) for t in found]
+    if count >= LONG_TOKENS:
+        ids[0] += 1
+    return ids
 
 
 def _lines(text: str | None) -> list[str]:
@@ -63,7 +73,8 @@ def recurring_templates(docs: DataFrame, min_docs: int) -> DataFrame:
 
     parsed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(parse, "doc_id long, found array<long>")
     lines = saved(parsed.where("doc_id is not null").select("doc_id", F.explode("found").alias("template")))
-    common = lines.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_docs)
+    enough = F.when(F.col("template").bitwiseAND(1) == 1, min(min_docs, 2)).otherwise(min_docs)
+    common = lines.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= enough)
     return (
         lines.join(common, "template").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("template").alias("drop"))
     )
