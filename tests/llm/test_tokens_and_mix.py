@@ -102,6 +102,16 @@ def test_mix_meets_capped_targets(docs, no_docs, rows):
     assert again == {k: r.times for k, r in found.items()}
 
 
+def test_sampling_goes_on_behind_documents_that_do_not_fit(spark):
+    sizes = {k: 1_000 if k % 50 == 0 else 10 for k in range(500)}
+    rows = [(k, "w " * n, "a") for k, n in sizes.items()] + [(1_000, "w " * 14_815, "b")]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, source string")
+    for seed in (1, 2):
+        found = mixing.mix(docs, [2, 1], 3, seed).where("doc_id < 1000").collect()
+        assert abs(sum(r.times * r.size for r in found) - found[0].target) <= 20
+        assert len({(r.doc_id, r.times) for r in found}) == len(sizes)
+
+
 def test_text_counts():
     window = " ".join("abcdefgh")
     text = f"{window} x {window}\n# one\n\n# one\n \n"

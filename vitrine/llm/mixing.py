@@ -16,10 +16,8 @@ from pyspark.sql.window import Window
 from vitrine.llm.tables import numbered, saved
 
 WORDS = r"[^\x20\x09-\x0D]+"
-# Slots of the seeded order in which a source's documents are sampled.
-SLOTS = 4_096
-# Documents that may top up a source's sample.
-TOP_UPS = 5
+# The highest bits of a document's draw name its slot in the seeded order: 4,096 slots a source.
+SLOT_SHIFT = 52
 
 
 def source_targets(sources: DataFrame, weights: list[int], max_epochs: int) -> DataFrame:
@@ -46,10 +44,11 @@ def mix(
 ) -> DataFrame:
     """(doc_id, size, source_size, target, times) for every row: how often the mix repeats it.
 
-    Size is the number of words (null text: 0).  Sampling orders a source's
-    documents by a seeded hash of doc_id, so reruns agree, and stops before it
-    overshoots; the largest documents that still fit then fill the gap.  Rows
-    repeated in the input are drawn alike.  An empty table gives no rows.
+    Size is the number of words (null text: 0).  Sampling goes through a source's
+    documents in the order of a seeded hash of doc_id, so reruns agree, and
+    passes over each that no longer fits.  The smallest document left may then
+    overshoot if that brings the source closer to its target.  Rows repeated in
+    the input are drawn alike.  An empty table gives no rows.
     """
     key = F.xxhash64("source", F.col("source").isNull())
     draw = F.xxhash64("doc_id", "size", F.lit(seed))
@@ -59,9 +58,7 @@ def mix(
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         )
-        # `code` orders documents by size and then by their draw.
-        .select("doc_id", "source", "size", key.alias("key"), F.pmod(draw, F.lit(SLOTS)).alias("slot"), draw.alias("draw"))
-        .withColumn("code", F.shiftleft("size", 31) + F.shiftrightunsigned("draw", 33))
+        .select("doc_id", "source", "size", key.alias("key"), draw.alias("draw"), F.shiftright(draw, SLOT_SHIFT).alias("slot"))
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     # Whole repetitions first; what remains of the target is the gap that sampled documents fill.
@@ -70,39 +67,56 @@ def mix(
         targets.withColumn("whole", F.least(whole, F.lit(max_epochs)).cast("long"))
         .select("source_size", "target", "whole", (F.col("target") - F.col("whole") * F.col("source_size")).alias("gap"), key.alias("key"))
     )
-    # A slot's total says how much the earlier slots take; rows are put in order within a slot only.
-    fitting = F.when(F.col("size") <= F.col("gap"), F.col("size")).otherwise(0)
-    rows = sized.join(targets, "key").withColumn("fitting", fitting).repartition("key", "slot")  # a large source spreads over its slots
-    slots = rows.groupBy("key", "slot").agg(F.sum("fitting").alias("slot_size"))
-    earlier = Window.partitionBy("key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.select("key", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("key", "slot").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    reach = F.col("before") + F.sum("fitting").over(inside)
+    # A large source spreads over its slots.  Repeated rows have one draw; `weight` is their size together.
+    alike = Window.partitionBy("key", "slot", "draw")
     rows = saved(
-        rows.join(slots, ["key", "slot"])
-        .withColumn("drawn", (F.col("fitting") > 0) & (reach <= F.col("gap")))
-        .select("doc_id", "size", "source_size", "target", "whole", "gap", "key", "code", "drawn")
+        sized.drop("source").join(targets, "key").repartition("key", "slot").withColumn("weight", F.sum("size").over(alike))
     )
-    taken = rows.groupBy("key").agg(F.first("gap").alias("gap"), F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("taken"))
-    left = saved(taken.select("key", (F.col("gap") - F.col("taken")).alias("left"), F.lit(2**63 - 1).alias("last"), F.array().cast("array<long>").alias("extra")))
-    spare = rows.where("not drawn and size > 0").select("key", "code", "size")
-    for turn in range(TOP_UPS + 1):
-        if turn < TOP_UPS:
-            best = spare.join(left, "key").where("size <= left and code < last").groupBy("key").agg(F.max("code").alias("pick"))
-        else:  # nothing fits any more: the smallest document may overshoot if that brings the mix closer
-            best = spare.join(left, "key").where("size > left and size < 2 * left").groupBy("key").agg(F.min("code").alias("pick"))
-        left = saved(
-            left.join(best, "key", "left").select(
+    limits = _sample_limits(rows.where("size > 0").select("key", "slot", "draw", "size", "weight"), targets.select("key", "gap"))
+    most = F.array_max(F.filter("limits", lambda x: x["start"] <= F.col("draw")))["most"]
+    rows = saved(rows.join(limits, "key").withColumn("drawn", (F.col("size") > 0) & (F.col("weight") <= most)).drop("limits"))
+    left = F.first("gap") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
+    left = rows.groupBy("key").agg(left.alias("left"))
+    # Nothing fits any more: the smallest document may overshoot if that brings the mix closer.
+    spare = rows.where("not drawn and size > 0").select("key", "weight", "draw").join(left, "key")
+    last = spare.where("weight > left and weight < 2 * left").groupBy("key").agg(F.min(F.struct("weight", "draw"))["draw"].alias("last"))
+    once_more = F.col("drawn") | ((F.col("size") > 0) & F.col("draw").eqNullSafe(F.col("last")))
+    return rows.join(last, "key", "left").select(
+        "doc_id", "size", "source_size", "target", (F.col("whole") + once_more.cast("long")).alias("times")
+    )
+
+
+def _sample_limits(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """(key, limits): from the draw `start` on, a source takes the documents of at most `most` words.
+
+    Each turn takes what fits up to the first document that would overshoot, and
+    goes on behind it with what is left, until a source has no such document.
+    The room left shrinks by a constant factor a turn on average.
+    """
+    limit = lambda start, most: F.struct(start.cast("long").alias("start"), most.cast("double").alias("most"))
+    state = saved(gaps.select("key", F.array(limit(F.lit(-(2**63)), F.col("gap"))).alias("limits"), F.lit(True).alias("more")))
+    while not state.where("more").isEmpty():
+        now = state.where("more").select("key", F.element_at("limits", -1).alias("now")).select("key", "now.*")
+        # Slot totals find the slot where a source overshoots; only that slot's rows are put in order.
+        slots = rows.join(now, "key").where("draw >= start and weight <= most").groupBy("key", "slot", "start", "most").agg(F.sum("size").alias("sum"))
+        slots = slots.withColumn("reach", F.sum("sum").over(Window.partitionBy("key").orderBy("slot"))).where("reach > most")
+        first = slots.groupBy("key", "start", "most").agg(F.min("slot").alias("slot"), F.min(F.col("reach") - F.col("sum")).alias("before"))
+        inside = rows.join(first, ["key", "slot"]).where("draw >= start and weight <= most")
+        reach = F.col("before") + F.sum("size").over(Window.partitionBy("key").orderBy("draw"))
+        over = F.col("reach") > F.col("most")
+        passed = inside.withColumn("reach", reach).groupBy("key", "most").agg(
+            F.min(F.when(over, F.col("draw"))).alias("start"),
+            F.coalesce(F.max(F.when(~over, F.col("reach"))), F.first("before")).alias("taken"),
+        )
+        passed = passed.select("key", limit(F.col("start"), F.col("most") - F.col("taken")).alias("next"))
+        state = saved(
+            state.join(passed, "key", "left").select(
                 "key",
-                (F.col("left") - F.coalesce(F.shiftright("pick", 31), F.lit(0))).alias("left"),
-                F.coalesce("pick", "last").alias("last"),
-                F.when(F.col("pick").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("pick"))).alias("extra"),
+                F.when(F.col("next").isNull(), F.col("limits")).otherwise(F.array_append("limits", F.col("next"))).alias("limits"),
+                F.col("next").isNotNull().alias("more"),
             )
         )
-    once_more = F.col("drawn") | F.array_contains("extra", F.col("code"))
-    return rows.join(left.select("key", "extra"), "key").select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + once_more.cast("long")).alias("times")
-    )
+    return state.select("key", "limits")
 
 
 def mixed_documents(docs: DataFrame, weights: list[int], max_epochs: int, seed: int) -> DataFrame:
