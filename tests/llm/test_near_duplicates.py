@@ -1,7 +1,9 @@
+import random
+
 import numpy as np
 import xxhash
 
-from made_up import groups
+from made_up import groups, words
 from vitrine.llm import simhash, tables, vector_dedup
 
 
@@ -87,3 +89,13 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98).count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_doc_id(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))
+    rows = [(7, a), (7, a), (3, a), (None, b), (None, b), (3, c), (9, c), (9, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.one_per_group(docs, 3, 3).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (None, b), (3, c), (9, d)], key=str)
+    assert simhash.one_per_group(docs.limit(0), 3, 3).count() == 0

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import buckets, connected_groups, saved
+from vitrine.plans.inputs import work_path
 
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, dtype=np.uint64)
 # Fingerprints of one group that are compared with each other in one tile.
@@ -152,7 +153,15 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The rows of `docs` whose doc_id stands for its group of near duplicates; rows without a doc_id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by a number of their own, so rows that repeat a doc_id
+    or have none are judged by their texts like all others.
+    """
+    path = work_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # stored, as a second run may number rows anew
+    rows = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")  # rows without a doc_id come last
+    groups = near_duplicate_groups(rows.select(key.alias("key"), "text"), shingle_words, max_bits, doc_id="key")
+    copies = groups.where("doc_id != component_id").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
