@@ -100,3 +100,15 @@ def test_a_long_line_is_dropped_from_its_second_document_on(spark):
     assert found == {1: (rows[0][1], 0), 2: (f"{own[1]}\n{short}", 1)}
     alike = {r.doc_id: r.n_dropped for r in line_templates.without_recurring_lines(docs.where("doc_id != 2"), 3).collect()}
     assert alike == {1: 0, 3: 0}
+
+
+def test_nearly_every_repeated_passage_of_fifty_words_is_found():
+    rng = random.Random(12)
+    found = 0
+    for _ in range(1_000):
+        passage = " ".join(words(rng, 50))
+        a, b = (f"{' '.join(words(rng, 20))} {passage} {' '.join(words(rng, 20))}".encode() for _ in range(2))
+        seen = set(chunk_dedup.chunk_digests(a, chunk_dedup.chunk_ends(a)))
+        ends = chunk_dedup.chunk_ends(b)
+        found += bool(chunk_dedup.repeated_spans(chunk_dedup.chunk_digests(b, ends), ends, seen, 80))
+    assert found >= 995

@@ -1,7 +1,7 @@
 """Removing repeated passages by content-defined chunking.
 
 A gear hash rolls over a text's bytes; a chunk ends wherever the hash of the last
-32 bytes falls below a bound.  Chunk ends depend on nearby bytes only, so an
+16 bytes falls below a bound.  Chunk ends depend on nearby bytes only, so an
 insertion shifts the chunks behind it without changing them.  Chunks are
 compared over all documents by digest.  The document with the smallest doc_id
 keeps a chunk, later ones lose it, and so does a later place in the same
@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.plans.inputs import work_path
-
-MEAN_CHUNK = 40
+# Short, so that a repeated passage of 50 words still has a long run of whole chunks behind its edges.
+MEAN_CHUNK = 16
 GEAR = np.random.default_rng(256).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -32,7 +31,7 @@ def chunk_ends(data: bytes) -> np.ndarray:
         return np.zeros(0, np.int64)
     # gear[i] = sum of GEAR[byte i-k] << k, built by doubling the number of summed bytes
     gear = GEAR[np.frombuffer(data, np.uint8)]
-    for shift in (1, 2, 4, 8, 16):
+    for shift in (1, 2, 4, 8):
         gear[shift:] = gear[shift:] + (gear[:-shift] << np.uint32(shift))
     ends = np.flatnonzero(gear < np.uint32(2**32 // MEAN_CHUNK)) + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
@@ -68,7 +67,6 @@ def without_repeated_chunks(docs: DataFrame, min_bytes: int, doc_id: str = "doc_
     removal cuts a character in two, the stray bytes are dropped from text;
     the digest is that of the remaining bytes.
     """
-    spark = docs.sparkSession
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +79,8 @@ def without_repeated_chunks(docs: DataFrame, min_bytes: int, doc_id: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(places, values)], ["doc_id", "chunks"])
 
     wanted = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    path = work_path(spark, "chunks")
-    wanted.where("doc_id is not null").mapInArrow(chunk, "doc_id long, chunks array<long>").write.parquet(path)
-    chunks = spark.read.schema("doc_id long, chunks array<long>").parquet(path).select("doc_id", F.explode("chunks").alias("chunk"))
+    # Texts are chunked once for each use below: stored digests would take half the texts' size on disk.
+    chunks = wanted.where("doc_id is not null").mapInArrow(chunk, "doc_id long, chunks array<long>").select("doc_id", F.explode("chunks").alias("chunk"))
     first = chunks.groupBy("chunk").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     seen = chunks.join(first.select("chunk", "first"), "chunk").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("chunk").alias("seen"))
 
