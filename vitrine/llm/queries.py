@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chunk_dedup, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
+from vitrine.llm import chunk_dedup, hash_tree, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
 from vitrine.plans.inputs import work_path
 
 SHINGLE_WORDS = 3
@@ -102,3 +102,19 @@ def repeated_chunk_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its bytes that lie in a repeated string of 200 bytes."""
     return repeated_bytes.without_repeated_strings(_documents(spark, data_dir), REPEATED_STRING).drop("kept")
+
+
+def row_hash_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the root of a hash tree by language.
+
+    To show that a changed row is found out, a seventh of the rows is checked as if `n_chars` had grown by one.
+    """
+    docs = _documents(spark, data_dir)
+
+    def leaf(n_chars: Column) -> Column:
+        return hash_tree.digest(*map(hash_tree.field, (F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = F.when(changed, leaf(F.col("n_chars") + 1)).otherwise(leaf(F.col("n_chars")))
+    proved = hash_tree.verified_rows(docs, leaf(F.col("n_chars")), claimed, "lang", "doc_id")
+    return proved.withColumn("proof_sha256", F.sha2("proof", 256)).drop("proof")
