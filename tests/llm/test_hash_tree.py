@@ -66,7 +66,8 @@ def test_proofs_equal_a_plain_tree(spark, sizes):
     rows += rows[:1] * 2
     docs = spark.createDataFrame(rows, "id long, grp string, value string, claimed string").repartition(3)
     leaf = lambda c: hash_tree.digest(hash_tree.field(F.col("id")), hash_tree.field(F.col(c)))
-    found = hash_tree.verified_rows(docs, leaf("value"), leaf("claimed"), "grp", "id").collect()
+    found = hash_tree.verified_rows(docs, leaf("value"), leaf("claimed"), "grp", "id")
+    found = found.withColumns({c: hash_tree.as_text(F.col(c)) for c in ("leaf", "subroot", "root", "proof", "folded_root")}).collect()
     want = sorted(expected(rows), key=str)
     # Rows that tie in every hashed field are one leaf twice; what was claimed for either may stand first.
     assert sorted((tuple(r)[:5] for r in found), key=str) == [w[:5] for w in want]
@@ -79,4 +80,4 @@ def test_proofs_equal_a_plain_tree(spark, sizes):
 
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "id long, grp string, value string")
-    assert hash_tree.verified_rows(docs, F.lit("a"), F.lit("a"), "grp", "id").count() == 0
+    assert hash_tree.verified_rows(docs, F.lit(b"a"), F.lit(b"a"), "grp", "id").count() == 0

@@ -28,21 +28,28 @@ RUN = 4_096
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 NODES = (
-    "level int, tree long, idx long, run long, top boolean, digest string, "
-    "met array<struct<before: boolean, digest: binary>>, parent_tree long, parent_idx long"
+    "level int, tree long, idx long, run long, top boolean, digest binary, "
+    "met binary, partners int, before int, rise int, parent_tree long, parent_idx long"
 )
 
-CLIMB = """
-with recursive climb (row_no, claimed, leaf, level, run, tree, idx, subroot, proof, folded) as (
-  select c.row_no, c.claimed, c.leaf, 0, c.row_no div {run}, n.parent_tree, n.parent_idx, cast(null as string),
-         {proof_start}, {fold_start}
-  from {claims} c join {nodes} n on n.level = 0 and n.tree + n.idx = c.row_no
+# `met` holds the digests that a node meets on its way to the parent row, one after the other; bit k of `partners`
+# says whether there is one at level k, and bit k of `before` whether it stands on the left.
+FOLD = """aggregate(if(n.rise = 0, array(), sequence(0, n.rise - 1)), {start}, (h, k) ->
+    unhex(sha2(if((shiftright(n.partners, k) & 1) = 0, lower(hex(h)),
+        if((shiftright(n.before, k) & 1) = 1,
+           lower(hex(concat(substring(n.met, 1 + 32 * bit_count(n.partners & (shiftleft(1, k) - 1)), 32), h))),
+           lower(hex(concat(h, substring(n.met, 1 + 32 * bit_count(n.partners & (shiftleft(1, k) - 1)), 32)))))), 256)))"""
+
+CLIMB = f"""
+with recursive climb (row_no, key, leaf, level, tree, idx, subroot, proof, folded) as (
+  select c.row_no, c.key, c.leaf, 0, n.parent_tree, n.parent_idx, cast(null as binary), n.met, {FOLD.replace("{start}", "c.claimed")}
+  from {{claims}} c join {{nodes}} n on n.level = 0 and n.tree + n.idx = c.row_no
   union all
-  select c.row_no, c.claimed, c.leaf, n.level, c.run, n.parent_tree, n.parent_idx, if(n.top, coalesce(c.subroot, n.digest), null),
-         {proof_step}, {fold_step}
-  from climb c join {nodes} n on n.level = c.level + 1 and n.run = c.run and n.tree = c.tree and n.idx = c.idx
+  select c.row_no, c.key, c.leaf, n.level, n.parent_tree, n.parent_idx, if(n.top, coalesce(c.subroot, n.digest), null),
+         concat(c.proof, n.met), {FOLD.replace("{start}", "c.folded")}
+  from climb c join {{nodes}} n on n.level = c.level + 1 and n.run = c.row_no div {RUN} and n.tree = c.tree and n.idx = c.idx
 )
-select row_no, subroot, lower(hex(proof)) as proof, folded from climb where level = {last}
+select key, leaf, subroot, proof, folded from climb where level = {{last}}
 """
 
 
@@ -53,8 +60,13 @@ def field(value: Column) -> Column:
 
 
 def digest(*parts: Column) -> Column:
-    """Lowercase hex SHA-256 of the parts put together."""
-    return F.sha2(F.concat(*parts).cast("binary"), 256)
+    """SHA-256 of the parts put together, as 32 bytes."""
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
+def as_text(value: Column) -> Column:
+    """Lowercase hex text of bytes; digests are hashed in this form."""
+    return F.lower(F.hex(value))
 
 
 @dataclass
@@ -63,7 +75,7 @@ class HashTree:
 
     path: str
     last_level: int
-    root: str | None
+    root: bytes | None
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(NODES).parquet(self.path)
@@ -103,7 +115,7 @@ def _joined(nodes: DataFrame) -> DataFrame:
         "levels",
         F.expr("""aggregate(if(rise = 0, array(), sequence(1, rise)), array(transform(members, m -> m.digest)),
             (levels, k) -> concat(levels, array(transform(sequence(0, size(element_at(levels, -1)) - 1, 2),
-                i -> sha2(concat(element_at(levels, -1)[i], coalesce(get(element_at(levels, -1), i + 1), '')), 256)))))"""),
+                i -> unhex(sha2(lower(hex(concat(element_at(levels, -1)[i], coalesce(get(element_at(levels, -1), i + 1), x'')))), 256))))))"""),
     )
 
 
@@ -112,13 +124,14 @@ def build(leaves: DataFrame, group: str, path: str) -> HashTree:
     spark = leaves.sparkSession
     nodes = saved(_with_trees(leaves, group))
     level, top = 0, False
+    steps = "if(rise = 0, array(), sequence(0, rise - 1))"
     while True:
         blocks = saved(_joined(nodes))
         rows = blocks.select("into", "block", "rise", "levels", F.posexplode("members").alias("at", "m")).select(
             F.lit(level).alias("level"), "m.tree", "m.idx", F.lit(top).alias("top"), "m.digest",
-            F.expr("""transform(if(rise = 0, array(), sequence(0, rise - 1)), k -> struct(
-                (shiftright(at, k) & 1) = 1 as before, unhex(get(levels[k], shiftright(at, k) ^ 1)) as digest))""").alias("met"),
-            F.col("into").alias("parent_tree"), F.col("block").alias("parent_idx"), "m.low", "m.high",
+            F.expr(f"aggregate({steps}, x'', (met, k) -> concat(met, coalesce(get(levels[k], shiftright(at, k) ^ 1), x'')))").alias("met"),
+            F.expr(f"aggregate({steps}, 0, (bits, k) -> bits + if(get(levels[k], shiftright(at, k) ^ 1) is null, 0, shiftleft(1, k)))").alias("partners"),
+            F.col("at").alias("before"), "rise", F.col("into").alias("parent_tree"), F.col("block").alias("parent_idx"), "m.low", "m.high",
         )
         runs = F.explode(F.expr(f"sequence(low div {RUN}, high div {RUN})")) if level else F.expr(f"low div {RUN}")
         rows.withColumn("run", runs).drop("low", "high").write.mode("append").parquet(path)
@@ -141,42 +154,36 @@ def build(leaves: DataFrame, group: str, path: str) -> HashTree:
         level += 1
 
 
-def climb(tree: HashTree, claims: DataFrame) -> DataFrame:
-    """(row_no, subroot, proof, folded) for `claims(row_no, leaf, claimed)`.
+def climb(tree: HashTree, claims: DataFrame, path: str) -> DataFrame:
+    """(key, leaf, subroot, proof, folded) for `claims(row_no, key, leaf, claimed)`, stored under `path`.
 
-    `proof` is the hex text of all digests met on the way up, `folded` the root that follows from the digest
-    `claimed` and the proof.
+    `proof` holds all digests met on the way up, `folded` is the root that follows from the digest `claimed` and the proof.
     """
     spark = claims.sparkSession
-    proof = "unhex(array_join(transform(n.met, m -> coalesce(hex(m.digest), '')), ''))"
-    fold = """aggregate(n.met, {0}, (h, m) -> sha2(concat(if(m.before, lower(hex(m.digest)), ''), h,
-        if(m.before or m.digest is null, '', lower(hex(m.digest)))), 256))"""
-    query = CLIMB
-    for name, value in {
-        "run": str(RUN), "last": str(tree.last_level), "proof_start": proof, "fold_start": fold.format("c.claimed"),
-        "proof_step": f"concat(c.proof, {proof})", "fold_step": fold.format("c.folded"),
-    }.items():
-        query = query.replace("{" + name + "}", value)
     before = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # the climb has a row for every leaf and level
     try:
-        return saved(spark.sql(query, claims=claims, nodes=tree.nodes(spark)))
+        found = spark.sql(CLIMB.replace("{last}", str(tree.last_level)), claims=claims, nodes=tree.nodes(spark))
+        found.write.parquet(path)
     finally:
         spark.conf.set(ROW_LIMIT, before)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def verified_rows(docs: DataFrame, leaf: Column, claimed: Column, group: str, key: str) -> DataFrame:
     """Every row with its leaf, subroot, root and proof, and the root that its claimed leaf leads to.
 
-    `leaf` digests a row as it was stored and `claimed` as it is found now.  Rows of a group ascend by `key`, ties by
-    leaf; a null group is a group of its own and null keys come first.  Repeated rows are leaves of their own, and an
-    empty table gives no rows.
+    `leaf` digests a row as it was stored and `claimed` as it is found now (null: unchanged).  Rows of a group ascend by
+    `key`, ties by leaf; a null group is a group of its own and null keys come first.  Repeated rows are leaves of their
+    own, and an empty table gives no rows.  Digests are bytes; other columns of `docs` do not matter.
     """
-    rows = docs.select(F.col(group).alias("_group"), F.col(key).alias("_key"), leaf.alias("leaf"), claimed.alias("claimed"))
-    leaves = saved(leaves_in_order(rows, "_group", "_key", "leaf"))
-    tree = build(leaves, "_group", f"{work_path(docs.sparkSession, 'hash-tree')}/nodes")
-    up = climb(tree, leaves.select("row_no", "leaf", "claimed"))
-    return leaves.join(up, "row_no").select(
-        F.col("_key").alias(key), "leaf", "subroot", F.lit(tree.root).alias("root"), "proof", F.col("folded").alias("folded_root"),
-        (F.col("folded") == F.lit(tree.root)).alias("verified"),
+    folder = work_path(docs.sparkSession, "hash-tree")
+    rows = docs.select(F.col(group).alias("_group"), F.col(key).alias("key"), leaf.alias("leaf"), claimed.alias("claimed"))
+    leaves = leaves_in_order(rows, "_group", "key", "leaf")
+    tree = build(leaves, "_group", f"{folder}/nodes")
+    up = climb(tree, leaves.select("row_no", "key", "leaf", F.coalesce("claimed", "leaf").alias("claimed")), f"{folder}/proofs")
+    root = F.lit(tree.root).cast("binary")
+    return up.select(
+        F.col("key").alias(key), "leaf", "subroot", root.alias("root"), "proof", F.col("folded").alias("folded_root"),
+        (F.col("folded") == root).alias("verified"),
     )

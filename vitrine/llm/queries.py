@@ -115,6 +115,6 @@ def row_hash_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         return hash_tree.digest(*map(hash_tree.field, (F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))))
 
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    claimed = F.when(changed, leaf(F.col("n_chars") + 1)).otherwise(leaf(F.col("n_chars")))
-    proved = hash_tree.verified_rows(docs, leaf(F.col("n_chars")), claimed, "lang", "doc_id")
-    return proved.withColumn("proof_sha256", F.sha2("proof", 256)).drop("proof")
+    proved = hash_tree.verified_rows(docs, leaf(F.col("n_chars")), F.when(changed, leaf(F.col("n_chars") + 1)), "lang", "doc_id")
+    text = {c: hash_tree.as_text(F.col(c)) for c in ("leaf", "subroot", "root", "folded_root")}
+    return proved.withColumns(text | {"proof_sha256": F.sha2(hash_tree.as_text(F.col("proof")), 256)}).drop("proof")
