@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chunk_dedup, hash_tree, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
+from vitrine.llm import alignment, chunk_dedup, hash_tree, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
 from vitrine.plans.inputs import work_path
 
 SHINGLE_WORDS = 3
@@ -118,3 +118,9 @@ def row_hash_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     proved = hash_tree.verified_rows(docs, leaf(F.col("n_chars")), F.when(changed, leaf(F.col("n_chars") + 1)), "lang", "doc_id")
     text = {c: hash_tree.as_text(F.col(c)) for c in ("leaf", "subroot", "root", "folded_root")}
     return proved.withColumns(text | {"proof_sha256": F.sha2(hash_tree.as_text(F.col("proof")), 256)}).drop("proof")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how common its linked ids are."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.aligned(_documents(spark, data_dir), *files, hashed=True).withColumnRenamed("groups", "groups_sha256")
