@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import alignment, chunk_dedup, hash_tree, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, token_files, vector_dedup
+from vitrine.llm import alignment, chunk_dedup, hash_tree, line_templates, mixing, packing, quality_model, quality_rules, repeated_bytes, simhash, subword_model, token_files, vector_dedup
 from vitrine.plans.inputs import work_path
 
 SHINGLE_WORDS = 3
@@ -124,3 +124,12 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document, and how common its linked ids are."""
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     return alignment.aligned(_documents(spark, data_dir), *files, hashed=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out from training."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored, tokens = subword_model.scored(docs, ~held_out, tokenizer_path("piece_bpe_32k.model"))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
