@@ -16,13 +16,14 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_blocks import by_block, packed, text_blocks, unpacked
+from vitrine.llm.text_blocks import ROWS_AT_ONCE, by_block, packed, text_blocks, unpacked
 from vitrine.llm.tokens import _byte_characters, encoder
 from vitrine.plans.inputs import work_path
 
@@ -72,21 +73,20 @@ class Aligner:
         self.stored = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        a_ids = [np.frombuffer(ids, "<u4") for ids in self.a.encode(pieces)]
+        a_ids = [np.frombuffer(ids, "<u4") for ids in self.a.encode_pieces(pieces)]
         found = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        b_ids = [np.array(ids or [self.space], np.int64) for ids in found]  # nothing is put before an empty text
-        same = []
-        for piece, a, b in zip(pieces, a_ids, b_ids):
-            data = piece.encode()
-            fits = b"".join([self.a_bytes[i] for i in a.tolist()]) == data == b"".join([self.b_bytes[i] for i in b.tolist()])
-            same.append(fits)
-            if not fits:
-                self.known[piece] = None
-        pieces, a_ids, b_ids = ([x for x, fits in zip(side, same) if fits] for side in (pieces, a_ids, b_ids))
+        b_ids = [ids or [self.space] for ids in found]  # nothing is put before an empty text
+        same = [
+            b"".join(map(self.a_bytes.__getitem__, a.tolist())) == piece.encode() == b"".join(map(self.b_bytes.__getitem__, b))
+            for piece, a, b in zip(pieces, a_ids, b_ids)
+        ]
+        if not all(same):
+            self.known.update((piece, None) for piece, fits in zip(pieces, same) if not fits)
+            pieces, a_ids, b_ids = ([x for x, fits in zip(side, same) if fits] for side in (pieces, a_ids, b_ids))
         if not pieces:
             return
-        n_a, n_b = (np.array([len(i) for i in side]) for side in (a_ids, b_ids))
-        a, b = np.concatenate(a_ids).astype(np.int64), np.concatenate(b_ids)
+        n_a, n_b = (np.array(list(map(len, side))) for side in (a_ids, b_ids))
+        a, b = np.concatenate(a_ids).astype(np.int64), np.array(list(chain.from_iterable(b_ids)), np.int64)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         a_group, b_group = groups_of(a_end - self.a_size[a], a_end, b_end - self.b_size[b], b_end)
         a_last, b_last = (np.append(group[1:] != group[:-1], True) for group in (a_group, b_group))
@@ -107,27 +107,36 @@ class Aligner:
             self.stored += len(text) + len(piece) + 200
             first, first_group = last, last_group
 
-    def align(self, text: str | None) -> tuple[str, np.ndarray, int, int]:
-        """(groups as text, linked ids, number of A tokens, number of B tokens) of a whole text."""
-        nothing = "", np.zeros(0, np.int64), 0, 0
-        if not text:
-            return nothing
-        text = " " + text
-        pieces = _CUT.split(text) if "  " in text or "\0" in text else text.replace(" ", "\0 ").split("\0")[1:]
+    def align(self, texts: list[str | None]) -> list[tuple[str, np.ndarray, int, int]]:
+        """(groups as text, linked ids, number of A tokens, number of B tokens) of each whole text."""
         if self.stored > REMEMBERED:
             self.older, self.known, self.stored = self.known, {}, 0
-        new = set(pieces) - self.known.keys()
-        for piece in new & self.older.keys():
-            self.known[piece] = found = self.older[piece]
-            self.stored += 200 + len(piece) + len(found[0] if found else "")
-        new -= self.older.keys()
+        cut = [self._pieces(text) for text in texts]
+        new = [p for p in set().union(*cut) if p not in self.known]
+        for piece in new:
+            if piece in self.older:
+                self.known[piece] = found = self.older[piece]
+                self.stored += 200 + len(piece) + len(found[0] if found else "")
+        new = [p for p in new if p not in self.known]
         if new:
-            self._learn(list(new))
-        found = list(map(self.known.__getitem__, pieces))
-        if None in found:
-            return nothing
-        texts, links, n_a, n_b = zip(*found)
-        return "".join(texts)[1:], np.frombuffer(b"".join(links), "<i8"), sum(n_a), sum(n_b)
+            self._learn(new)
+        out = []
+        for pieces in cut:
+            found = list(map(self.known.__getitem__, pieces))
+            if not found or None in found:
+                out.append(("", np.zeros(0, np.int64), 0, 0))
+                continue
+            groups, links, n_a, n_b = zip(*found)
+            out.append(("".join(groups)[1:], np.frombuffer(b"".join(links), "<i8"), sum(n_a), sum(n_b)))
+        return out
+
+    def _pieces(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        text = " " + text
+        if "  " in text or "\0" in text:
+            return _CUT.split(text)
+        return text.replace(" ", "\0 ").split("\0")[1:]
 
 
 def aligner(a_file: str, b_file: str) -> Aligner:
@@ -152,7 +161,8 @@ def aligned(docs: DataFrame, a_file: str, b_file: str, hashed: bool = False) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(a_file, b_file)
         for number, rows in text_blocks(batches):
-            read = [both.align(text.as_py()) for text in rows.column("text")]
+            texts = rows.column("text").to_pylist()
+            read = [found for k in range(0, len(texts), ROWS_AT_ONCE) for found in both.align(texts[k : k + ROWS_AT_ONCE])]
             pairs, place = np.unique(np.concatenate([r[1] for r in read]), return_inverse=True)
             ends = np.cumsum([len(r[1]) for r in read])
             groups = [hashlib.sha256(r[0].encode()).hexdigest() if hashed and r[0] else r[0] for r in read]

@@ -96,6 +96,13 @@ class PieceEncoder:
         if fresh:
             self._learn(fresh)
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces, each cut off at a space that follows another character; they are not remembered."""
+        before, self.known = self.known, {}
+        self._learn_all(set(pieces))
+        found, self.known = [self.known[p] for p in pieces], before
+        return found
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
         return [self._encode(text) if text else b"" for text in texts]
