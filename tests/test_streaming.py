@@ -116,6 +116,7 @@ def test_idle_topic_does_not_hold_rows_back(spark, scratch):
     rows = [("impression", o, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", 1, 0) for o, t, _ in IMPRESSIONS]
     topo = SnapshotTopology(spark, f"{scratch}/out", f"{scratch}/state", ("seller",), DEFAULT.with_(idle_ms=1_000))
     topo.process(spark.createDataFrame(rows, FLAT_SCHEMA), 0)
+    topo.publish()
     assert topo.read_output("flattened").count() == len(rows) - 1
     assert topo.read_output("alerts").count() == 0
 

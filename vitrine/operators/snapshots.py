@@ -13,16 +13,16 @@ The rule, for rows in arrival order, per key of the chosen grain:
    window that got a value publishes its last value.
 
 A window only throttles output: a snapshot is the day's running total, not the
-window's count.  In batch this is one skew-safe running scan per grain
-(:func:`vitrine.operators.scan.running`) followed by one aggregation to
-(key, window) - partial aggregation absorbs hot keys.
+window's count.  In batch, rows are summed per key and stretch of stream time
+before the shuffle (:func:`segment_sums`), so a hot key costs a row per task and
+window; only these sums are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import ts_to_ms, window_start
@@ -59,6 +59,23 @@ def final_clock(rows: DataFrame) -> int | None:
     return rows.agg(F.max(ts_to_ms("topic_time"))).first()[0]
 
 
+def segment_sums(rows: DataFrame, keys: Sequence[str], params: Params = DEFAULT, more: Sequence[Column] = ()) -> DataFrame:
+    """Ranked rows summed per key and stretch of stream time, before anything is put in order.
+
+    While the clock moves within a window, past the grace of the window before, only this window is open: the key's
+    total at the end of the stretch is the one that counts, so its rows are summed as they are.  Within a grace strip two
+    windows are open, and rows stay apart.  `record_ts`, `topic_time` and `arrival_rank` are the largest of a stretch.
+    """
+    clock = ts_to_ms("topic_time")
+    into_window = F.pmod(clock, F.lit(params.window_ms))
+    alone = F.when(into_window < params.grace_ms, F.col("arrival_rank"))
+    return rows.groupBy(*keys, (clock - into_window).alias("clock_window"), alone.alias("alone")).agg(
+        *[F.sum(c).alias(c) for c in ("impression_count", "click_count")],
+        *[F.max(c).alias(c) for c in ("record_ts", "topic_time", "arrival_rank")],
+        *more,
+    )
+
+
 def snapshots(
     rows: DataFrame,
     keys: Sequence[str],
@@ -77,7 +94,14 @@ def snapshots(
     keys = list(keys)
     if clock_at_end is None:
         clock_at_end = final_clock(rows)
-    scanned = with_lateness(running_totals(rows, keys, params), params)
+    # A key has one row per stretch now, so its rows fit one ordered window.
+    upto = Window.partitionBy(*keys).orderBy("arrival_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = segment_sums(rows, keys, params).withColumns({
+        "running_impressions": F.sum("impression_count").over(upto),
+        "running_clicks": F.sum("click_count").over(upto),
+        "update_ts": F.max("record_ts").over(upto),
+    })
+    scanned = with_lateness(scanned, params)
     # Running values never decrease within a key, so each one's largest is the last row's.
     last = [F.max(c).alias(c) for c in ("running_impressions", "running_clicks", "update_ts")]
     values = scanned.where(~F.col("late")).groupBy(*keys, "window_start").agg(*last, F.max("arrival_rank").alias("last_rank"))

@@ -189,6 +189,7 @@ def topology_job(
         topic_stream(spark, click_path, "click", max_files_per_trigger)
     )
     run(stream, handle, f"{checkpoint}/stream")
+    topo.publish()
     return topo
 
 
@@ -214,6 +215,7 @@ def partitioned_topology_job(
 
     stream = source if isinstance(source, DataFrame) else read_table_stream(spark, source, PARTITIONED, max_files_per_trigger)
     run(stream, handle, f"{checkpoint}/stream")
+    topo.publish()
     return topo
 
 
@@ -245,6 +247,7 @@ def snapshots_from_stage_job(
         topo.process(taken.first_deliveries(batch, batch_id, ["display_date", "kind"]).drop("batch_id"), batch_id)
 
     run(stream, handle, f"{checkpoint}/stream")
+    topo.publish()
     return topo
 
 

@@ -1,15 +1,14 @@
-"""Versioned state tables for ``foreachBatch`` jobs, keyed by micro-batch id.
+"""Small tables that a ``foreachBatch`` job carries from one micro-batch to the next: waiting rows and clocks.
 
-Micro-batch ``b`` reads the newest state version older than ``b`` and writes
-version ``b``.  A retried or replayed batch therefore reads the same state and
-overwrites the same version: state and outputs stay exactly-once without a
-transactional table format.  Versions live in the job's folder on the shared
-file system named by ``spark.checkpoint.dir`` (or given by the caller).
+Micro-batch ``b`` reads the newest version older than ``b`` and writes version ``b``, so a batch that runs again reads the
+same rows and overwrites the same version.  Totals are not kept here but in Spark's keyed state
+(:mod:`vitrine.streaming.keyed`).  The tables lie in the job's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _fs(spark, path)
+    return fs.exists(found)
+
+
 class VersionedState:
     """A folder of named tables, one sub-folder ``v=<batch id>`` per committed version."""
 
@@ -41,8 +45,7 @@ class VersionedState:
         return sorted(out)
 
     def _exists(self, name: str) -> bool:
-        path, fs = _fs(self.spark, f"{self.root}/{name}")
-        return fs.exists(path)
+        return self.exists(f"{self.root}/{name}")
 
     def close(self) -> None:
         """Mark the job as ended: its last version must not be continued."""
@@ -71,8 +74,17 @@ class VersionedState:
     def write(self, version: int, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(version, name))
 
-    def write_partitioned(self, version: int, name: str, df: DataFrame, partition_cols: list[str]) -> None:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(self.path(version, name))
+    def exists(self, path: str) -> bool:
+        return path_exists(self.spark, path)
+
+    def write_once(self, df: DataFrame, path: str) -> None:
+        """Write a table that appears under `path` only when it is complete."""
+        draft, fs = _fs(self.spark, f"{self.root}/drafts/{uuid.uuid4().hex}")
+        df.write.parquet(draft.toString())
+        target, _ = _fs(self.spark, path)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(draft, target):
+            raise RuntimeError(f"could not move a complete table to {path}")
 
     def write_json(self, version: int, name: str, value: dict) -> None:
         """A small record (clocks, counters) as one JSON file, written without a Spark job."""

@@ -1,25 +1,20 @@
 """Streaming snapshots: closed-window running totals published from micro-batches.
 
-Spark's stateful aggregation drops rows behind a watermark, but the counter
-must keep late rows in its totals, so snapshots are maintained in
-``foreachBatch`` with state tables (:mod:`vitrine.streaming.state`) and the
-same DataFrame operators as the batch jobs.  Each micro-batch:
-
-1. gives its new flattened rows the clock of their log (a topic partition),
-   continuing each log's clock from the state;
-2. releases the rows whose place in the arrival order is settled: those that no
-   log can precede any more, as its clock has reached or passed their time
-   (:meth:`SnapshotTopology.finish` releases the rest when a finite input ends).  Released segments follow one
-   another in arrival order, so the result does not depend on batch sizes;
-3. for each grain, seeds the running scan with the stored totals of the keys
-   it touches, recomputes the open windows' values, publishes every window
-   the clock has closed, and stores the new totals and open windows;
-4. writes stage rows, snapshots, alerts and late-row counts partitioned by
-   ``display_date`` and ``batch_id`` with dynamic overwrite, so a replayed
-   micro-batch rewrites exactly what it wrote before.
-
-All outputs and state versions are keyed by batch id, which makes the job
-exactly-once across restarts from its checkpoint.
+Two streaming queries share the work.
+
+The first, driven by :meth:`SnapshotTopology.process` for each micro-batch of flattened rows, settles their order:
+
+1. new rows get the clock of their log (a topic partition), continuing each log's clock from the batch before;
+2. rows whose place in the arrival order is settled are released: those that no log can precede any more, as its clock
+   has reached or passed their time (:meth:`SnapshotTopology.finish` releases the rest when a finite input ends).  The
+   result does not depend on batch sizes.  Waiting rows and clocks are a small table per batch;
+3. released rows go to the flattened stage and, summed per key and stretch of stream time, to the second query.
+
+The second, :meth:`SnapshotTopology.publish`, keeps day totals and open windows in Spark's keyed state
+(:mod:`vitrine.streaming.keyed`) without a watermark, because the counter must keep late rows, and writes snapshots,
+alerts and late-row counts.
+
+All outputs are partitioned by ``display_date`` and ``batch_id`` and overwritten when a micro-batch runs again.
 """
 
 from __future__ import annotations
@@ -36,7 +31,8 @@ from vitrine.operators.order import TOPIC_PARTITION, block_of, with_arrival_rank
 from vitrine.operators.scan import running
 from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
 from vitrine.params import DEFAULT, Params
-from vitrine.streaming.state import VersionedState
+from vitrine.streaming.keyed import CHANGES, NEVER, STEPS, KeyedSnapshots
+from vitrine.streaming.state import VersionedState, path_exists
 
 FLAT_SCHEMA = T.StructType(
     [
@@ -73,27 +69,6 @@ ALERTS = {
 
 KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
 KEY_TYPE = T.StructType([T.StructField(k, _KEY_TYPES[k]) for k in KEY_COLUMNS])
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("key", KEY_TYPE),
-        T.StructField("impression_count", T.LongType()),
-        T.StructField("click_count", T.LongType()),
-        T.StructField("update_ts", T.TimestampType()),
-        T.StructField("first_seller", T.LongType()),
-    ]
-)
-PENDING_SCHEMA = T.StructType(
-    [
-        T.StructField("grain", T.StringType()),
-        T.StructField("key", KEY_TYPE),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("impression_count", T.LongType()),
-        T.StructField("click_count", T.LongType()),
-        T.StructField("update_ts", T.TimestampType()),
-        T.StructField("first_seller", T.LongType()),
-    ]
-)
-
 _SNAPSHOT = "window_start timestamp, window_end timestamp, impression_count long, click_count long"
 # Read schemas of the output tables, so that a table without rows can be read too.
 OUTPUT_SCHEMAS = {
@@ -110,7 +85,9 @@ OUTPUT_SCHEMAS = {
 
 
 def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """One output table of a streaming job, with its declared schema."""
+    """One output table of a streaming job, with its declared schema; empty before its first row."""
+    if not path_exists(spark, f"{out}/{name}"):
+        return spark.createDataFrame([], OUTPUT_SCHEMAS[name])
     return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{out}/{name}")
 
 
@@ -256,136 +233,108 @@ class SnapshotTopology:
                 batch_id,
                 ("display_date", "kind"),
             )
-        self._grains(ranked, v, batch_id, clock_after)
+        absolute = ranked.withColumn("arrival_rank", F.col("arrival_rank") + F.lit(released_before))
+        self._write_steps(absolute, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
         st.write_json(batch_id, "meta", {"clock_ms": clock_after, "logs": logs})
         st.commit(batch_id)
 
-    def _grains(self, ranked: DataFrame, v: int | None, batch_id: int, clock_after: int | None) -> None:
-        """All grains in one pass: rows are keyed by (grain, key struct) and scanned together.
+    def _write_steps(self, ranked: DataFrame, batch_id: int, clock_after: int | None) -> None:
+        """Hand the released rows to the keyed state: summed per grain, key and stretch of stream time.
 
-        A struct key compares null fields as equal, so a null channel stays a
-        key of its own while the grains share every shuffle, join and write.
+        A batch that is run again leaves what it wrote before as it is.
         """
-        p, st = self.params, self._state
+        path = f"{self.state_path}/steps/batch_id={batch_id}"
+        if clock_after is None or self._state.exists(path):
+            return
         keyed = None
         for grain in self.grains:
             part = ranked.select(
-                F.lit(grain).alias("grain"),
-                _key_struct(GRAINS[grain]).alias("key"),
-                "arrival_rank", "topic_time", "record_ts", "impression_count", "click_count", "kind", "seller_id",
-                "display_date",
+                F.lit(grain).alias("grain"), _key_struct(GRAINS[grain]).alias("key"), "arrival_rank", "topic_time", "record_ts",
+                "impression_count", "click_count", "seller_id",
             )
             keyed = part if keyed is None else keyed.unionByName(part)
-
-        # Key totals are stored per (grain, day) partition and only the partitions this
-        # batch touches are read and rewritten; a manifest names each partition's version.
-        touched = keyed.select("grain", "key").distinct()
-        parts = sorted(
-            {(r["grain"], str(r["d"])) for r in touched.select("grain", F.col("key.display_date").alias("d")).distinct().collect()}
-        )
-        manifest = st.read_json(v, "manifest") or {}
-        totals_prev = self._keep(self._read_totals(manifest, parts))
-        rows = keyed.drop("seller_id").withColumn("_seed", F.lit(False))
-        if v is not None:
-            seeds = totals_prev.join(touched, ["grain", "key"], "left_semi").select(
-                "grain",
-                "key",
-                F.lit(0).cast("long").alias("arrival_rank"),
-                F.lit(None).cast("timestamp").alias("topic_time"),
-                F.col("update_ts").alias("record_ts"),
-                "impression_count",
-                "click_count",
-                F.lit(None).cast("string").alias("kind"),
-                F.col("key.display_date").alias("display_date"),
-                F.lit(True).alias("_seed"),
-            )
-            rows = rows.unionByName(seeds)
-        scanned = SN.running_totals(rows, ["grain", "key"], p).where(~F.col("_seed"))
-        scanned = self._keep(SN.with_lateness(scanned, p))
-
+        into_window = F.pmod(C.ts_to_ms("topic_time"), F.lit(self.params.window_ms))
+        window = C.ts_to_ms("topic_time") - into_window
+        is_old = C.ts_to_ms("record_ts") < window
+        sums = SN.segment_sums(keyed, ["grain", "key"], self.params, [
+            F.min_by("seller_id", "arrival_rank").alias("first_seller"), F.min(F.when(~is_old, F.col("arrival_rank"))).alias("first_current"),
+        ])
         if "channel" in self.grains:
-            late_counts = (
-                scanned.where(F.col("grain") == "channel")
-                .groupBy("display_date", "kind")
-                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("late")).alias("late_rows"))
+            # Late rows are counted one by one: those before their key's first row of the current window may be late.
+            old = keyed.where((F.col("grain") == "channel") & is_old & (into_window >= self.params.grace_ms)).select(
+                "grain", "key", window.alias("clock_window"), F.col("arrival_rank").alias("at"),
+                F.col("impression_count").alias("i"), F.col("click_count").alias("c"),
             )
-            write_batch(late_counts, self.output("late_counts"), batch_id)
-
-        # Running values never decrease within a key, so each one's largest is the last row's.
-        new_values = (
-            scanned.where(~F.col("late"))
-            .groupBy("grain", "key", "window_start")
-            .agg(F.max("running_impressions").alias("impression_count"), F.max("running_clicks").alias("click_count"),
-                 F.max("update_ts").alias("update_ts"))
+            firsts = sums.where("grain = 'channel' and alone is null").select("grain", "key", "clock_window", "first_current")
+            early = old.join(firsts, ["grain", "key", "clock_window"]).where("first_current is null or at < first_current")
+            early = early.groupBy("grain", "key", "clock_window").agg(F.sum("i").alias("old_impressions"), F.sum("c").alias("old_clicks"))
+            sums = sums.join(early, ["grain", "key", "clock_window"], "left")
+        else:
+            sums = sums.withColumns({"old_impressions": F.lit(0), "old_clicks": F.lit(0)})
+        name = F.to_json(F.struct("grain", "key.*"))
+        buckets = self.params.state_buckets
+        steps = sums.select(
+            F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int").alias("bucket"), name.alias("key"), "arrival_rank",
+            F.col("alone").isNotNull().alias("alone"), C.ts_to_ms("topic_time").alias("clock_ms"),
+            F.coalesce(C.ts_to_ms("record_ts"), F.lit(NEVER)).alias("record_ms"), "impression_count", "click_count",
+            F.coalesce("old_impressions", F.lit(0)).cast("long").alias("old_impressions"),
+            F.coalesce("old_clicks", F.lit(0)).cast("long").alias("old_clicks"), F.col("first_seller").cast("string").alias("first_seller"),
+            F.when(F.col("grain") == "channel", F.coalesce(F.col("key.display_date").cast("string"), F.lit(""))).alias("day"),
         )
-        # The first seller of each touched product key, kept from the state or taken from this batch.
-        known = totals_prev.join(touched, ["grain", "key"], "left_semi").select("grain", "key", "first_seller")
-        fresh = (
-            keyed.where(F.col("grain") == "product")
-            .groupBy("grain", "key")
-            .agg(F.min_by("seller_id", F.col("arrival_rank")).alias("first_seller"))
-            .join(known.select("grain", "key"), ["grain", "key"], "left_anti")
+        clocks = self.spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(clock_after).cast("long").alias("clock_ms"))
+        self._state.write_once(steps.unionByName(clocks, allowMissingColumns=True), path)
+
+    def publish(self) -> None:
+        """Take the steps written so far into the keyed state, and write the snapshots, alerts and late counts they lead to."""
+        if not self._state.exists(f"{self.state_path}/steps"):
+            return
+        steps = self.spark.readStream.schema(STEPS).parquet(f"{self.state_path}/steps")
+        changes = steps.groupBy("bucket").transformWithStateInPandas(
+            KeyedSnapshots(self.params.window_ms, self.params.grace_ms), CHANGES, "Update", "None"
         )
-        first_sellers = self._keep(known.where(F.col("first_seller").isNotNull()).unionByName(fresh))
-
-        # Open windows carry their key's first seller, so a window that closes in a
-        # later batch without new rows still publishes it.
-        new_values = new_values.join(first_sellers, ["grain", "key"], "left")
-        pending_prev = st.read(v, "pending", PENDING_SCHEMA)
-        kept = pending_prev.join(new_values.select("grain", "key", "window_start"), ["grain", "key", "window_start"],
-                                 "left_anti")
-        pending = self._keep(kept.unionByName(new_values.select(*PENDING_SCHEMA.names)))
-
-        end_ms = C.ts_to_ms("window_start") + F.lit(p.window_ms)
-        closed = F.lit(False) if clock_after is None else end_ms + F.lit(p.grace_ms) <= F.lit(clock_after)
-        published = self._keep(
-            pending.where(closed).select(
-                "grain", "key", "window_start", F.timestamp_millis(end_ms).alias("window_end"),
-                "impression_count", "click_count", "first_seller",
+        settings = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+        before = {name: self.spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                self.spark.conf.set(name, value)
+            query = (
+                changes.writeStream.foreachBatch(self._write_changes).outputMode("update")
+                .option("checkpointLocation", f"{self.state_path}/keyed").trigger(availableNow=True).start()
             )
+        finally:
+            for name, value in before.items():
+                self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
+        query.awaitTermination()
+
+    def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
+        changes = changes.persist()
+        key = T.StructType([T.StructField("grain", T.StringType()), *KEY_TYPE.fields])
+        closed = changes.where("key is not null").select(
+            F.from_json("key", key).alias("k"), "window_ms", "impression_count", "click_count", F.col("first_seller").cast("long").alias("first_seller")
         )
         for grain in self.grains:
-            keys = GRAINS[grain]
-            out = published.where(F.col("grain") == grain).select(
-                *[F.col(f"key.{k}").alias(k) for k in keys],
+            out = closed.where(F.col("k.grain") == grain).select(
+                *[F.col(f"k.{c}").alias(c) for c in GRAINS[grain]],
                 *([F.col("first_seller").alias("seller_id")] if grain == "product" else []),
-                "window_start", "window_end", "impression_count", "click_count",
+                F.timestamp_millis("window_ms").alias("window_start"),
+                F.timestamp_millis(F.col("window_ms") + self.params.window_ms).alias("window_end"),
+                "impression_count", "click_count",
             )
             write_batch(out, self.output(grain), batch_id)
             if grain in self.alert_grains:
                 table, message = ALERTS[grain]
-                write_batch(out.where(F.col("impression_count") > F.lit(p.threshold)).withColumn("message", message()), self.output(table), batch_id)
-
-        latest = (
-            scanned.groupBy("grain", "key")
-            .agg(F.max("running_impressions").alias("impression_count"), F.max("running_clicks").alias("click_count"),
-                 F.max("update_ts").alias("update_ts"))
-            .join(first_sellers, ["grain", "key"], "left")
-        )
-        untouched = totals_prev.join(touched, ["grain", "key"], "left_anti")
-        totals_next = untouched.unionByName(latest, allowMissingColumns=True)
-        st.write_partitioned(
-            batch_id, "totals",
-            totals_next.select("grain", *TOTALS_SCHEMA.names, F.col("key.display_date").alias("display_date")),
-            ["grain", "display_date"],
-        )
-        st.write(batch_id, "pending", pending.where(~closed).select(*PENDING_SCHEMA.names))
-        manifest.update({f"{g}|{d}": batch_id for g, d in parts})
-        st.write_json(batch_id, "manifest", manifest)
-
-    def _read_totals(self, manifest: dict, parts: list[tuple[str, str]]) -> DataFrame:
-        """Stored totals of the given (grain, day) partitions, each from its latest version."""
-        out = self.spark.createDataFrame([], T.StructType([T.StructField("grain", T.StringType())] + TOTALS_SCHEMA.fields))
-        for grain, day in parts:
-            version = manifest.get(f"{grain}|{day}")
-            if version is None:
-                continue
-            path = f"{self._state.path(version, 'totals')}/grain={grain}/display_date={day}"
-            part = self.spark.read.schema(TOTALS_SCHEMA).parquet(path).select(F.lit(grain).alias("grain"), "*")
-            out = out.unionByName(part)
-        return out
+                write_batch(out.where(F.col("impression_count") > F.lit(self.params.threshold)).withColumn("message", message()), self.output(table), batch_id)
+        if "channel" in self.grains:
+            by_kind = F.inline(F.array(
+                F.struct(F.lit("impression").alias("kind"), F.col("impression_count").alias("rows"), F.col("late_impressions").alias("late_rows")),
+                F.struct(F.lit("click").alias("kind"), F.col("click_count").alias("rows"), F.col("late_clicks").alias("late_rows")),
+            ))
+            counts = changes.where("key is null").select(F.col("day").try_cast("date").alias("display_date"), by_kind).where("rows > 0")
+            counts = counts.groupBy("display_date", "kind").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+            write_batch(counts, self.output("late_counts"), batch_id)
+        changes.unpersist()
 
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id.
@@ -398,6 +347,7 @@ class SnapshotTopology:
         last = self.last_version()
         batch_id = 0 if last is None else last + 1
         self.process(self.spark.createDataFrame([], FLAT_SCHEMA), batch_id, final=True)
+        self.publish()
         return batch_id
 
     def read_output(self, name: str) -> DataFrame:
