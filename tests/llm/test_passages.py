@@ -69,8 +69,9 @@ def test_chunks_keep_the_first_copy(spark):
 def test_an_insertion_shifts_chunks_without_changing_them():
     data = " ".join(words(random.Random(2), 900)).encode()
     moved = b"inserted " + data
-    a = chunk_dedup.chunk_digests(data, chunk_ends := chunk_dedup.chunk_ends(data))
-    b = chunk_dedup.chunk_digests(moved, chunk_dedup.chunk_ends(moved))
+    chunk_ends = chunk_dedup.chunk_ends(data)
+    a = [digest for digest, *_ in chunk_dedup.passages(data, chunk_ends, 1)]
+    b = [digest for digest, *_ in chunk_dedup.passages(moved, chunk_dedup.chunk_ends(moved), 1)]
     assert len(set(a) - set(b)) <= 2 and chunk_ends[-1] == len(data)
 
 
@@ -108,7 +109,21 @@ def test_nearly_every_repeated_passage_of_fifty_words_is_found():
     for _ in range(1_000):
         passage = " ".join(words(rng, 50))
         a, b = (f"{' '.join(words(rng, 20))} {passage} {' '.join(words(rng, 20))}".encode() for _ in range(2))
-        seen = set(chunk_dedup.chunk_digests(a, chunk_dedup.chunk_ends(a)))
-        ends = chunk_dedup.chunk_ends(b)
-        found += bool(chunk_dedup.repeated_spans(chunk_dedup.chunk_digests(b, ends), ends, seen, 80))
+        seen = {digest for digest, *_ in chunk_dedup.passages(a, chunk_dedup.chunk_ends(a), 80)}
+        found += bool(chunk_dedup.repeated_spans(chunk_dedup.passages(b, chunk_dedup.chunk_ends(b), 80), seen))
     assert found >= 995
+
+
+def test_phrases_of_different_documents_in_a_row_stay(spark):
+    """Every removed byte lies in a string of 80 bytes that stands elsewhere in one piece."""
+    rng = random.Random(21)
+    phrases = [" ".join(words(rng, 8)) for _ in range(12)]
+    rows = [(k, f"{' '.join(words(rng, 20))} {p} {' '.join(words(rng, 20))}") for k, p in enumerate(phrases)]
+    copied = " ".join(words(rng, 60))
+    rows += [(50, " ".join(phrases)), (51, copied), (52, f"{phrases[3]} {copied} {phrases[5]}"), (53, "ab " * 200), (54, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in chunk_dedup.without_repeated_chunks(docs, 80).collect()}
+    assert all(found[k].n_removed == 0 for k in [*range(12), 51, 54])
+    assert found[50].text == rows[12][1]
+    assert found[52].n_removed >= len(copied) - 120 and found[52].n_spans == 1
+    assert phrases[3] in found[52].text and phrases[5] in found[52].text

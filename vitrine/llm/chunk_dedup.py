@@ -2,11 +2,12 @@
 
 A gear hash rolls over a text's bytes; a chunk ends wherever the hash of the last
 16 bytes falls below a bound.  Chunk ends depend on nearby bytes only, so an
-insertion shifts the chunks behind it without changing them.  Chunks are
-compared over all documents by digest.  The document with the smallest doc_id
-keeps a chunk, later ones lose it, and so does a later place in the same
-document; runs of repeated chunks shorter than `min_bytes` stay, as short
-phrases repeat by chance.
+insertion shifts the chunks behind it without changing them.  Neighbouring chunks
+that fill `min_bytes` make a passage, one from each chunk on, and passages are
+compared over all documents by digest.  So only text that stands elsewhere in one
+piece goes, not a row of phrases that stand in different places.  The document
+with the smallest doc_id keeps a passage, later ones lose it, and so does a later
+place in the same document.
 """
 
 from __future__ import annotations
@@ -37,30 +38,30 @@ def chunk_ends(data: bytes) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunk_digests(data: bytes, ends: np.ndarray) -> list[int]:
-    """A signed 64-bit digest of each chunk."""
-    cuts = ends.tolist()
-    return [xxhash.xxh3_64_intdigest(data[a:b]) - (1 << 63) for a, b in zip([0, *cuts], cuts)]
+def passages(data: bytes, ends: np.ndarray, min_bytes: int) -> list[tuple[int, int, int]]:
+    """(signed 64-bit digest, start, end) of the passage that begins with each chunk: whole chunks up to `min_bytes` or more."""
+    starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
+    last = np.searchsorted(ends, starts + min_bytes)
+    whole = last < len(ends)
+    spans = zip(starts[whole].tolist(), ends[last[whole]].tolist())
+    return [(xxhash.xxh3_64_intdigest(data[a:b]) - (1 << 63), a, b) for a, b in spans]
 
 
-def repeated_spans(digests: list[int], ends: np.ndarray, seen: set[int], min_bytes: int) -> list[tuple[int, int]]:
-    """Byte spans of repeated chunks: those in `seen`, and later places of a chunk in the same text."""
-    met = set(seen)
+def repeated_spans(found: list[tuple[int, int, int]], seen: set[int]) -> list[tuple[int, int]]:
+    """Byte spans of repeated passages: those in `seen`, and those that stand further up in the same text, apart from here."""
+    first: dict[int, int] = {}
     spans: list[list[int]] = []
-    start = 0
-    for digest, end in zip(digests, ends.tolist()):
-        if digest in met:
-            if spans and spans[-1][1] == start:
+    for digest, start, end in found:
+        if digest in seen or first.setdefault(digest, end) <= start:
+            if spans and spans[-1][1] >= start:
                 spans[-1][1] = end
             else:
                 spans.append([start, end])
-        met.add(digest)
-        start = end
-    return [(a, b) for a, b in spans if b - a >= min_bytes]
+    return [(a, b) for a, b in spans]
 
 
 def without_repeated_chunks(docs: DataFrame, min_bytes: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text, n_bytes, n_removed, n_spans, kept_sha256) of every row, repeated chunks removed from text.
+    """(doc_id, text, n_bytes, n_removed, n_spans, kept_sha256) of every row, repeated passages removed from text.
 
     A null text counts as empty.  Rows without a doc_id keep what only other
     documents repeat; rows that repeat a doc_id count as one document.  Where a
@@ -73,7 +74,8 @@ def without_repeated_chunks(docs: DataFrame, min_bytes: int, doc_id: str = "doc_
             found = []
             for t in batch.column(1).to_pylist():
                 data = (t or "").encode("utf-8", "replace")
-                found.append(np.unique(np.array(chunk_digests(data, chunk_ends(data)), np.int64)))
+                digests = [digest for digest, *_ in passages(data, chunk_ends(data), min_bytes)]
+                found.append(np.unique(np.array(digests, np.int64)))
             places = pa.array(np.cumsum([0, *map(len, found)]).astype(np.int32))
             values = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(places, values)], ["doc_id", "chunks"])
@@ -91,8 +93,7 @@ def without_repeated_chunks(docs: DataFrame, min_bytes: int, doc_id: str = "doc_
             rows = []
             for doc, t, met in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (t or "").encode("utf-8", "replace")
-                ends = chunk_ends(data)
-                spans = repeated_spans(chunk_digests(data, ends), ends, set(met or ()), min_bytes)
+                spans = repeated_spans(passages(data, chunk_ends(data), min_bytes), set(met or ()))
                 cuts = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
                 rows.append((doc, kept.decode("utf-8", "ignore"), len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
