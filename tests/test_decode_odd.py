@@ -26,6 +26,7 @@ def decoded(spark, payloads):
     [
         (str(MS), DAY), (f'"{MS}"', DAY), ('"2026-06-01"', DAY), (f"{MS}.0", DAY), ("1.780272e12", DAY), ("null", None), ('"soon"', None),
         (f"{MS}000", None), ("999999999999999999", None), ("99999999999999999999999", None), ("1.5", None), ('"2026-13-01"', None),
+        (f'"{MS}.0"', None), ('"1.780272e12"', None), (f'"{MS}\\n"', None), ('"2026-06-01\\n"', None), ("[1]", None),
     ],
 )
 def test_display_date(spark, sent, day):
@@ -50,3 +51,17 @@ def test_only_one_whole_object_is_an_event(spark):
            '{"eventId": "a"} ]', '[{"eventId": "a"}]', "5", "null", "", None]
     assert sorted(decoded(spark, good + bad)) == [0, 1, 2]
     assert invalid_records(events(spark, bad), "impression").count() == len(bad)
+
+
+def test_texts_are_not_taken_for_numbers_or_lists(spark):
+    items = '[{"sellerId": "7.0", "productId": 7.0}, {"sellerId": "1e3", "productId": 1e3}, {"sellerId": "12\\n", "productId": "12"}]'
+    found = decoded(spark, [f'{{"data": {items}}}', '{"data": "[{\\"sellerId\\": 1, \\"productId\\": 2}]"}', '{"data": []}', '{"data": null}'])
+    assert [tuple(i) for i in found[0]["items"]] == [(None, 7), (None, 1000), (None, 12)]
+    assert [found[k]["items"] for k in (1, 2, 3)] == [None, [], None]
+
+
+def test_only_the_dot_on_an_i_is_dropped_from_channels(spark):
+    from vitrine.plans.corrections import unified_channel
+
+    rows = spark.createDataFrame([("W\u0307EB",), ("ANDRO\u0130D",), ("i\u0307os",)], "channel string")
+    assert [r[0] for r in rows.select(unified_channel("channel")).collect()] == ["W\u0307EB", "ANDROID", "IOS"]

@@ -66,11 +66,11 @@ def window_end(start, window_ms: int) -> Column:
     return F.timestamp_millis(ts_to_ms(start) + F.lit(window_ms))
 
 
-def digits_to_long(text) -> Column:
-    """A whole JSON number or a digit string as a long; anything else, or beyond a long, is null."""
-    text = col_(text)
-    digits = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
-    number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), text.try_cast("decimal(38,10)"))
+def variant_to_long(value) -> Column:
+    """A whole JSON number or a text of digits as a long; anything else, or beyond a long, is null."""
+    text = F.to_json(col_(value))  # texts keep their quotes
+    digits = F.when(text.rlike(r'^("-?[0-9]+"|-?[0-9]+)\z'), F.btrim(text, F.lit('"')).try_cast("long"))
+    number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("decimal(38,10)"))
     return F.coalesce(digits, F.when(number == F.floor(number), number.try_cast("long")))
 
 

@@ -45,6 +45,11 @@ def product_totals(clocked: DataFrame) -> DataFrame:
     )
 
 
+def product_counts(rows: DataFrame) -> DataFrame:
+    """Product totals without a seller, which need no arrival order."""
+    return rows.groupBy(*PRODUCT_KEY).agg(*counts())
+
+
 def seller_totals_first_seen(products: DataFrame) -> DataFrame:
     """Seller totals crediting each product's whole day to its first-seen seller."""
     return products.groupBy(*SELLER_KEY).agg(*counts())

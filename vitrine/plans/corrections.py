@@ -110,7 +110,7 @@ def seller_day_restatements(spark: SparkSession, data_dir: str, params: Params =
 def unified_channel(channel: str):
     """A standard channel's name if the text is one but for outer white space, case and the dot on an I."""
     # U+0307 is a dot as a character of its own, U+0130 a dotted capital and U+0131 a dotless small I.
-    bare = F.regexp_replace(channel, r"(?U)^\s+|\s+$|\u0307", "")
+    bare = F.regexp_replace(channel, r"(?U)^\s+|\s+$|(?<=[Ii\u0130\u0131])\u0307", "")
     name = F.upper(F.translate(bare, "\u0130\u0131", "II"))
     return F.when(name.isin(*STANDARD_CHANNELS), name).otherwise(F.col(channel))
 

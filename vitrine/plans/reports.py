@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 from vitrine.functions import columns as C
 from vitrine.operators.flatten import flatten
 from vitrine.operators.ranking import top_k
-from vitrine.operators.totals import CHANNEL_KEY, SELLER_KEY, counts
+from vitrine.operators.totals import CHANNEL_KEY, SELLER_KEY, counts, product_counts
 from vitrine.params import DEFAULT, STANDARD_CHANNELS, Params
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 
 
-def product_ctr_daily(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def product_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per impression per business day and product."""
-    return counting.product_totals(spark, data_dir, params).select(
-        "display_date", "product_id", "impression_count", "click_count",
-        C.ratio("click_count", "impression_count").alias("ctr"),
-    )
+    return product_counts(flatten(I.events(spark, data_dir))).withColumn("ctr", C.ratio("click_count", "impression_count"))
 
 
 def channel_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from vitrine.functions import columns as C
 from vitrine.params import DEFAULT, Params
 from vitrine.operators import snapshots as SN
-from vitrine.operators.flatten import FLAT_COLUMNS
-from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
+from vitrine.operators.flatten import FLAT_COLUMNS, flatten
+from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY, product_counts
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 from vitrine.sources.decode import decode_stage_records
@@ -63,9 +63,9 @@ def latest_per_window(spark: SparkSession, data_dir: str, params: Params = DEFAU
     )
 
 
-def control_totals(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product counts from the raw events against the latest published product totals."""
-    raw = counting.product_totals(spark, data_dir, params).select(
+    raw = product_counts(flatten(I.events(spark, data_dir))).select(
         "display_date", "product_id",
         F.col("impression_count").alias("raw_impressions"), F.col("click_count").alias("raw_clicks"),
     )

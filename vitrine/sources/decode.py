@@ -1,8 +1,7 @@
 """Decode JSON payloads of raw records into typed rows.
 
-Payload fields are first read as text with ``from_json`` (a JSON number, a
-quoted number and an ISO date all arrive as text), then converted with
-built-in expressions, so dirty producers never fail the job:
+Payloads are read with ``from_json``, numbers, dates and lists as variants, which
+are then converted with built-in expressions, so dirty producers never fail the job:
 
 * a payload that is null, truncated or not exactly one JSON object gives no event row
   (:func:`payload_status` tells why);
@@ -20,20 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.columns import digits_to_long, ms_to_date, ms_to_timestamp
+from vitrine.functions.columns import ms_to_date, ms_to_timestamp, variant_to_long
 from vitrine.params import CLICK_TOPIC, IMPRESSION_TOPIC, STAGE_TOPICS
 
+# Numbers, dates and lists are read as variants, which tell a text from a number or a list.
+_TEXT, _ANY = T.StringType(), T.VariantType()
 EVENT_WIRE = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("eventId", "displayDate", "channel", "data", "timestamp")]
+    [T.StructField(n, t) for n, t in {"eventId": _TEXT, "displayDate": _ANY, "channel": _TEXT, "data": _ANY, "timestamp": _ANY}.items()]
 )
-ITEM_WIRE = T.StructType([T.StructField("sellerId", T.StringType()), T.StructField("productId", T.StringType())])
-
 COUNTER_WIRE = T.StructType(
-    [
-        T.StructField(n, T.StringType())
-        for n in ("displayDate", "sellerId", "productId", "channel", "impressionCount", "clickCount", "aggregationId")
-    ]
+    [T.StructField(n, _ANY) for n in ("displayDate", "sellerId", "productId", "impressionCount", "clickCount")]
+    + [T.StructField(n, _TEXT) for n in ("channel", "aggregationId")]
 )
+ITEM = "struct<sellerId variant, productId variant>"
 
 _JSON_OPTS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
@@ -63,15 +61,16 @@ def payload_status(payload: Column, parsed: Column) -> Column:
     return F.when(payload.isNull(), F.lit("null_payload")).when(~is_object(parsed), F.lit("malformed_json"))
 
 
-def display_ms(text: Column) -> Column:
+def display_ms(sent: Column) -> Column:
     """displayDate as sent, in epoch milliseconds; an ISO date means its UTC midnight."""
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-    return F.coalesce(digits_to_long(text), F.unix_date(iso).cast("long") * F.lit(86_400_000))
+    text = F.to_json(sent)
+    iso = F.when(text.rlike(r'^"[0-9]{4}-[0-9]{2}-[0-9]{2}"\z'), F.try_to_date(F.btrim(text, F.lit('"')), "yyyy-MM-dd"))
+    return F.coalesce(variant_to_long(sent), F.unix_date(iso).cast("long") * F.lit(86_400_000))
 
 
-def display_date(text: Column) -> Column:
+def display_date(sent: Column) -> Column:
     """UTC calendar date of displayDate."""
-    return ms_to_date(display_ms(text))
+    return ms_to_date(display_ms(sent))
 
 
 def decode_items(data: Column) -> Column:
@@ -82,15 +81,12 @@ def decode_items(data: Column) -> Column:
     """
 
     def ids(item: Column) -> Column:
-        return F.struct(digits_to_long(item["sellerId"]).alias("seller_id"), digits_to_long(item["productId"]).alias("product_id"))
+        return F.struct(variant_to_long(item["sellerId"]).alias("seller_id"), variant_to_long(item["productId"]).alias("product_id"))
 
-    objects = F.transform(F.from_json(data, T.ArrayType(ITEM_WIRE), _JSON_OPTS), lambda x: F.when(x.isNotNull(), ids(x)))
-    # One element of another kind makes the typed list null; only then is each element parsed by itself.
-    each = F.transform(
-        F.from_json(data, T.ArrayType(T.StringType()), _JSON_OPTS),
-        lambda x: F.when(x.isNotNull(), ids(F.from_json(x, ITEM_WIRE, _JSON_OPTS))),
+    return F.transform(
+        F.try_variant_get(data, "$", "array<variant>"),
+        lambda x: F.when(x.isNotNull() & ~F.is_variant_null(x), ids(F.try_variant_get(x, "$", ITEM))),
     )
-    return F.when(F.ltrim(data).startswith("["), F.coalesce(objects, each))
 
 
 def evaluated_once(df: DataFrame, *exprs: Column) -> DataFrame:
@@ -114,7 +110,7 @@ def with_parsed_events(records: DataFrame, kind: str | Column, keep: Sequence[st
 def typed_event_columns(j: Column) -> list[Column]:
     return [
         j["eventId"].alias("event_id"),
-        ms_to_timestamp(digits_to_long(j["timestamp"])).alias("event_ts"),
+        ms_to_timestamp(variant_to_long(j["timestamp"])).alias("event_ts"),
         display_date(j["displayDate"]).alias("display_date"),
         j["channel"].alias("channel"),
         decode_items(j["data"]).alias("items"),
@@ -177,11 +173,11 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
         "stage",
         "record_ts",
         "record_key",
-        ms_to_date(digits_to_long(j["displayDate"])).alias("display_date"),
-        digits_to_long(j["sellerId"]).alias("seller_id"),
-        digits_to_long(j["productId"]).alias("product_id"),
+        ms_to_date(variant_to_long(j["displayDate"])).alias("display_date"),
+        variant_to_long(j["sellerId"]).alias("seller_id"),
+        variant_to_long(j["productId"]).alias("product_id"),
         j["channel"].alias("channel"),
-        F.coalesce(digits_to_long(j["impressionCount"]), F.lit(0).cast("long")).alias("impression_count"),
-        F.coalesce(digits_to_long(j["clickCount"]), F.lit(0).cast("long")).alias("click_count"),
+        F.coalesce(variant_to_long(j["impressionCount"]), F.lit(0).cast("long")).alias("impression_count"),
+        F.coalesce(variant_to_long(j["clickCount"]), F.lit(0).cast("long")).alias("click_count"),
         j["aggregationId"].alias("aggregation_id"),
     )
