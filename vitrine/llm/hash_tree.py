@@ -47,7 +47,7 @@ with recursive climb (row_no, key, leaf, level, tree, idx, subroot, proof, folde
   union all
   select c.row_no, c.key, c.leaf, n.level, n.parent_tree, n.parent_idx, if(n.top, coalesce(c.subroot, n.digest), null),
          concat(c.proof, n.met), {FOLD.replace("{start}", "c.folded")}
-  from climb c join {{nodes}} n on n.level = c.level + 1 and n.run = c.row_no div {RUN} and n.tree = c.tree and n.idx = c.idx
+  from climb c join {{nodes}} n on n.level > 0 and n.level = c.level + 1 and n.run = c.row_no div {RUN} and n.tree = c.tree and n.idx = c.idx
 )
 select key, leaf, subroot, proof, folded from climb where level = {{last}}
 """
