@@ -13,7 +13,7 @@ from vitrine.functions import columns as C
 from vitrine.operators.flatten import flatten
 from vitrine.operators.ranking import top_k
 from vitrine.operators.totals import CHANNEL_KEY, SELLER_KEY, counts, product_counts
-from vitrine.params import DEFAULT, STANDARD_CHANNELS, Params
+from vitrine.params import STANDARD_CHANNELS
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
 
