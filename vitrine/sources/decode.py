@@ -154,6 +154,11 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
 
     Counters that are absent or null mean 0; fields a shape lacks are null.
     """
+    return stage_records_with_status(stage_records).where("status is null").drop("status", "payload")
+
+
+def stage_records_with_status(stage_records: DataFrame) -> DataFrame:
+    """:func:`decode_stage_records` with every record: ``status`` says why one has no fields (see :func:`payload_status`)."""
     stage_of_topic = F.create_map(*[F.lit(x) for kv in STAGE_TOPICS.items() for x in kv])
     out = with_object(
         stage_records.select(
@@ -165,7 +170,7 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
             "payload",
         ),
         COUNTER_WIRE,
-    ).where(is_object(F.col("_j")))
+    )
     j = F.col("_j")
     return out.select(
         "topic",
@@ -180,4 +185,6 @@ def decode_stage_records(stage_records: DataFrame) -> DataFrame:
         F.coalesce(variant_to_long(j["impressionCount"]), F.lit(0).cast("long")).alias("impression_count"),
         F.coalesce(variant_to_long(j["clickCount"]), F.lit(0).cast("long")).alias("click_count"),
         j["aggregationId"].alias("aggregation_id"),
+        payload_status(F.col("payload"), j).alias("status"),
+        "payload",
     )

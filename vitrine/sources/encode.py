@@ -20,8 +20,8 @@ def to_json(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), JSON_OPTS)
 
 
-def encode_channel_totals(totals: DataFrame) -> DataFrame:
-    """Channel totals as (key, value) records; the key is the channel aggregation id."""
+def encode_channel_totals(totals: DataFrame, *keep: str | Column) -> DataFrame:
+    """Channel totals as (key, value) records, with the columns ``keep``; the key is the channel aggregation id."""
     agg_id = C.channel_agg_id("display_date", "seller_id", "product_id", "channel")
     return totals.select(
         agg_id.alias("key"),
@@ -34,10 +34,11 @@ def encode_channel_totals(totals: DataFrame) -> DataFrame:
             F.col("click_count").alias("clickCount"),
             agg_id.alias("aggregationId"),
         ).alias("value"),
+        *keep,
     )
 
 
-def encode_product_totals(totals: DataFrame) -> DataFrame:
+def encode_product_totals(totals: DataFrame, *keep: str | Column) -> DataFrame:
     agg_id = C.product_agg_id("display_date", "product_id")
     return totals.select(
         agg_id.alias("key"),
@@ -49,10 +50,11 @@ def encode_product_totals(totals: DataFrame) -> DataFrame:
             F.col("click_count").alias("clickCount"),
             agg_id.alias("aggregationId"),
         ).alias("value"),
+        *keep,
     )
 
 
-def encode_seller_totals(totals: DataFrame) -> DataFrame:
+def encode_seller_totals(totals: DataFrame, *keep: str | Column) -> DataFrame:
     agg_id = C.seller_agg_id("display_date", "seller_id")
     return totals.select(
         agg_id.alias("key"),
@@ -63,6 +65,7 @@ def encode_seller_totals(totals: DataFrame) -> DataFrame:
             F.col("click_count").alias("clickCount"),
             agg_id.alias("aggregationId"),
         ).alias("value"),
+        *keep,
     )
 
 

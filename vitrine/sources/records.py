@@ -30,6 +30,17 @@ PARTITIONED_RECORD_SCHEMA = T.StructType(
 
 STAGE_RECORD_SCHEMA = T.StructType([T.StructField("topic", T.StringType())] + RECORD_SCHEMA.fields)
 
+# A published record: `position` orders the records of a key and, with the payload, tells a copy from another record.
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 ITEM_TYPE = T.StructType(
     [T.StructField("seller_id", T.LongType()), T.StructField("product_id", T.LongType())]
 )
@@ -66,6 +77,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the record tables as a stream that ends with the table.
+
+    The stream source takes folders and patterns only, so the path of a table in one file is written as a pattern.
+    """
+    return spark.readStream.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name)[:-1] + "[t]")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Redistribute rows over as many partitions as the session setting ``vitrine.input.partitions`` says.
 

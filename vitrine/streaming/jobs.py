@@ -27,6 +27,7 @@ from vitrine.streaming.state import VersionedState
 from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology, write_batch
 
 KINDS = ("impression", "click")
+Sink = Callable[[str, DataFrame, int], None]
 
 
 def topic_stream(spark: SparkSession, source: str | DataFrame, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -173,11 +174,13 @@ def latest_totals(spark: SparkSession, changelog_path: str) -> DataFrame:
 def topology_job(
     spark: SparkSession, impression_path: str, click_path: str, out: str, checkpoint: str,
     grains: tuple[str, ...] = ("channel", "product", "seller"), params: Params = DEFAULT,
-    max_files_per_trigger: int | None = 1, alert_grains: tuple[str, ...] = ("seller",),
+    max_files_per_trigger: int | None = 1, alert_grains: tuple[str, ...] = ("seller",), sink: Sink | None = None,
 ) -> SnapshotTopology:
     """The whole dataflow as one streaming job: both topics in; quarantine, flattened
-    stage, channel, product and seller snapshot stages, alerts and late counts out."""
-    topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params, alert_grains=alert_grains)
+    stage, channel, product and seller snapshot stages, alerts and late counts out.
+
+    With ``sink``, the stages are also published as keyed records (see :mod:`vitrine.streaming.topics`)."""
+    topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params, alert_grains=alert_grains, sink=sink)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -19,6 +19,7 @@ All outputs are partitioned by ``display_date`` and ``batch_id`` and overwritten
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,6 +116,8 @@ class SnapshotTopology:
 
     ``out`` receives one table per output: ``flattened``, ``<grain>`` snapshot
     stages, ``alerts`` and ``late_counts``; ``state`` keeps the versions.
+    ``sink(stage, rows, batch_id)`` is also given each batch's rows of a stage, with the time of their record as
+    ``record_ts``; a batch that runs again comes with the same id and rows.
     """
 
     spark: SparkSession
@@ -126,6 +129,7 @@ class SnapshotTopology:
     alert_grains: tuple[str, ...] = ("seller",)
     impression_partitions: int = 1
     click_partitions: int = 1
+    sink: Callable[[str, DataFrame, int], None] | None = None
     _state: VersionedState = field(init=False)
 
     def __post_init__(self):
@@ -226,14 +230,12 @@ class SnapshotTopology:
             logs[r["log"]]["released"] += r["n"]
             clock_after = _max(clock_after, r["clock"])
 
-        if self.write_flattened:
-            write_batch(
-                ranked.select(*LOG_SCHEMA.names, (F.col("arrival_rank") + F.lit(released_before)).alias("arrival_rank")),
-                self.output("flattened"),
-                batch_id,
-                ("display_date", "kind"),
-            )
         absolute = ranked.withColumn("arrival_rank", F.col("arrival_rank") + F.lit(released_before))
+        if self.write_flattened:
+            flattened = absolute.select(*LOG_SCHEMA.names, "arrival_rank")
+            write_batch(flattened, self.output("flattened"), batch_id, ("display_date", "kind"))
+            if self.sink:
+                self.sink("flattened", flattened, batch_id)
         self._write_steps(absolute, batch_id, clock_after)
 
         st.write(batch_id, "held", still_held)
@@ -312,7 +314,7 @@ class SnapshotTopology:
         changes = changes.persist()
         key = T.StructType([T.StructField("grain", T.StringType()), *KEY_TYPE.fields])
         closed = changes.where("key is not null").select(
-            F.from_json("key", key).alias("k"), "window_ms", "impression_count", "click_count", F.col("first_seller").cast("long").alias("first_seller")
+            F.from_json("key", key).alias("k"), "window_ms", "update_ms", "impression_count", "click_count", F.col("first_seller").cast("long").alias("first_seller")
         )
         for grain in self.grains:
             out = closed.where(F.col("k.grain") == grain).select(
@@ -320,8 +322,11 @@ class SnapshotTopology:
                 *([F.col("first_seller").alias("seller_id")] if grain == "product" else []),
                 F.timestamp_millis("window_ms").alias("window_start"),
                 F.timestamp_millis(F.col("window_ms") + self.params.window_ms).alias("window_end"),
-                "impression_count", "click_count",
+                "impression_count", "click_count", F.timestamp_millis("update_ms").alias("record_ts"),
             )
+            if self.sink:
+                self.sink(grain, out, batch_id)
+            out = out.drop("record_ts")
             write_batch(out, self.output(grain), batch_id)
             if grain in self.alert_grains:
                 table, message = ALERTS[grain]
