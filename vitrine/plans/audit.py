@@ -15,6 +15,7 @@ from vitrine.operators.totals import CHANNEL_KEY, channel_totals as _channel_tot
 from vitrine.params import DEFAULT, Params
 from vitrine.plans import counting
 from vitrine.plans import inputs as I
+from vitrine.sources.fields import field_inventory
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,8 @@ def lone_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("impression_count") == 0) & (F.col("click_count") > 0)
     ).select(*CHANNEL_KEY, "click_count")
 
+
+def event_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that producers send, declared or not, with its JSON types: unknown fields are dropped silently."""
+    impressions = I.impression_records(spark, data_dir).withColumn("kind", F.lit("impression"))
+    return field_inventory(impressions.unionByName(I.click_records(spark, data_dir).withColumn("kind", F.lit("click"))))
