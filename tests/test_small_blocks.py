@@ -11,11 +11,13 @@ from compare import assert_same_rows, duck
 from vitrine.params import Params
 from vitrine.plans import counting, counting_sql, literal, windows, windows_sql
 
-TINY = Params(rank_block_rows=16, offset_block_width=700, merge_bucket_ms=60_000)
+TINY = Params(rank_block_rows=16, offset_block_width=700, merge_bucket_ms=60_000, clock_block_offsets=50)
 
 CASES = [
     (counting.flattened_events, counting_sql.ARRIVAL_ORDER_SQL),
     (counting.partitioned_flattened_events, counting_sql.PARTITIONED_ORDER_SQL),
+    (counting.product_totals, counting_sql.PRODUCT_TOTALS_SQL),
+    (counting.grain_totals_one_pass, counting_sql.GRAIN_TOTALS_SQL),
     (windows.running_totals, windows_sql.CHANGELOG_SQL),
     (windows.late_updates, windows_sql.LATE_ROWS_SQL),
     (windows.channel_snapshots, windows_sql.CHANNEL_SNAPSHOTS_SQL),

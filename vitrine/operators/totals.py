@@ -11,22 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.order import ARRIVAL_KEY
+from vitrine.operators.first_seen import CANDIDATES, first_candidates, with_first_seller
+from vitrine.operators.flatten import explode_counted
+from vitrine.operators.order import Reuse, _as_is
+from vitrine.params import DEFAULT, Params
 
 CHANNEL_KEY = ["display_date", "seller_id", "product_id", "channel"]
 PRODUCT_KEY = ["display_date", "product_id"]
 SELLER_KEY = ["display_date", "seller_id"]
 
+
 def counts() -> list:
     """Sums of both counters, named as the counters."""
     return [F.sum("impression_count").alias("impression_count"), F.sum("click_count").alias("click_count")]
 
 
-def first_in_arrival(col: str):
-    """Value of ``col`` on the group's first row in arrival order (deterministic)."""
-    return F.min_by(col, F.struct(*ARRIVAL_KEY))
-
-
 def channel_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*CHANNEL_KEY).agg(*counts())
 
@@ -35,13 +34,14 @@ def seller_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SELLER_KEY).agg(*counts())
 
 
-def product_totals(clocked: DataFrame) -> DataFrame:
+def product_totals(counted: DataFrame, params: Params = DEFAULT, reuse: Reuse = _as_is) -> DataFrame:
     """Product totals over all channels and sellers, with the first seller seen that day.
 
-    ``clocked`` needs the arrival key columns (see :mod:`vitrine.operators.order`).
+    ``counted`` holds the counted events (see :mod:`vitrine.operators.first_seen`).
     """
-    return clocked.groupBy(*PRODUCT_KEY).agg(first_in_arrival("seller_id").alias("seller_id"), *counts()).select(
-        "display_date", "product_id", "seller_id", "impression_count", "click_count"
+    keyed = explode_counted(counted).groupBy(*PRODUCT_KEY).agg(*first_candidates(), *counts())
+    return with_first_seller(keyed, counted, params, reuse).select(
+        "display_date", "product_id", F.col("first_seller").alias("seller_id"), "impression_count", "click_count"
     )
 
 
@@ -60,26 +60,25 @@ def seller_alerts(sellers: DataFrame, threshold: int = 10) -> DataFrame:
     return sellers.where(F.col("impression_count") > F.lit(threshold))
 
 
-def grain_totals(clocked: DataFrame) -> DataFrame:
-    """Channel, product and seller totals from one scan, tagged by grain.
+def grain_totals(counted: DataFrame, params: Params = DEFAULT, reuse: Reuse = _as_is) -> DataFrame:
+    """Channel, product and seller totals of the counted events from one scan, tagged by grain.
 
     Rows are summed per channel key first, and only these sums are rolled up
     with GROUPING SETS; ``grouping_id`` tells the grains apart, because a null
     channel is a real key and cannot mark the coarser grains.
     """
-    first_seller = F.min_by("seller_id", "_first")
-    per_channel = clocked.groupBy(*CHANNEL_KEY).agg(F.min(F.struct(*ARRIVAL_KEY)).alias("_first"), *counts())
-    g = per_channel.groupingSets(
-        [CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY], *CHANNEL_KEY
-    ).agg(F.grouping_id().alias("_gid"), first_seller.alias("_first_seller"), *counts())
-    # grouping_id bits follow CHANNEL_KEY order: a set bit means "not grouped".
-    grain = F.when(F.col("_gid") == 0, F.lit("channel")).when(F.col("_gid") == 0b0101, F.lit("product")).otherwise(
-        F.lit("seller")
+    per_channel = explode_counted(counted).groupBy(*CHANNEL_KEY).agg(*first_candidates(), *counts())
+    g = per_channel.groupingSets([CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY], *CHANNEL_KEY).agg(
+        F.grouping_id().alias("_gid"), *[F.min(c).alias(c) for c in CANDIDATES.values()], *counts()
     )
+    # grouping_id bits follow CHANNEL_KEY order: a set bit means "not grouped".
+    is_product = F.col("_gid") == 0b0101
+    g = with_first_seller(g.withColumns({c: F.when(is_product, F.col(c)) for c in CANDIDATES.values()}), counted, params, reuse)
+    grain = F.when(F.col("_gid") == 0, F.lit("channel")).when(is_product, F.lit("product")).otherwise(F.lit("seller"))
     return g.select(
         grain.alias("grain"),
         "display_date",
-        F.when(F.col("_gid") == 0b0101, F.col("_first_seller")).otherwise(F.col("seller_id")).alias("seller_id"),
+        F.coalesce("seller_id", "first_seller").alias("seller_id"),
         "product_id",
         "channel",
         "impression_count",

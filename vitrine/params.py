@@ -19,6 +19,8 @@ class Params:
     rank_block_rows: int = 1 << 20
     # Offsets per block when the per-topic clock is computed.
     offset_block_width: int = 1 << 22
+    # Offsets per block when a topic's clock is only bounded, to tell which of two rows came first.
+    clock_block_offsets: int = 1 << 12
     # Span of the time buckets used to merge the topics' logs into one order: a task sorts at most
     # one row per log and millisecond of a bucket.
     merge_bucket_ms: int = 60_000

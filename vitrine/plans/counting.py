@@ -79,7 +79,7 @@ def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Day totals per product, with the first seller seen that day."""
-    return TT.product_totals(I.clocked(spark, data_dir, params))
+    return TT.product_totals(I.counted(spark, data_dir), params, I.materialize)
 
 
 def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def seller_alerts(spark: SparkSession, data_dir: str, threshold: int = DEFAULT.t
 
 def grain_totals_one_pass(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Channel, product and seller totals from one scan, tagged by grain."""
-    return TT.grain_totals(I.clocked(spark, data_dir, params))
+    return TT.grain_totals(I.counted(spark, data_dir), params, I.materialize)
 
 
 def aggregation_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators.flatten import counted_events
 from vitrine.operators.order import arrival_rows, clocked_rows
 from vitrine.params import DEFAULT, Params
 from vitrine.sources.decode import decode_both, decode_events, decode_partitioned
@@ -98,6 +99,11 @@ def events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return decode_both(impression_records(spark, data_dir), click_records(spark, data_dir), **kw)
 
 
+def counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with at least one countable item, decoded once."""
+    return materialize(counted_events(events(spark, data_dir)))
+
+
 def clocked(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Valid flattened rows with the arrival key, without the global rank (payloads decoded once)."""
     return clocked_rows(events(spark, data_dir), params, reuse=materialize)
