@@ -91,14 +91,14 @@ def test_recurring_templates_are_dropped_after_the_first(spark):
     assert line_templates.without_recurring_lines(docs.limit(0), 3).count() == 0
 
 
-def test_a_long_line_is_dropped_from_its_second_document_on(spark):
+def test_an_exact_line_is_dropped_from_its_second_document_on(spark):
     rng = random.Random(8)
     long, short, own = words(rng, 60), " ".join(words(rng, 40)), [" ".join(words(rng, 55)) for _ in range(3)]
     edited = " ".join([*long[:-1], "changed"])
     rows = [(1, f"{own[0]}\n{' '.join(long)} 17\n{short}"), (2, f"{own[1]}\n{' '.join(long)} 23\n{short}"), (3, f"{own[2]}\n{edited} 17")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.without_recurring_lines(docs.where("doc_id < 3"), 3).collect()}
-    assert found == {1: (rows[0][1], 0), 2: (f"{own[1]}\n{short}", 1)}
+    assert found == {1: (rows[0][1], 0), 2: (own[1], 2)}
     alike = {r.doc_id: r.n_dropped for r in line_templates.without_recurring_lines(docs.where("doc_id != 2"), 3).collect()}
     assert alike == {1: 0, 3: 0}
 

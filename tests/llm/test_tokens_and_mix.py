@@ -133,6 +133,28 @@ def test_quality_on_held_out_rows(spark, sf01):
     good = [k for k in truth if truth[k] == 1 and not verdicts[k].base_failed]
     assert sum(verdicts[k].kept for k in good) >= 0.97 * len(good)
     assert not any(r.kept and r.base_failed for r in verdicts.values())
+    poor = [k for k in truth if truth[k] == 0]
+    assert sum(verdicts[k].kept for k in poor) <= 0.05 * len(poor)
+
+
+def test_stages_keep_columns_and_rows_apart(spark, sf01):
+    """Extra columns with the operators' own names stay, and rows without an id, or with the same one, are mixed by themselves."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").selectExpr(
+        "if(doc_id % 3 = 0, null, doc_id % 7) as doc_id", "text", "source", "doc_id as quality", "doc_id as n_lines", "doc_id as verdict", "doc_id as gone",
+        "doc_id as mixed_row",
+    )
+    for name, stage in corpus_pipeline.STAGES[1:4:2]:
+        out = stage(spark, docs, sf01)
+        assert out.columns == docs.columns, name
+        assert out.where("not (quality = n_lines and n_lines = verdict and verdict = gone and gone = mixed_row)").isEmpty(), name
+    model = quality_rules.train([], [])
+    kept = quality_rules.kept_documents(docs.limit(40), model)
+    assert kept.columns == docs.columns and kept.where("quality != n_lines").isEmpty()
+    small = docs.select("doc_id", "text", "source")
+    sizes = {(r.source, r.target) for r in mixing.mix(small, [1, 2, 3], 3, 5).select("source_size", "target").withColumnRenamed("source_size", "source").collect()}
+    mixed = mixing.mixed_documents(small, [1, 2, 3], 3, 5).selectExpr("source", r"regexp_count(text, '[^\\x20\\x09-\\x0D]+') as n")
+    taken = sorted(r["sum(n)"] for r in mixed.groupBy("source").sum("n").collect())
+    assert taken == [pytest.approx(target, rel=0.05) for target in sorted(t for _, t in sizes)]
 
 
 def test_pipeline_stages(spark, sf01):

@@ -8,10 +8,9 @@ behind the leading ones are cut into `FIELDS` runs, and a leaf keeps one
 template for each run left open.  Two lines of a leaf share a template if they
 differ in one run only.
 
-A template that occurs in `min_docs` documents or more is boilerplate: its lines
-stay in the document with the smallest doc_id and are dropped everywhere else.
-For a long line two documents that share its exact template, without an open run,
-are enough: so many equal words do not meet by chance.
+A template is boilerplate if two documents share it as it is, or `min_docs` share it
+with an open run.  Its lines stay in the document with the smallest doc_id and are
+dropped everywhere else.
 """
 
 from __future__ import annotations
@@ -24,14 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import saved
+from vitrine.llm.tables import free_name, saved
 
 LEADING_TOKENS = 2
 FIELDS = 4
 # Lines with fewer tokens have only their exact template: a field would leave too little of them.
 FIELD_TOKENS = 8
-# Lines with this many tokens or more are copies as soon as two documents share their exact template.
-LONG_TOKENS = 50
 # Anchored at a token's start and without backtracking, so each token is read once.
 _VARIABLE = re.compile(rb"(?<![^ ])[^ 0-9]*+[0-9][^ ]*")
 
@@ -39,7 +36,7 @@ _VARIABLE = re.compile(rb"(?<![^ ])[^ 0-9]*+[0-9][^ ]*")
 def templates(line: bytes) -> list[int]:
     """Ids of the line's templates, the one without an open run first; none for a blank line.
 
-    An id is odd if it is the exact template of a long line, and even otherwise.
+    An id is odd if it is that of an exact template, and even otherwise.
     """
     plain = _VARIABLE.sub(b"<*>", b" ".join(line.split()))
     if not plain:
@@ -54,9 +51,7 @@ def templates(line: bytes) -> list[int]:
         path = b"%d %s" % (count, b" ".join(tokens[:LEADING_TOKENS]))
         found += [b"%s %d< %s" % (path, k, b" ".join(runs[:k] + runs[k + 1 :])) for k in range(FIELDS)]
     ids = [(xxhash.xxh3_64_intdigest(t) & ~1) - (1 << 63) for t in found]
-    if count >= LONG_TOKENS:
-        ids[0] += 1
-    return ids
+    return [ids[0] + 1, *ids[1:]]
 
 
 def _lines(text: str | None) -> list[str]:
@@ -80,23 +75,26 @@ def recurring_templates(docs: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int) -> DataFrame:
-    """`docs` with recurring lines dropped from `text`, and `n_lines`, `n_dropped` (long) added.
+def without_recurring_lines(docs: DataFrame, min_docs: int, counted: bool = True) -> DataFrame:
+    """`docs` with recurring lines dropped from `text`, and if `counted` with `n_lines`, `n_dropped` (long).
 
     Every row stays, even if no line is left.  A null text stays null.  A row
     without a doc_id keeps all lines; rows that repeat a doc_id count as one
-    document per row and are treated alike.
+    document per row and are treated alike.  The two counts replace columns of
+    their names; without them all columns but `text` stay as they are.
     """
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    added = ("n_lines", "n_dropped") if counted else ()
+    kept = [c for c in docs.columns if c not in added]
+    gone, clean_text = free_name(docs, "gone"), free_name(docs, "clean")
     drops = recurring_templates(docs, min_docs)
-    joined = docs.select(*kept).join(drops.withColumnRenamed("drop", "_drop"), "doc_id", "left")
+    joined = docs.select(*kept).join(drops.withColumnRenamed("drop", gone), "doc_id", "left")
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def clean(rows):
         import pandas as pd
 
         out = []
-        for text, drop in zip(rows["text"], rows["_drop"]):
+        for text, drop in zip(rows["text"], rows["drop"]):
             lines = _lines(text)
             if drop is None or not lines:
                 out.append((text, len(lines), 0))
@@ -106,6 +104,6 @@ def without_recurring_lines(docs: DataFrame, min_docs: int) -> DataFrame:
             out.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    cleaned = joined.withColumn("_clean", clean(F.struct("text", "_drop")))
-    columns = [F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in kept]
-    return cleaned.select(*columns, "_clean.n_lines", "_clean.n_dropped")
+    cleaned = joined.withColumn(clean_text, clean(F.struct("text", F.col(gone).alias("drop"))))
+    columns = [F.col(clean_text)["text"].alias("text") if c == "text" else F.col(f"`{c}`") for c in kept]
+    return cleaned.select(*columns, *[F.col(clean_text)[c].alias(c) for c in added])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitrine.llm.tables import numbered, saved
+from vitrine.llm.tables import free_name, numbered, saved
 
 WORDS = r"[^\x20\x09-\x0D]+"
 # The highest bits of a document's draw name its slot in the seeded order: 4,096 slots a source.
@@ -40,7 +40,8 @@ def source_targets(sources: DataFrame, weights: list[int], max_epochs: int) -> D
 
 
 def mix(
-    docs: DataFrame, weights: list[int], max_epochs: int, seed: int, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame, weights: list[int], max_epochs: int, seed: int, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """(doc_id, size, source_size, target, times) for every row: how often the mix repeats it.
 
@@ -48,7 +49,8 @@ def mix(
     documents in the order of a seeded hash of doc_id, so reruns agree, and
     passes over each that no longer fits.  The smallest document left may then
     overshoot if that brings the source closer to its target.  Rows repeated in
-    the input are drawn alike.  An empty table gives no rows.
+    the input are drawn alike.  An empty table gives no rows.  `keep` names columns
+    of `docs` that the result carries on.
     """
     key = F.xxhash64("source", F.col("source").isNull())
     draw = F.xxhash64("doc_id", "size", F.lit(seed))
@@ -57,8 +59,9 @@ def mix(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
+            *keep,
         )
-        .select("doc_id", "source", "size", key.alias("key"), draw.alias("draw"), F.shiftright(draw, SLOT_SHIFT).alias("slot"))
+        .select(*keep, "doc_id", "source", "size", key.alias("key"), draw.alias("draw"), F.shiftright(draw, SLOT_SHIFT).alias("slot"))
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     # Whole repetitions first; what remains of the target is the gap that sampled documents fill.
@@ -82,7 +85,7 @@ def mix(
     last = spare.where("weight > left and weight < 2 * left").groupBy("key").agg(F.min(F.struct("weight", "draw"))["draw"].alias("last"))
     once_more = F.col("drawn") | ((F.col("size") > 0) & F.col("draw").eqNullSafe(F.col("last")))
     return rows.join(last, "key", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + once_more.cast("long")).alias("times")
+        *keep, "doc_id", "size", "source_size", "target", (F.col("whole") + once_more.cast("long")).alias("times")
     )
 
 
@@ -120,10 +123,11 @@ def _sample_limits(rows: DataFrame, gaps: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: list[int], max_epochs: int, seed: int) -> DataFrame:
-    """The mix itself: every row of `docs` as often as the mix takes it."""
-    times = mix(docs, weights, max_epochs, seed).groupBy("doc_id").agg(F.max("times").alias("_times")).where("_times > 0")
-    return (
-        docs.join(times, docs["doc_id"].eqNullSafe(times["doc_id"])).select(*[docs[c] for c in docs.columns], "_times")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .drop("_times", "_copy")
-    )
+    """The mix itself: every row of `docs` as often as the mix takes it, with its columns as they are.
+
+    Rows are told apart by a number of their own, so a missing or repeated doc_id changes no other row's share.
+    """
+    row, times, copy = (free_name(docs, name) for name in ("mixed_row", "mixed_times", "mixed_copy"))
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()))
+    taken = mix(rows, weights, max_epochs, seed, keep=(row,)).where("times > 0").select(row, F.col("times").alias(times))
+    return rows.join(taken, row).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(row, times, copy)

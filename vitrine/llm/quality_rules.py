@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.ngrams import BITS, LinearModel, character_ngrams, labelled_sample, word_ngrams
+from vitrine.llm.tables import free_name
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -122,11 +123,12 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int, seed: int) -> Linear
     return LinearModel.unpacked(bytes(found[0][0])) if found else train([], [])
 
 
-def judged(docs: DataFrame, model: LinearModel, text: str = "text") -> DataFrame:
-    """`docs` with a struct `quality`: the counts of `COUNTS`, `base_failed`, `probability` and `kept`.
+def judged(docs: DataFrame, model: LinearModel, text: str = "text", name: str = "quality") -> DataFrame:
+    """`docs` with a struct called `name`: the counts of `COUNTS`, `base_failed`, `probability` and `kept`.
 
     A text with fewer than 20 words, or with over 30 % repeated words, fails; null
     counts as no words.  Others are kept if the model gives them `KEEP_PROBABILITY`.
+    Repeated rows get equal verdicts.  The struct replaces a column of its name.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -141,4 +143,10 @@ def judged(docs: DataFrame, model: LinearModel, text: str = "text") -> DataFrame
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "probability", "kept"]
         return pd.DataFrame(out, columns=names)
 
-    return docs.withColumn("quality", judge(F.col(text)))
+    return docs.withColumn(name, judge(F.col(text)))
+
+
+def kept_documents(docs: DataFrame, model: LinearModel) -> DataFrame:
+    """The rows of `docs` that :func:`judged` keeps, with all their columns as they are."""
+    verdict = free_name(docs, "verdict")
+    return judged(docs, model, name=verdict).where(F.col(verdict)["kept"]).drop(verdict)

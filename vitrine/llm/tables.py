@@ -19,6 +19,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, or the first form of it with underscores in front that no column of `df` has (whatever its case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def numbered(df: DataFrame, *keys: str, total: str | None = None) -> DataFrame:
     """Add `row_no`, the row's place (from 0) when all rows are sorted by `keys`.
 
