@@ -15,13 +15,12 @@ from vitrine.plans.inputs import work_path
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judged(docs, queries.quality_model_for(spark, docs, data_dir))
-    return judged.where("quality.kept").select(*docs.columns)
+    return quality_rules.kept_documents(docs, queries.quality_model_for(spark, docs, data_dir))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that recur across documents; `n_chars` follows the text."""
-    cleaned = line_templates.without_recurring_lines(docs, queries.TEMPLATE_DOCS)
+    cleaned = line_templates.without_recurring_lines(docs, queries.TEMPLATE_DOCS, counted=False)
     return cleaned.selectExpr(*["cast(length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
