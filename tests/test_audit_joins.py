@@ -1,0 +1,29 @@
+"""Audits over tables with about one key per event: none of them may pass through the driver as a broadcast."""
+
+import datetime as dt
+
+from vitrine.plans import audit
+
+AT = dt.datetime(2026, 6, 1, 9)
+SCHEMA = "kafka_offset long, record_ts timestamp, record_key string, payload string"
+
+
+def _folder(spark, scratch):
+    """Made-up topics: event e1 is delivered twice, and (7, 41) and (74, 1) have the same undelimited id."""
+    event = '{"eventId":"%s","displayDate":1780272000000,"channel":"WEB","data":[{"sellerId":%d,"productId":%d}],"timestamp":1780300000000}'
+    shown = [event % row for row in (("e1", 7, 41), ("e1", 7, 41), ("e2", 74, 1), ("e3", 5, 5))]
+    for name, payloads in (("impression_records", shown), ("click_records", shown[:1])):
+        rows = [(n, AT, None, payload) for n, payload in enumerate(payloads)]
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_deliveries_are_not_broadcast(spark, scratch):
+    out = audit.dedup_channel_totals(spark, _folder(spark, scratch))
+    assert "Broadcast" not in _plan(out)
+    assert sorted((r.seller_id, r.product_id, r.impression_count, r.click_count) for r in out.collect()) == [(5, 5, 1, 0), (7, 41, 1, 1), (74, 1, 1, 0)]
+    assert "Broadcast" not in _plan(out)

@@ -38,13 +38,15 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
     The first offset per id is a partial aggregate; the semi join is keyed by
     (kind, event_id, offset), so an id redelivered many times does not skew it.
+    It is a merge join, as there is about one first offset per event: Spark takes
+    rows decoded from JSON for much smaller than they are, and would broadcast them.
     """
     firsts = (
         events.where(F.col("event_id").isNotNull())
         .groupBy("kind", "event_id")
         .agg(F.min("kafka_offset").alias("kafka_offset"))
     )
-    with_id = events.where(F.col("event_id").isNotNull()).join(firsts, ["kind", "event_id", "kafka_offset"], "left_semi")
+    with_id = events.where(F.col("event_id").isNotNull()).join(firsts.hint("merge"), ["kind", "event_id", "kafka_offset"], "left_semi")
     return with_id.unionByName(events.where(F.col("event_id").isNull()))
 
 
