@@ -27,3 +27,10 @@ def test_first_deliveries_are_not_broadcast(spark, scratch):
     assert "Broadcast" not in _plan(out)
     assert sorted((r.seller_id, r.product_id, r.impression_count, r.click_count) for r in out.collect()) == [(5, 5, 1, 0), (7, 41, 1, 1), (74, 1, 1, 0)]
     assert "Broadcast" not in _plan(out)
+
+
+def test_shared_ids_are_not_broadcast(spark, scratch):
+    out = audit.aggregation_id_collisions(spark, _folder(spark, scratch))
+    assert "Broadcast" not in _plan(out)
+    assert sorted((r.seller_id, r.product_id, r.keys_sharing, r.impression_count) for r in out.collect()) == [(7, 41, 2, 2), (74, 1, 2, 1)]
+    assert "Broadcast" not in _plan(out)

@@ -6,7 +6,7 @@ where that changes the numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
@@ -57,15 +57,11 @@ def dedup_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregation_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel keys whose undelimited aggregation id is shared with another key."""
-    totals = counting.channel_totals(spark, data_dir).withColumn(
-        "channel_agg_id", C.channel_agg_id("display_date", "seller_id", "product_id", "channel")
-    )
-    shared = (
-        totals.groupBy("channel_agg_id")
-        .agg(F.count(F.lit(1)).alias("keys_sharing"))
-        .where(F.col("keys_sharing") >= 2)
-    )
-    return totals.join(shared, "channel_agg_id").select(
+    agg_id = C.channel_agg_id("display_date", "seller_id", "product_id", "channel")
+    totals = counting.channel_totals(spark, data_dir).withColumn("channel_agg_id", agg_id)
+    # Few keys can share an id, as they differ only in where its digits are cut.
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("channel_agg_id"))
+    return totals.withColumn("keys_sharing", sharing).where(F.col("keys_sharing") >= 2).select(
         "channel_agg_id", *CHANNEL_KEY, "keys_sharing", "impression_count", "click_count"
     )
 
