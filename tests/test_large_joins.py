@@ -1,8 +1,9 @@
-"""Audits over tables with about one key per event: none of them may pass through the driver as a broadcast."""
+"""Joins with tables of about one row per event: none of them may pass through the driver as a broadcast."""
 
 import datetime as dt
 
-from vitrine.plans import audit
+from vitrine.operators.order import arrival_rows
+from vitrine.plans import audit, inputs
 
 AT = dt.datetime(2026, 6, 1, 9)
 SCHEMA = "kafka_offset long, record_ts timestamp, record_key string, payload string"
@@ -34,3 +35,10 @@ def test_shared_ids_are_not_broadcast(spark, scratch):
     assert "Broadcast" not in _plan(out)
     assert sorted((r.seller_id, r.product_id, r.keys_sharing, r.impression_count) for r in out.collect()) == [(7, 41, 2, 2), (74, 1, 2, 1)]
     assert "Broadcast" not in _plan(out)
+
+
+def test_clock_runs_are_not_broadcast(spark, scratch):
+    out = arrival_rows(inputs.events(spark, _folder(spark, scratch)))
+    assert "Broadcast" not in _plan(out)
+    assert sorted(r.arrival_rank for r in out.collect()) == [1, 2, 3, 4, 5]
+    assert "Broadcast" not in _plan(out)

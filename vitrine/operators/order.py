@@ -104,9 +104,10 @@ def with_arrival_rank(rows: DataFrame, params: Params = DEFAULT, log: Sequence[s
         (F.col("_upto") - F.col("_last")).alias("_shift"),
         F.explode(F.sequence(block_of(F.col("_first"), params.rank_block_rows), block_of(F.col("_last"), params.rank_block_rows))).alias("_piece"),
     )
+    # There is about one run per record, too many to broadcast.
     return (
         rows.withColumn("_piece", piece)
-        .join(pieces, [*log, "topic_time", "_piece"])
+        .join(pieces.hint("merge"), [*log, "topic_time", "_piece"])
         .select(*rows.columns, (F.col("own_ordinal") + F.col("_shift")).alias("arrival_rank"))
     )
 

@@ -27,9 +27,6 @@ class Params:
     # Streaming only: a topic without new rows in a micro-batch is taken to stand this far behind the
     # other topic's clock, so that an idle topic holds nothing back.  None waits for it however long.
     idle_ms: int | None = None
-    # Streaming only: groups of keys in the keyed state.  It bounds the tasks that a batch can use and must not change
-    # while a job keeps its checkpoint.
-    state_buckets: int = 32
 
     def with_(self, **changes) -> "Params":
         return replace(self, **changes)

@@ -1,94 +1,84 @@
-"""Day totals and open windows in Spark's keyed state.
+"""Day totals in Spark's keyed state, and the windows that each micro-batch sets and closes.
 
 The input has one row for each key and stretch of stream time (see
-:func:`vitrine.operators.snapshots.segment_sums`), plus a clock row for every
-bucket of keys and batch.  A bucket is one group of the stateful operator: its
-totals and open windows are map states, so a batch touches only the keys that it
-has rows for, and the clock row closes the windows of idle keys.  The operator
-runs without a watermark, so late rows still reach the totals.
+:func:`vitrine.operators.snapshots.segment_sums`), plus a clock row per batch,
+whose ``grain`` is null.  :func:`day_totals` is a streaming sum without a
+watermark, so late rows still reach the totals.  It gives the totals of the keys
+that a batch changed; :func:`window_values` walks back from there to the total
+after each stretch.
+
+Only windows that are still open pass from one batch to the next.  They hold all
+that matters of a key's past: a latest record time outside of them lies in a
+closed window, so that it can neither publish nor make a late row current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from vitrine.params import Params
 
 NEVER = -(2**62)
+KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
+KEY = ["grain", *KEY_COLUMNS]
+_KEY = "grain string, display_date date, seller_id long, product_id long, channel string"
 STEPS = (
-    "bucket int, key string, arrival_rank long, alone boolean, clock_ms long, record_ms long, impression_count long, click_count long, "
-    "old_impressions long, old_clicks long, first_seller string, day string, batch_id long"
-)
-CHANGES = (
-    "key string, window_ms long, impression_count long, click_count long, update_ms long, first_seller string, "
-    "day string, late_impressions long, late_clicks long"
+    f"{_KEY}, arrival_rank long, alone boolean, clock_ms long, record_ms long, impression_count long, click_count long, "
+    "old_impressions long, old_clicks long, first_seller long, batch_id long"
 )
-_VALUES = "impression_count long, click_count long, update_ms long, first_seller string"
+OPEN_WINDOWS = f"{_KEY}, window_ms long, impressions long, clicks long, update_ms long, first_seller long"
 
 
-class KeyedSnapshots(StatefulProcessor):
-    """Adds each key's steps to its total and publishes a window's last total once the clock has closed it."""
+def day_totals(steps: DataFrame) -> DataFrame:
+    """Totals per key over all batches; the row without a grain has the latest clock and batch."""
+    return steps.groupBy(*KEY).agg(
+        F.sum("impression_count").alias("total_impressions"), F.sum("click_count").alias("total_clicks"),
+        F.min_by("first_seller", "arrival_rank").alias("first_seller"),
+        F.max("clock_ms").alias("clock_ms"), F.max("batch_id").alias("batch_id"),
+    )
 
-    def __init__(self, window_ms: int, grace_ms: int):
-        self.window_ms, self.grace_ms = window_ms, grace_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getMapState("totals", "key string", _VALUES)
-        self.open = handle.getMapState("open_windows", "key string, window_ms long", _VALUES)
-        self.taken = handle.getValueState("taken", "batch_id long")
+def window_values(steps: DataFrame, totals: DataFrame, open_windows: DataFrame, params: Params) -> DataFrame:
+    """The steps of a batch with the last value of each window that was open, and the counts of late rows.
 
-    def close(self) -> None:
-        pass
+    ``totals`` are those after the batch.  ``window_ms`` is null on rows that do not set a window's last value.
+    """
+    past = totals.select(*KEY, F.lit(-2).alias("arrival_rank"), "total_impressions", "total_clicks", F.col("first_seller").alias("seller"))
+    held = open_windows.select(
+        *KEY, F.lit(-1).alias("arrival_rank"), F.col("update_ms").alias("record_ms"), F.col("first_seller").alias("seller"),
+        F.col("impressions").alias("held_impressions"), F.col("clicks").alias("held_clicks"),
+    )
+    rows = steps.drop("first_seller", "batch_id").unionByName(past, allowMissingColumns=True).unionByName(held, allowMissingColumns=True)
+    # A key has one row per stretch, so its rows fit one ordered window.
+    order = Window.partitionBy(*KEY).orderBy("arrival_rank", "record_ms")
+    whole, upto, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, Window.currentRow, -1))
 
-    def _is_open(self, window_ms: int, clock_ms: int) -> bool:
-        return window_ms + self.window_ms + self.grace_ms > clock_ms
+    def total(count: str, known: str):
+        earlier = F.max(known).over(whole) - F.sum(count).over(whole)
+        return earlier + F.sum(count).over(upto)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        steps = pd.concat(list(rows))
-        if self.taken.exists():  # an upstream batch that was written again counts once
-            steps = steps[steps.batch_id > self.taken.get()[0]]
-        if not len(steps):
-            return
-        self.taken.update((int(steps.batch_id.max()),))
-        clocks = steps.key.isna()
-        clock_ms = int(steps.clock_ms[clocks].max())
-        stored = {tuple(k): tuple(v) for k, v in self.open.iterator()}
-        windows, totals, late = dict(stored), {}, {}
-        for step in steps[~clocks].sort_values("arrival_rank").itertuples(index=False):
-            if step.key not in totals:
-                known = self.totals.getValue((step.key,))
-                totals[step.key] = tuple(known) if known else (0, 0, NEVER, step.first_seller)
-            impressions, clicks, before, seller = totals[step.key]
-            update_ms = max(before, step.record_ms)
-            total = (impressions + step.impression_count, clicks + step.click_count, update_ms, seller)
-            totals[step.key] = total
-            window_ms = update_ms - update_ms % self.window_ms
-            is_open = self._is_open(window_ms, step.clock_ms)
-            if is_open:
-                windows[step.key, window_ms] = total
-            if step.day is not None:
-                if step.alone:
-                    missed = (0, 0) if is_open else (step.impression_count, step.click_count)
-                else:  # rows before the key's first current one were late, unless the key was current already
-                    was_current = before >= step.clock_ms - step.clock_ms % self.window_ms
-                    missed = (0, 0) if was_current else (step.old_impressions, step.old_clicks)
-                counts = late.get(step.day, (0, 0, 0, 0))
-                late[step.day] = tuple(a + b for a, b in zip(counts, (step.impression_count, step.click_count, *missed)))
-        for name, total in totals.items():
-            self.totals.updateValue((name,), _plain(total))
-        out = []
-        for at, total in windows.items():
-            if not self._is_open(at[1], clock_ms):
-                out.append((*at, *total, None, 0, 0))
-                if at in stored:
-                    self.open.removeKey(at)
-            elif stored.get(at) != total:
-                self.open.updateValue((at[0], int(at[1])), _plain(total))
-        out += [(None, 0, rows[0], rows[1], 0, None, day, *rows[2:]) for day, rows in late.items()]
-        if out:
-            yield pd.DataFrame(out, columns=[field.split()[0] for field in CHANGES.split(", ")])
+    rows = rows.select(
+        *KEY, "arrival_rank", "record_ms", "alone", "clock_ms", "impression_count", "click_count", "old_impressions", "old_clicks",
+        F.coalesce("held_impressions", total("impression_count", "total_impressions")).alias("impressions"),
+        F.coalesce("held_clicks", total("click_count", "total_clicks")).alias("clicks"),
+        F.max("record_ms").over(upto).alias("update_ms"),
+        F.coalesce(F.max("record_ms").over(before), F.lit(NEVER)).alias("before_ms"),
+        F.max("seller").over(whole).alias("first_seller"),
+    )
+    size = F.lit(params.window_ms)
+    window = F.col("update_ms") - F.pmod("update_ms", size)
+    is_open = (F.col("arrival_rank") == -1) | (F.col("alone").isNotNull() & (window + size + F.lit(params.grace_ms) > F.col("clock_ms")))
+    rows = rows.withColumn("set_ms", F.when(is_open, window))
+    following = F.expr(f"lead(set_ms) IGNORE NULLS OVER (PARTITION BY {', '.join(KEY)} ORDER BY arrival_rank, record_ms)")
+    # Old rows ahead of their key's first current one were late, unless the key was current already.
+    was_current = F.col("before_ms") >= F.col("clock_ms") - F.pmod("clock_ms", size)
 
+    def late(count: str, old: str):
+        return F.when(F.col("alone") & F.col("set_ms").isNull(), F.col(count)).when(F.col(old).isNotNull() & ~was_current, F.col(old)).otherwise(0)
 
-def _plain(total: tuple) -> tuple:
-    return int(total[0]), int(total[1]), int(total[2]), total[3]
+    return rows.withColumn("next_ms", following).select(
+        *KEY, F.when(F.col("next_ms").isNull() | (F.col("next_ms") != F.col("set_ms")), F.col("set_ms")).alias("window_ms"),
+        "impressions", "clicks", "update_ms", "first_seller", "impression_count", "click_count",
+        late("impression_count", "old_impressions").alias("late_impressions"), late("click_count", "old_clicks").alias("late_clicks"),
+    )

@@ -1,4 +1,4 @@
-"""Small tables that a ``foreachBatch`` job carries from one micro-batch to the next: waiting rows and clocks.
+"""Small tables that a ``foreachBatch`` job carries from one micro-batch to the next: waiting rows, open windows and clocks.
 
 Micro-batch ``b`` reads the newest version older than ``b`` and writes version ``b``, so a batch that runs again reads the
 same rows and overwrites the same version.  Totals are not kept here but in Spark's keyed state

@@ -10,9 +10,9 @@ The first, driven by :meth:`SnapshotTopology.process` for each micro-batch of fl
    result does not depend on batch sizes.  Waiting rows and clocks are a small table per batch;
 3. released rows go to the flattened stage and, summed per key and stretch of stream time, to the second query.
 
-The second, :meth:`SnapshotTopology.publish`, keeps day totals and open windows in Spark's keyed state
-(:mod:`vitrine.streaming.keyed`) without a watermark, because the counter must keep late rows, and writes snapshots,
-alerts and late-row counts.
+The second, :meth:`SnapshotTopology.publish`, keeps day totals in Spark's keyed state (:mod:`vitrine.streaming.keyed`)
+without a watermark, because the counter must keep late rows, and writes snapshots, alerts and late-row counts.  The
+windows still open, those of the last seconds of stream time, are a small table per batch too.
 
 All outputs are partitioned by ``display_date`` and ``batch_id`` and overwritten when a micro-batch runs again.
 """
@@ -32,7 +32,7 @@ from vitrine.operators.order import TOPIC_PARTITION, block_of, with_arrival_rank
 from vitrine.operators.scan import running
 from vitrine.operators.totals import CHANNEL_KEY, PRODUCT_KEY, SELLER_KEY
 from vitrine.params import DEFAULT, Params
-from vitrine.streaming.keyed import CHANGES, NEVER, STEPS, KeyedSnapshots
+from vitrine.streaming.keyed import KEY, KEY_COLUMNS, NEVER, OPEN_WINDOWS, STEPS, day_totals, window_values
 from vitrine.streaming.state import VersionedState, path_exists
 
 FLAT_SCHEMA = T.StructType(
@@ -68,8 +68,6 @@ ALERTS = {
     "product": ("product_alerts", lambda: C.product_alert_message("display_date", "seller_id", "product_id", "impression_count", "click_count")),
 }
 
-KEY_COLUMNS = ["display_date", "seller_id", "product_id", "channel"]
-KEY_TYPE = T.StructType([T.StructField(k, _KEY_TYPES[k]) for k in KEY_COLUMNS])
 _SNAPSHOT = "window_start timestamp, window_end timestamp, impression_count long, click_count long"
 # Read schemas of the output tables, so that a table without rows can be read too.
 OUTPUT_SCHEMAS = {
@@ -92,11 +90,9 @@ def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{out}/{name}")
 
 
-def _key_struct(keys: list[str]):
-    """The grain's key as one struct over all key columns; columns outside the grain are null."""
-    return F.struct(
-        *[(F.col(k) if k in keys else F.lit(None).cast(_KEY_TYPES[k])).alias(k) for k in KEY_COLUMNS]
-    )
+def _key_columns(keys: list[str]) -> list[Column]:
+    """All key columns; those outside the grain's key are null."""
+    return [(F.col(k) if k in keys else F.lit(None).cast(_KEY_TYPES[k])).alias(k) for k in KEY_COLUMNS]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=("display_date",)) -> None:
@@ -253,56 +249,50 @@ class SnapshotTopology:
         keyed = None
         for grain in self.grains:
             part = ranked.select(
-                F.lit(grain).alias("grain"), _key_struct(GRAINS[grain]).alias("key"), "arrival_rank", "topic_time", "record_ts",
-                "impression_count", "click_count", "seller_id",
+                F.lit(grain).alias("grain"), *_key_columns(GRAINS[grain]), "arrival_rank", "topic_time", "record_ts",
+                "impression_count", "click_count", F.col("seller_id").alias("seller"),
             )
             keyed = part if keyed is None else keyed.unionByName(part)
         into_window = F.pmod(C.ts_to_ms("topic_time"), F.lit(self.params.window_ms))
         window = C.ts_to_ms("topic_time") - into_window
         is_old = C.ts_to_ms("record_ts") < window
-        sums = SN.segment_sums(keyed, ["grain", "key"], self.params, [
-            F.min_by("seller_id", "arrival_rank").alias("first_seller"), F.min(F.when(~is_old, F.col("arrival_rank"))).alias("first_current"),
-        ])
+        sums = SN.segment_sums(keyed, KEY, self.params, [F.min_by("seller", "arrival_rank").alias("first_seller")])
+        steps = sums.select(
+            *KEY, "arrival_rank", F.col("alone").isNotNull().alias("alone"), C.ts_to_ms("topic_time").alias("clock_ms"),
+            F.coalesce(C.ts_to_ms("record_ts"), F.lit(NEVER)).alias("record_ms"), "impression_count", "click_count", "first_seller",
+        )
         if "channel" in self.grains:
             # Late rows are counted one by one: those before their key's first row of the current window may be late.
-            old = keyed.where((F.col("grain") == "channel") & is_old & (into_window >= self.params.grace_ms)).select(
-                "grain", "key", window.alias("clock_window"), F.col("arrival_rank").alias("at"),
-                F.col("impression_count").alias("i"), F.col("click_count").alias("c"),
+            of_window = ranked.where(into_window >= self.params.grace_ms).select(
+                F.struct(*CHANNEL_KEY).alias("key"), window.alias("clock_ms"), is_old.alias("is_old"), "arrival_rank", "impression_count", "click_count"
             )
-            firsts = sums.where("grain = 'channel' and alone is null").select("grain", "key", "clock_window", "first_current")
-            early = old.join(firsts, ["grain", "key", "clock_window"]).where("first_current is null or at < first_current")
-            early = early.groupBy("grain", "key", "clock_window").agg(F.sum("i").alias("old_impressions"), F.sum("c").alias("old_clicks"))
-            sums = sums.join(early, ["grain", "key", "clock_window"], "left")
-        else:
-            sums = sums.withColumns({"old_impressions": F.lit(0), "old_clicks": F.lit(0)})
-        name = F.to_json(F.struct("grain", "key.*"))
-        buckets = self.params.state_buckets
-        steps = sums.select(
-            F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int").alias("bucket"), name.alias("key"), "arrival_rank",
-            F.col("alone").isNotNull().alias("alone"), C.ts_to_ms("topic_time").alias("clock_ms"),
-            F.coalesce(C.ts_to_ms("record_ts"), F.lit(NEVER)).alias("record_ms"), "impression_count", "click_count",
-            F.coalesce("old_impressions", F.lit(0)).cast("long").alias("old_impressions"),
-            F.coalesce("old_clicks", F.lit(0)).cast("long").alias("old_clicks"), F.col("first_seller").cast("string").alias("first_seller"),
-            F.when(F.col("grain") == "channel", F.coalesce(F.col("key.display_date").cast("string"), F.lit(""))).alias("day"),
-        )
-        clocks = self.spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(clock_after).cast("long").alias("clock_ms"))
-        self._state.write_once(steps.unionByName(clocks, allowMissingColumns=True), path)
+            firsts = of_window.where("not is_old").groupBy("key", "clock_ms").agg(F.min("arrival_rank").alias("first_current"))
+            # There is about one first row per key and window, too many to broadcast.
+            early = of_window.where("is_old").join(firsts.hint("merge"), ["key", "clock_ms"], "left").where(
+                "first_current is null or arrival_rank < first_current"
+            )
+            early = early.groupBy("key", "clock_ms").agg(
+                F.max("arrival_rank").alias("arrival_rank"), F.sum("impression_count").alias("old_impressions"), F.sum("click_count").alias("old_clicks")
+            )
+            steps = steps.unionByName(early.select(
+                F.lit("channel").alias("grain"), "key.*", "clock_ms", "arrival_rank", F.lit(0).cast("long").alias("impression_count"),
+                F.lit(0).cast("long").alias("click_count"), "old_impressions", "old_clicks",
+            ), allowMissingColumns=True)
+        clock = self.spark.range(1).select(F.lit(clock_after).cast("long").alias("clock_ms"))
+        self._state.write_once(steps.unionByName(clock, allowMissingColumns=True), path)
 
     def publish(self) -> None:
         """Take the steps written so far into the keyed state, and write the snapshots, alerts and late counts they lead to."""
         if not self._state.exists(f"{self.state_path}/steps"):
             return
-        steps = self.spark.readStream.schema(STEPS).parquet(f"{self.state_path}/steps")
-        changes = steps.groupBy("bucket").transformWithStateInPandas(
-            KeyedSnapshots(self.params.window_ms, self.params.grace_ms), CHANGES, "Update", "None"
-        )
+        totals = day_totals(self.spark.readStream.schema(STEPS).parquet(f"{self.state_path}/steps"))
         settings = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
         before = {name: self.spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 self.spark.conf.set(name, value)
             query = (
-                changes.writeStream.foreachBatch(self._write_changes).outputMode("update")
+                totals.writeStream.foreachBatch(self._write_changes).outputMode("update")
                 .option("checkpointLocation", f"{self.state_path}/keyed").trigger(availableNow=True).start()
             )
         finally:
@@ -310,19 +300,26 @@ class SnapshotTopology:
                 self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
         query.awaitTermination()
 
-    def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
-        key = T.StructType([T.StructField("grain", T.StringType()), *KEY_TYPE.fields])
-        closed = changes.where("key is not null").select(
-            F.from_json("key", key).alias("k"), "window_ms", "update_ms", "impression_count", "click_count", F.col("first_seller").cast("long").alias("first_seller")
-        )
+    def _write_changes(self, totals: DataFrame, batch_id: int) -> None:
+        totals = totals.persist()
+        at_end = totals.where("grain is null").collect()
+        if not at_end:  # no steps since the last batch
+            totals.unpersist()
+            return
+        clock_ms, last = at_end[0]["clock_ms"], at_end[0]["batch_id"]
+        windows = VersionedState(self.spark, f"{self.state_path}/windows")
+        v = windows.latest_before(batch_id)
+        taken = (windows.read_json(v, "meta") or {"taken": -1})["taken"]
+        steps = self.spark.read.schema(STEPS).parquet(f"{self.state_path}/steps").where(F.col("batch_id").between(taken + 1, last))
+        known = windows.read(v, "open", OPEN_WINDOWS)
+        values = window_values(steps.where("grain is not null"), totals.where("grain is not null"), known, self.params).persist()
+        is_open = F.col("window_ms") + F.lit(self.params.window_ms + self.params.grace_ms) > F.lit(clock_ms)
         for grain in self.grains:
-            out = closed.where(F.col("k.grain") == grain).select(
-                *[F.col(f"k.{c}").alias(c) for c in GRAINS[grain]],
-                *([F.col("first_seller").alias("seller_id")] if grain == "product" else []),
+            out = values.where((F.col("grain") == grain) & ~is_open).select(
+                *GRAINS[grain], *([F.col("first_seller").alias("seller_id")] if grain == "product" else []),
                 F.timestamp_millis("window_ms").alias("window_start"),
                 F.timestamp_millis(F.col("window_ms") + self.params.window_ms).alias("window_end"),
-                "impression_count", "click_count", F.timestamp_millis("update_ms").alias("record_ts"),
+                F.col("impressions").alias("impression_count"), F.col("clicks").alias("click_count"), F.timestamp_millis("update_ms").alias("record_ts"),
             )
             if self.sink:
                 self.sink(grain, out, batch_id)
@@ -332,14 +329,19 @@ class SnapshotTopology:
                 table, message = ALERTS[grain]
                 write_batch(out.where(F.col("impression_count") > F.lit(self.params.threshold)).withColumn("message", message()), self.output(table), batch_id)
         if "channel" in self.grains:
+            counts = values.where("grain = 'channel'").groupBy("display_date").agg(
+                *[F.sum(c).alias(c) for c in ("impression_count", "click_count", "late_impressions", "late_clicks")]
+            )
             by_kind = F.inline(F.array(
                 F.struct(F.lit("impression").alias("kind"), F.col("impression_count").alias("rows"), F.col("late_impressions").alias("late_rows")),
                 F.struct(F.lit("click").alias("kind"), F.col("click_count").alias("rows"), F.col("late_clicks").alias("late_rows")),
             ))
-            counts = changes.where("key is null").select(F.col("day").try_cast("date").alias("display_date"), by_kind).where("rows > 0")
-            counts = counts.groupBy("display_date", "kind").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
-            write_batch(counts, self.output("late_counts"), batch_id)
-        changes.unpersist()
+            write_batch(counts.select("display_date", by_kind).where("rows > 0"), self.output("late_counts"), batch_id)
+        windows.write(batch_id, "open", values.where(is_open).select(*known.columns))
+        windows.write_json(batch_id, "meta", {"taken": last})
+        windows.commit(batch_id)
+        values.unpersist()
+        totals.unpersist()
 
     def finish(self) -> int:
         """End of a finite input: release every held row as one more batch; returns its id.
