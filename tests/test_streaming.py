@@ -112,6 +112,15 @@ def test_upstream_repeats_are_counted_once_and_ended_jobs_stay_ended(spark, scra
         topo.process(spark.createDataFrame([], FLAT_SCHEMA), 9)
 
 
+def test_a_finished_batch_that_runs_again_is_passed_over(spark, scratch):
+    rows = [("impression", o, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", 1, 0) for o, t, _ in IMPRESSIONS]
+    given = []
+    topo = SnapshotTopology(spark, f"{scratch}/out", f"{scratch}/state", ("seller",), sink=lambda stage, df, batch_id: given.append((stage, batch_id)))
+    for _ in range(2):
+        topo.process(spark.createDataFrame(rows, FLAT_SCHEMA), 0)
+    assert given == [("flattened", 0)]
+
+
 def test_idle_topic_does_not_hold_rows_back(spark, scratch):
     rows = [("impression", o, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", 1, 0) for o, t, _ in IMPRESSIONS]
     topo = SnapshotTopology(spark, f"{scratch}/out", f"{scratch}/state", ("seller",), DEFAULT.with_(idle_ms=1_000))

@@ -183,6 +183,8 @@ def topology_job(
     topo = SnapshotTopology(spark, out, f"{checkpoint}/state", grains=grains, params=params, alert_grains=alert_grains, sink=sink)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if topo.has_processed(batch_id):
+            return
         batch = batch.persist()
         write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id, ("kind",))
         topo.process(flattened_rows(batch), batch_id)
@@ -211,6 +213,8 @@ def partitioned_topology_job(
                             impression_partitions=impression_partitions, click_partitions=click_partitions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if topo.has_processed(batch_id):
+            return
         batch = batch.where(kind_of_topic().isNotNull()).persist()
         write_batch(invalid_records(batch, kind_of_topic(), ["kafka_partition"]), f"{out}/quarantine", batch_id, ("kind",))
         topo.process(flatten(decode_partitioned(batch), keep=["kafka_partition"]), batch_id)

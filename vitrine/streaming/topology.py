@@ -148,12 +148,18 @@ class SnapshotTopology:
         versions = self._state.versions()
         return versions[-1] if versions else None
 
+    def has_processed(self, batch_id: int) -> bool:
+        """Whether a micro-batch that runs again had written all of its rows; it has the same records again."""
+        return self._state.exists(f"{self.state_path}/v={batch_id}/_COMMITTED")
+
     # -- one micro-batch -------------------------------------------------
     def process(self, rows: DataFrame, batch_id: int, final: bool = False) -> None:
         """Process the valid flattened rows of one micro-batch (``final`` releases everything)."""
         p, st = self.params, self._state
         if not final and st.is_closed():
             raise RuntimeError("finish() has ended this job and published its open rows; start a new job for further input")
+        if self.has_processed(batch_id):
+            return
         v = st.latest_before(batch_id)
         meta = st.read_json(v, "meta") or {"clock_ms": None, "logs": {}}
         logs = {log: {"clock": None, "rows": 0, "released": 0, "offset": None} | meta["logs"].get(log, {}) for log in self._logs()}
