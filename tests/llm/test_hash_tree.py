@@ -81,3 +81,11 @@ def test_proofs_equal_a_plain_tree(spark, sizes):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "id long, grp string, value string")
     assert hash_tree.verified_rows(docs, F.lit(b"a"), F.lit(b"a"), "grp", "id").count() == 0
+
+
+def test_the_climb_has_a_row_for_every_block_of_leaves(spark, tmp_path):
+    rows = spark.range(2_000).select(F.lit("en").alias("group"), F.col("id").alias("row_no"), hash_tree.digest(F.col("id").cast("string")).alias("leaf"))
+    tree = hash_tree.build(rows, "group", f"{tmp_path}/nodes")
+    paths = hash_tree.block_paths(spark, tree)
+    assert paths.count() == 8
+    assert {r.subroot for r in paths.collect()} == {tree.nodes(spark).where("top").first().digest}
