@@ -127,3 +127,14 @@ def test_phrases_of_different_documents_in_a_row_stay(spark):
     assert found[50].text == rows[12][1]
     assert found[52].n_removed >= len(copied) - 120 and found[52].n_spans == 1
     assert phrases[3] in found[52].text and phrases[5] in found[52].text
+
+
+def test_passage_digests_are_shuffled_once(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is reused
+    try:
+        docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id long, text string")
+        plan = chunk_dedup.without_repeated_chunks(docs, 200)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("MapInArrow chunk") == 1 and "ReusedExchange" in plan
