@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from made_up import documents
-from vitrine.llm import mixing, packing, queries, quality_model, quality_rules, token_files
+from vitrine.llm import mixing, packing, queries, quality_model, quality_rules, token_files, tokens
 from vitrine.llm.tokens import PieceEncoder
 from vitrine.plans.inputs import work_path
 
@@ -23,6 +23,17 @@ def test_ids_equal_the_tokenizer_library(name):
         assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:60]
 
 
+def test_words_are_encoded_once_and_remembered(monkeypatch):
+    path = queries.tokenizer_path("byte_bpe_50k.json")
+    pieces, asked = PieceEncoder(path), []
+    letters = pieces._letters
+    monkeypatch.setattr(pieces, "_letters", lambda word: asked.append(word) or letters(word))
+    monkeypatch.setattr(tokens, "GENERATION", 2)
+    text = "a stone, a stone. a stone"
+    assert pieces.encode([text, text]) == PieceEncoder(path).encode([text, text])
+    assert sorted(asked) == [" a", " stone", "a"]
+
+
 def _ids(rows, name, end):
     whole = Tokenizer.from_file(queries.tokenizer_path(name))
     whole.encode_special_tokens = True
