@@ -112,6 +112,21 @@ def test_upstream_repeats_are_counted_once_and_ended_jobs_stay_ended(spark, scra
         topo.process(spark.createDataFrame([], FLAT_SCHEMA), 9)
 
 
+def test_one_large_file_is_decoded_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the few rows of this test
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = [(o, ts(DAY + t), None, event(items)) for o, t, items in IMPRESSIONS]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/imp")
+        jobs.flatten_topic_job(spark, f"{scratch}/imp", "impression", f"{scratch}/out", f"{scratch}/ckpt")
+    finally:
+        spark.conf.set(setting, before)
+    flattened = spark.read.parquet(f"{scratch}/out/flattened")
+    assert flattened.count() == sum(len(items) for _, _, items in IMPRESSIONS)
+    assert len(flattened.inputFiles()) > 1
+
+
 def test_a_finished_batch_that_runs_again_is_passed_over(spark, scratch):
     rows = [("impression", o, 0, ts(DAY + t), ts(DAY).date(), 1, 10, "WEB", 1, 0) for o, t, _ in IMPRESSIONS]
     given = []

@@ -57,6 +57,14 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch of raw records dealt over all tasks, which few large files would not keep busy.
+
+    Ranges of offsets stay together, so that a task writes few of the day partitions.
+    """
+    return batch.repartitionByRange("kafka_offset")
+
+
 def _decode(batch: DataFrame, kind: str) -> DataFrame:
     return decode_events(batch.where(F.col("kind") == kind).drop("kind"), kind)
 
@@ -96,7 +104,7 @@ def flatten_topic_job(
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _spread(batch).persist()
         bad, rows, stop = quarantine_rows(batch), flattened_rows(batch), None
         if on_invalid == "fail":
             bad = bad.orderBy("kafka_offset", "item_pos").limit(1)
@@ -122,7 +130,7 @@ def archive_job(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _spread(batch).persist()
         events = _decode(batch, "impression").unionByName(_decode(batch, "click")).select(*EVENT_COLUMNS)
         write_batch(events, f"{out}/archive", batch_id, ("display_date", "kind"))
         bad = quarantine_rows(batch).where(F.col("item_pos").isNull())
@@ -185,7 +193,7 @@ def topology_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if topo.has_processed(batch_id):
             return
-        batch = batch.persist()
+        batch = _spread(batch).persist()
         write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id, ("kind",))
         topo.process(flattened_rows(batch), batch_id)
         batch.unpersist()
@@ -215,7 +223,7 @@ def partitioned_topology_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if topo.has_processed(batch_id):
             return
-        batch = batch.where(kind_of_topic().isNotNull()).persist()
+        batch = _spread(batch.where(kind_of_topic().isNotNull())).persist()
         write_batch(invalid_records(batch, kind_of_topic(), ["kafka_partition"]), f"{out}/quarantine", batch_id, ("kind",))
         topo.process(flatten(decode_partitioned(batch), keep=["kafka_partition"]), batch_id)
         batch.unpersist()

@@ -292,7 +292,13 @@ class SnapshotTopology:
         if not self._state.exists(f"{self.state_path}/steps"):
             return
         totals = day_totals(self.spark.readStream.schema(STEPS).parquet(f"{self.state_path}/steps"))
-        settings = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+        store = "spark.sql.streaming.stateStore"
+        settings = {
+            f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            # A batch stores its changes, not all files of the state, and looks no key up merely to count keys.
+            f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+            f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        }
         before = {name: self.spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
