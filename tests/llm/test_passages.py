@@ -50,6 +50,21 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     assert repeated_bytes.without_repeated_strings(docs.limit(0), 200).count() == 0
 
 
+def test_texts_are_shuffled_once(spark):
+    # The plan then shows what is reused, and joins as with large tables.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = spark.createDataFrame(passages(), "doc_id long, text string")
+        plan = repeated_bytes.without_repeated_strings(docs, 200)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "MapInArrow cut" in plan and sum("Scan ExistingRDD[doc_id" in line for line in plan.splitlines()) == 1
+
+
 def test_chunks_keep_the_first_copy(spark):
     rng = random.Random(4)
     passage, own = " ".join(words(rng, 90)), [" ".join(words(rng, 50)) for _ in range(6)]
