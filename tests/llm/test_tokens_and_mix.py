@@ -34,6 +34,15 @@ def test_words_are_encoded_once_and_remembered(monkeypatch):
     assert sorted(asked) == [" a", " stone", "a"]
 
 
+def test_marks_behind_a_word_are_encoded_on_their_own(monkeypatch):
+    pieces, asked = PieceEncoder(queries.tokenizer_path("byte_bpe_50k.json")), []
+    whole = pieces._whole
+    monkeypatch.setattr(pieces, "_whole", lambda piece: asked.append(piece) or whole(piece))
+    text = " stone$$$ stone!! moss$$$ $$$ 7$$$"
+    assert pieces.encode([text])[0] == whole(text)
+    assert sorted(asked) == [" $$$", " 7$$$", "!!", "$$$"]
+
+
 def _ids(rows, name, end):
     whole = Tokenizer.from_file(queries.tokenizer_path(name))
     whole.encode_special_tokens = True
