@@ -9,6 +9,7 @@ from compare import canon
 from topics import DAY, event, ts, write_topics
 from vitrine.params import DEFAULT
 from vitrine.plans import counting, windows
+from vitrine.sources import decode
 from vitrine.sources.records import RECORD_SCHEMA
 from vitrine.streaming import jobs
 from vitrine.streaming.topology import FLAT_SCHEMA, LOG_SCHEMA, SnapshotTopology
@@ -166,3 +167,18 @@ def test_rows_wait_for_every_partition_and_their_order_ignores_interleaving(spar
     with pytest.raises(RuntimeError, match="not told of"):
         other = SnapshotTopology(spark, f"{scratch}/other/out", f"{scratch}/other/state", ("seller",))
         other.process(spark.createDataFrame(b, LOG_SCHEMA), 0)
+
+
+def test_a_micro_batch_is_decoded_once_for_rows_and_quarantine(spark, scratch, monkeypatch):
+    decoded = []
+    parse = decode.with_object
+    monkeypatch.setattr(decode, "with_object", lambda *a, **kw: decoded.append(a) or parse(*a, **kw))
+    # Payloads made up for this test: one that counts, one that is cut off and one whose second item has no seller.
+    records = [(0, ts(DAY), None, event([(1, 10)])), (1, ts(DAY), None, "{"), (2, ts(DAY), None, event([(1, 11), (None, 12)]))]
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1).write.parquet(topic)
+    jobs.flatten_topic_job(spark, topic, "impression", out, os.path.join(scratch, "ckpt"))
+    assert len(decoded) == 1
+    assert rows_of(spark.read.parquet(f"{out}/flattened"), ["kafka_offset", "product_id"]) == [(0, 10), (2, 11)]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.kafka_offset, r.reason, r.payload) for r in bad) == [(1, "malformed_json", "{"), (2, "missing_seller_id", records[2][3])]

@@ -107,15 +107,27 @@ def flatten_clicks(clicks: DataFrame) -> DataFrame:
     return flatten(clicks).select(*FLAT_COLUMNS)
 
 
+def checked_events(records: DataFrame, kind: str | Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed events of all records, with their payload; ``status`` says why a record is no event (see :func:`payload_status`).
+
+    Valid rows and problems can both be taken from it, so a job that stores it decodes its payloads once.
+    """
+    parsed = with_parsed_events(records, kind, keep)
+    status = payload_status(F.col("payload"), F.col("_j"))
+    return parsed.select("kind", "kafka_offset", "record_ts", "payload", *keep, status.alias("status"), *typed_event_columns(F.col("_j")))
+
+
 def invalid_records(records: DataFrame, kind: str | Column, keep: Sequence[str] = (), values: Sequence[str] = ()) -> DataFrame:
     """Quarantine rows of one topic: bad payloads, and counted items that cannot be counted.
 
     Columns: kind, kafka_offset, item_pos (null for a bad payload), reason, payload, and those of ``keep``.
     ``values`` adds decoded values: ``seller_id``, ``product_id`` and fields of the event.
     """
-    parsed = with_parsed_events(records, kind, keep)
-    status = payload_status(F.col("payload"), F.col("_j"))
-    events = parsed.select("kind", "kafka_offset", "payload", *keep, status.alias("_status"), *typed_event_columns(F.col("_j")))
+    return problems_of(checked_events(records, kind, keep), keep, values)
+
+
+def problems_of(events: DataFrame, keep: Sequence[str] = (), values: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`invalid_records`, from :func:`checked_events`."""
     bad_items = F.filter(
         F.transform(counted_items(), lambda it: F.struct(
             it["item_pos"].alias("item_pos"), item_problem(F.col("display_date"), it).alias("reason"),
@@ -125,9 +137,9 @@ def invalid_records(records: DataFrame, kind: str | Column, keep: Sequence[str]
     )
     no_id = F.lit(None).cast("long")
     bad_payload = F.array(F.struct(
-        F.lit(None).cast("int").alias("item_pos"), F.col("_status").alias("reason"), no_id.alias("seller_id"), no_id.alias("product_id")
+        F.lit(None).cast("int").alias("item_pos"), F.col("status").alias("reason"), no_id.alias("seller_id"), no_id.alias("product_id")
     ))
-    problems = F.when(F.col("_status").isNotNull(), bad_payload).otherwise(bad_items)
+    problems = F.when(F.col("status").isNotNull(), bad_payload).otherwise(bad_items)
     of_event = [c for c in values if c not in ("seller_id", "product_id")]
     return events.select("kind", "kafka_offset", "payload", *keep, *of_event, F.inline(problems)).select(
         "kind", "kafka_offset", "item_pos", "reason", "payload", *keep, *values

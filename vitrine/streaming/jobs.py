@@ -11,17 +11,17 @@ trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import columns as C
-from vitrine.operators.flatten import FLAT_COLUMNS, flatten, invalid_records
+from vitrine.operators.flatten import FLAT_COLUMNS, checked_events, flatten, problems_of
 from vitrine.operators.totals import CHANNEL_KEY
 from vitrine.params import DEFAULT, Params
-from vitrine.sources.decode import EVENT_COLUMNS, decode_events, decode_partitioned, kind_of_topic
+from vitrine.sources.decode import EVENT_COLUMNS, decode_events, kind_of_topic
 from vitrine.sources.records import PARTITIONED, RECORD_SCHEMA, read_table_stream
 from vitrine.streaming.state import VersionedState
 from vitrine.streaming.topology import FLAT_SCHEMA, SnapshotTopology, write_batch
@@ -57,33 +57,17 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def _spread(batch: DataFrame) -> DataFrame:
-    """A micro-batch of raw records dealt over all tasks, which few large files would not keep busy.
+def _events(batch: DataFrame, kind: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The events of a micro-batch of raw records, decoded once; valid rows and the quarantine both read them.
 
-    Ranges of offsets stay together, so that a task writes few of the day partitions.
+    The records are dealt over all tasks, which few large files would not keep busy.  Ranges of offsets stay together, so
+    that a task writes few of the day partitions.
     """
-    return batch.repartitionByRange("kafka_offset")
+    return checked_events(batch.repartitionByRange("kafka_offset"), F.col("kind") if kind is None else kind, keep).persist()
 
 
-def _decode(batch: DataFrame, kind: str) -> DataFrame:
-    return decode_events(batch.where(F.col("kind") == kind).drop("kind"), kind)
-
-
-def _quarantine(batch: DataFrame, kind: str) -> DataFrame:
-    return invalid_records(batch.where(F.col("kind") == kind).drop("kind"), kind)
-
-
-def flattened_rows(batch: DataFrame) -> DataFrame:
-    """Valid flattened rows of a micro-batch of raw records of either topic."""
-    out = None
-    for kind in KINDS:
-        rows = flatten(_decode(batch, kind)).select("kind", *FLAT_COLUMNS)
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def quarantine_rows(batch: DataFrame) -> DataFrame:
-    return _quarantine(batch, "impression").unionByName(_quarantine(batch, "click"))
+def _valid(events: DataFrame) -> DataFrame:
+    return events.where("status is null")
 
 
 def flatten_topic_job(
@@ -104,8 +88,8 @@ def flatten_topic_job(
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _spread(batch).persist()
-        bad, rows, stop = quarantine_rows(batch), flattened_rows(batch), None
+        events = _events(batch)
+        bad, rows, stop = problems_of(events), flatten(_valid(events)).select("kind", *FLAT_COLUMNS), None
         if on_invalid == "fail":
             bad = bad.orderBy("kafka_offset", "item_pos").limit(1)
             stop = bad.first()
@@ -113,7 +97,7 @@ def flatten_topic_job(
                 rows = rows.where(F.col("kafka_offset") < stop["kafka_offset"])
         write_batch(bad, f"{out}/quarantine", batch_id, ("kind",))
         write_batch(rows, f"{out}/flattened", batch_id, ("display_date", "kind"))
-        batch.unpersist()
+        events.unpersist()
         if stop:
             raise ValueError(f"{kind} record at offset {stop['kafka_offset']} cannot be counted: {stop['reason']}")
 
@@ -130,12 +114,11 @@ def archive_job(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _spread(batch).persist()
-        events = _decode(batch, "impression").unionByName(_decode(batch, "click")).select(*EVENT_COLUMNS)
-        write_batch(events, f"{out}/archive", batch_id, ("display_date", "kind"))
-        bad = quarantine_rows(batch).where(F.col("item_pos").isNull())
+        events = _events(batch)
+        write_batch(_valid(events).select(*EVENT_COLUMNS), f"{out}/archive", batch_id, ("display_date", "kind"))
+        bad = problems_of(events).where(F.col("item_pos").isNull())
         write_batch(bad, f"{out}/quarantine", batch_id, ("kind",))
-        batch.unpersist()
+        events.unpersist()
 
     stream = topic_stream(spark, impression_path, "impression", max_files_per_trigger).unionByName(
         topic_stream(spark, click_path, "click", max_files_per_trigger)
@@ -193,10 +176,10 @@ def topology_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if topo.has_processed(batch_id):
             return
-        batch = _spread(batch).persist()
-        write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id, ("kind",))
-        topo.process(flattened_rows(batch), batch_id)
-        batch.unpersist()
+        events = _events(batch)
+        write_batch(problems_of(events), f"{out}/quarantine", batch_id, ("kind",))
+        topo.process(flatten(_valid(events)).select("kind", *FLAT_COLUMNS), batch_id)
+        events.unpersist()
 
     stream = topic_stream(spark, impression_path, "impression", max_files_per_trigger).unionByName(
         topic_stream(spark, click_path, "click", max_files_per_trigger)
@@ -223,10 +206,10 @@ def partitioned_topology_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if topo.has_processed(batch_id):
             return
-        batch = _spread(batch.where(kind_of_topic().isNotNull())).persist()
-        write_batch(invalid_records(batch, kind_of_topic(), ["kafka_partition"]), f"{out}/quarantine", batch_id, ("kind",))
-        topo.process(flatten(decode_partitioned(batch), keep=["kafka_partition"]), batch_id)
-        batch.unpersist()
+        events = _events(batch.where(kind_of_topic().isNotNull()), kind_of_topic(), ["kafka_partition"])
+        write_batch(problems_of(events, ["kafka_partition"]), f"{out}/quarantine", batch_id, ("kind",))
+        topo.process(flatten(_valid(events), keep=["kafka_partition"]), batch_id)
+        events.unpersist()
 
     stream = source if isinstance(source, DataFrame) else read_table_stream(spark, source, PARTITIONED, max_files_per_trigger)
     run(stream, handle, f"{checkpoint}/stream")
